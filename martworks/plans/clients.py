@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions import cleaning
+from martworks.operators.components import connected_components
 from martworks.sources.tables import read_input, write_table
 
 
@@ -95,3 +96,30 @@ def duplicate_client_ids(spark: SparkSession, source_dir: str) -> DataFrame:
                 .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")))
     return versions.filter(F.col("n_rows") > 1).select(
         "client_id", F.col("n_rows").cast("long"), F.col("n_versions").cast("long"))
+
+
+def contact_links(records: DataFrame) -> DataFrame:
+    """Edges between client ids sharing an e-mail key or a phone key.
+
+    Each key links its clients to the smallest client id holding it (a star),
+    so a key shared by many clients yields one edge per client, never all pairs.
+    """
+    keyed = records.select("client_id", F.inline(F.array(
+        F.struct(F.lit("e").alias("kind"), cleaning.email_key("client_email").alias("k")),
+        F.struct(F.lit("p").alias("kind"), cleaning.phone_key("client_phone").alias("k")),
+    ))).filter(F.col("k").isNotNull()).distinct()
+    hubs = keyed.groupBy("kind", "k").agg(F.min("client_id").alias("hub"))
+    return keyed.join(hubs, ["kind", "k"]).select(F.col("client_id").alias("src"), F.col("hub").alias("dst"))
+
+
+def client_contact_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of client ids linked, transitively, by shared e-mail or phone keys.
+
+    Every client id appears once; ids without shared keys form clusters of one.
+    """
+    records = read_input(spark, source_dir, "client_records")
+    ids = records.select(F.col("client_id").alias("src"), F.col("client_id").alias("dst")).distinct()
+    comps = connected_components(contact_links(records).unionByName(ids))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comps.join(sizes, "component").select(
+        F.col("node").alias("client_id"), F.col("component").alias("cluster_id"), "cluster_size")

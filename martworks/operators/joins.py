@@ -23,7 +23,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def upsert_by_key(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``target`` whose key is not in ``delta``, plus every ``delta`` row.
 
-    The delta wins whatever its timestamps; keys present only in the target stay.
+    The delta wins whatever its timestamps; keys present only in the target
+    stay.  Written as one full outer join on the key, so both sides shuffle
+    once and the result comes out hash-partitioned by key (AQE sizes the
+    partitions), instead of a union whose partition count grows every load.
+    ``target`` keys must be unique, as they are in any table this function wrote.
     """
-    kept = target.join(delta.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(delta.select(*target.columns))
+    cols = target.columns
+    d = delta.select(*cols, F.lit(True).alias("_in_delta"))
+    joined = target.alias("t").join(d.alias("d"), keys, "full_outer")
+    hit = F.col("d._in_delta").isNotNull()
+    return joined.select(*[F.col(c) if c in keys else
+                           F.when(hit, F.col(f"d.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])

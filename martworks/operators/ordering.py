@@ -52,13 +52,23 @@ def running_total(df: DataFrame, order_cols: list[str], weight: Column | str, ou
             .drop(_PART, _OFFSET, "_range_weight"))
 
 
+# Up to this many rows are numbered by one ordered task; larger sets use range partitions.
+SMALL_SET_ROWS = 1_000_000
+
+
 def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str, start,
-                     num_partitions: int | None = None) -> DataFrame:
+                     num_partitions: int | None = None, small_set_rows: int = SMALL_SET_ROWS) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the order of ``order_cols`` (unique), with no gaps.
 
     ``start`` may be an int or a scalar Column (for example a scalar subquery
-    holding the current largest id plus one).
+    holding the current largest id plus one).  A set proven to hold at most
+    ``small_set_rows`` rows is numbered by a single ordered window, which
+    saves the range sampling and checkpoint; anything larger is numbered
+    across range partitions with per-partition offsets.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
+    if df.limit(small_set_rows + 1).count() <= small_set_rows:
+        seq = F.row_number().over(Window.orderBy(*order_cols))
+        return df.withColumn(id_col, (start_col + seq - 1).cast("long"))
     numbered = running_total(df, order_cols, F.lit(1).cast("long"), "_seq", num_partitions)
     return numbered.withColumn(id_col, (start_col + F.col("_seq") - 1).cast("long")).drop("_seq")

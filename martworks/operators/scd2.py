@@ -15,9 +15,8 @@ active                 no               close at the run time
 closed versions only   either           unchanged (a returning key stays closed)
 =====================  ===============  ======================================
 
-Every branch is a join on the key, so the merge is a handful of co-partitioned
-shuffles; no key's history is gathered anywhere.  Merging the same snapshot
-twice changes nothing.
+The merge is a single full outer join on the key; no key's history is
+gathered anywhere.  Merging the same snapshot twice changes nothing.
 """
 
 from __future__ import annotations
@@ -38,38 +37,38 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, run_ts: dt.datetime, key: st
                tracked: list[str], hashed: list[str], changed_at: str = "last_update") -> DataFrame:
     """Return the dimension after merging ``snapshot`` taken at ``run_ts``.
 
-    ``tracked`` are the dimension's business columns (the key included);
+    ``tracked`` are the dimension's business columns (the key first);
     ``hashed`` the snapshot columns whose change makes a new version.  A
     changed row's version starts at its ``changed_at`` value.
+
+    Every stored version is joined (full outer, on the key) with its key's
+    snapshot row; each joined row then yields the stored version, updated if
+    it is the active one, and possibly one new version.  One shuffle of each
+    side, and the output comes out partitioned by key.
     """
-    out_cols = tracked + VERSION_COLUMNS
+    others = [c for c in tracked if c != key]
     snap = snapshot.select(*tracked, F.col(changed_at).alias("_changed_at"),
                            row_hash(snapshot, hashed).alias("hash"))
-    current = dim.filter(F.col("is_active"))
-    closed = dim.filter(~F.col("is_active"))
-    known = dim.select(key).distinct()
-
-    both = current.alias("d").join(snap.alias("s"), key)
-    same = both.filter(F.col("d.hash") == F.col("s.hash")).select(
-        F.col(key), *[F.col(f"d.{c}") for c in tracked if c != key], *[F.col(f"d.{c}") for c in VERSION_COLUMNS])
-    diff = both.filter(F.col("d.hash") != F.col("s.hash"))
-    superseded = diff.select(
-        F.col(key), *[F.col(f"d.{c}") for c in tracked if c != key],
-        F.col("d.date_effective_from"), F.col("s._changed_at").alias("date_effective_to"),
-        F.lit(False).alias("is_active"), F.col("d.hash"))
-    successor = diff.select(
-        F.col(key), *[F.col(f"s.{c}") for c in tracked if c != key],
-        F.col("s._changed_at").alias("date_effective_from"),
-        F.lit(OPEN_TO).alias("date_effective_to"), F.lit(True).alias("is_active"), F.col("s.hash"))
-    gone = (current.join(snap.select(key), key, "left_anti")
-            .withColumn("date_effective_to", F.lit(run_ts).cast("timestamp_ntz"))
-            .withColumn("is_active", F.lit(False)))
-    fresh = (snap.join(known, key, "left_anti")
-             .withColumn("date_effective_from", F.lit(OPEN_FROM))
-             .withColumn("date_effective_to", F.lit(OPEN_TO))
-             .withColumn("is_active", F.lit(True)))
-    parts = [closed, same, superseded, successor, gone, fresh]
-    merged = parts[0].select(*out_cols)
-    for p in parts[1:]:
-        merged = merged.unionByName(p.select(*out_cols))
-    return merged
+    joined = dim.alias("d").join(snap.alias("s"), F.col(f"d.{key}") == F.col(f"s.{key}"), "full_outer")
+    in_dim = F.col(f"d.{key}").isNotNull()
+    in_snap = F.col(f"s.{key}").isNotNull()
+    active = in_dim & F.coalesce(F.col("d.is_active"), F.lit(False))
+    changed = active & in_snap & (F.col("d.hash") != F.col("s.hash"))
+    gone = active & ~in_snap
+    run = F.lit(run_ts).cast("timestamp_ntz")
+    stored = F.struct(
+        *[F.col(f"d.{c}").alias(c) for c in tracked],
+        F.col("d.date_effective_from").alias("date_effective_from"),
+        F.when(changed, F.col("s._changed_at")).when(gone, run)
+         .otherwise(F.col("d.date_effective_to")).alias("date_effective_to"),
+        F.when(changed | gone, F.lit(False)).otherwise(F.col("d.is_active")).alias("is_active"),
+        F.col("d.hash").alias("hash"))
+    opened = F.struct(
+        *[F.col(f"s.{c}").alias(c) for c in tracked],
+        F.when(in_dim, F.col("s._changed_at")).otherwise(F.lit(OPEN_FROM)).alias("date_effective_from"),
+        F.lit(OPEN_TO).alias("date_effective_to"),
+        F.lit(True).alias("is_active"),
+        F.col("s.hash").alias("hash"))
+    versions = F.array(F.when(in_dim, stored), F.when(changed | ~in_dim, opened))
+    return joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull()))).select(
+        *tracked, *VERSION_COLUMNS)

@@ -6,7 +6,8 @@ Each run ``k`` (run time = the snapshot's ``snapshot_at``) does, in order:
 * staging: suppliers are a full refresh; products are the delta of rows
   changed strictly after the previous logged run time (1900-01-01 at first);
 * ods: suppliers full refresh; products upserted by natural id (the delta wins);
-* key maps: unseen natural ids get the next dense surrogate ids in natural-id order;
+* key maps (append-only): unseen natural ids get the next dense surrogate ids
+  in natural-id order; a run writes only its new pairs;
 * integration: suppliers with surrogate ids; products newer than the
   integration table's own newest ``last_update``, both keys translated,
   upserted by surrogate id -- rows whose supplier has no surrogate id yet are
@@ -56,6 +57,8 @@ TABLE_SCHEMAS = {
     "dds_products": schemas.PRODUCTS,
 }
 LOG_TABLE = "load_log"
+# Append-only tables: each run writes only its new rows; the table is every run's rows so far.
+APPENDED = {"supplier_key_map", "product_key_map"}
 
 
 class SourceKeyError(ValueError):
@@ -77,11 +80,30 @@ class Warehouse:
         base = f"{self.root}/{table}"
         return base if run_ts is None else f"{base}/{run_folder(run_ts)}"
 
+    def runs_written(self, table: str) -> list[str]:
+        """Run folders present for ``table``, ascending."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                      if st.getPath().getName().startswith("run="))
+
     def read(self, table: str, run_ts: dt.datetime | None) -> DataFrame:
-        """The table as written by run ``run_ts``; empty before the first run."""
+        """The table as it stood after run ``run_ts``; empty before the first run.
+
+        Append-only tables are the union of every run folder up to ``run_ts``.
+        """
         schema = TABLE_SCHEMAS[table]
         if run_ts is None:
             return self.spark.createDataFrame([], schema)
+        if table in APPENDED:
+            upto = run_folder(run_ts)
+            folders = [f for f in self.runs_written(table) if f <= upto]
+            if not folders:
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(*[f"{self.path(table)}/{f}" for f in folders])
         return read_table(self.spark, self.path(table, run_ts), schema)
 
     def history(self, table: str) -> DataFrame:
@@ -120,11 +142,19 @@ def snapshot_at(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return df.filter(F.col("snapshot_at") == F.lit(run_ts).cast("timestamp_ntz")).drop("snapshot_at").distinct()
 
 
-def check_unique_keys(df: DataFrame, key: str, what: str) -> None:
-    """Fail when one key holds different rows (S7-style key check before loading)."""
-    clash = df.groupBy(key).count().filter(F.col("count") > 1).select(key).limit(1).collect()
-    if clash:
-        raise SourceKeyError(f"{what}: id {clash[0][0]} has different rows in one snapshot")
+def check_source_keys(spark: SparkSession, source_dir: str, after: dt.datetime | None = None) -> None:
+    """Fail when a snapshot holds one natural id with different rows (exact repeats are fine).
+
+    One aggregation per source table covers every run still to load.
+    """
+    for name in ("supplier_snapshots", "product_snapshots"):
+        src = read_input(spark, source_dir, name)
+        if after is not None:
+            src = src.filter(F.col("snapshot_at") > F.lit(after).cast("timestamp_ntz"))
+        clash = (src.distinct().groupBy("snapshot_at", "id").count().filter(F.col("count") > 1)
+                 .select("snapshot_at", "id").limit(1).collect())
+        if clash:
+            raise SourceKeyError(f"{name}: id {clash[0][1]} has different rows in the snapshot of {clash[0][0]}")
 
 
 def max_or_low(df: DataFrame, column: str):
@@ -132,12 +162,11 @@ def max_or_low(df: DataFrame, column: str):
     return df.select(F.coalesce(F.max(column), F.lit(LOW_MARK).cast("timestamp_ntz"))).scalar()
 
 
-def extend_key_map(key_map: DataFrame, ids: DataFrame, sk: str, nk: str) -> DataFrame:
-    """Give natural ids without a pair the next dense surrogate ids, in natural-id order."""
+def new_key_pairs(key_map: DataFrame, ids: DataFrame, sk: str, nk: str) -> DataFrame:
+    """Pairs for natural ids without one: the next dense surrogate ids, in natural-id order."""
     unseen = ids.select(F.col("id").alias(nk)).distinct().join(key_map.select(nk), nk, "left_anti")
     start = key_map.select(F.coalesce(F.max(sk), F.lit(0)) + 1).scalar()
-    numbered = assign_dense_ids(unseen, [nk], sk, start)
-    return key_map.unionByName(numbered.select(sk, nk))
+    return assign_dense_ids(unseen, [nk], sk, start).select(sk, nk)
 
 
 def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datetime | None) -> None:
@@ -146,8 +175,6 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
     ts = F.lit(run_ts).cast("timestamp_ntz")
     sup_src = snapshot_at(read_input(spark, source_dir, "supplier_snapshots"), run_ts)
     prod_src = snapshot_at(read_input(spark, source_dir, "product_snapshots"), run_ts)
-    check_unique_keys(sup_src, "id", "supplier_snapshots")
-    check_unique_keys(prod_src, "id", "product_snapshots")
 
     # staging: supplier snapshot, product delta after the previous logged run time
     mark = prev or LOW_MARK
@@ -165,9 +192,9 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
     ods_products = wh.read("ods_products", run_ts)
 
     # key maps
-    write_table(extend_key_map(wh.read("supplier_key_map", prev), ods_suppliers, "supplier_sk", "supplier_nk"),
+    write_table(new_key_pairs(wh.read("supplier_key_map", prev), ods_suppliers, "supplier_sk", "supplier_nk"),
                 wh.path("supplier_key_map", run_ts))
-    write_table(extend_key_map(wh.read("product_key_map", prev), ods_products, "product_sk", "product_nk"),
+    write_table(new_key_pairs(wh.read("product_key_map", prev), ods_products, "product_sk", "product_nk"),
                 wh.path("product_key_map", run_ts))
     sup_map = wh.read("supplier_key_map", run_ts)
     prod_map = wh.read("product_key_map", run_ts)
@@ -198,8 +225,9 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
     write_table(upsert_by_key(prev_dds, fresh, ["id"]), wh.path("dds_products", run_ts))
 
     # the load log is written last: a run counts as done only once it is logged
-    log = spark.createDataFrame([(t, run_ts) for t in TABLE_SCHEMAS], schemas.LOAD_LOG)
-    write_table(log.coalesce(1), wh.path(LOG_TABLE), mode="append")
+    log = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), ts.alias("update_dt")) for t in TABLE_SCHEMAS])))
+    write_table(log, wh.path(LOG_TABLE), mode="append")
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, root: str) -> Warehouse:
@@ -207,9 +235,10 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str) -> Warehouse
     wh = Warehouse(spark, root)
     done = wh.logged_runs()
     prev = done[-1] if done else None
-    for run_ts in run_instants(spark, source_dir):
-        if prev is not None and run_ts <= prev:
-            continue
+    pending = [r for r in run_instants(spark, source_dir) if prev is None or r > prev]
+    if pending:
+        check_source_keys(spark, source_dir, prev)
+    for run_ts in pending:
         load_run(wh, source_dir, run_ts, prev)
         prev = run_ts
     return wh

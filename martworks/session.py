@@ -9,6 +9,7 @@ materialised intermediates with them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,10 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, object store or NFS) before running jobs that materialise intermediates"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(HDFS, object store or NFS) before running jobs that materialise intermediates"
+            )
+        # A local session is its own cluster: a folder on this machine is shared by all its tasks.
+        root = tempfile.mkdtemp(prefix="martworks-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -15,7 +15,6 @@ from martworks.operators.ordering import running_total
 from martworks.plans.rates import rate_history
 from martworks.sources.tables import read_input, write_table
 
-ZERO_MONEY = F.lit(0).cast("decimal(25,2)")
 
 
 def type_bank_movements(movements: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def _dated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _sum_if(cond, value="amount"):
-    return F.coalesce(F.sum(F.when(cond, F.col(value))), ZERO_MONEY).cast("decimal(25,2)")
+    return F.coalesce(F.sum(F.when(cond, F.col(value))), F.lit(0).cast("decimal(25,2)")).cast("decimal(25,2)")
 
 
 def daily_bank_flows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ def bank_amounts_valued_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     movements = read_input(spark, source_dir, "bank_movements").withColumn(
         "ts", parse_transaction_ts("transaction_date"))
     usd = F.col("currency") == "USD"
-    keyed = movements.withColumn("lookup_day", F.when(usd, F.least(F.to_date("ts"), newest)))
+    keyed = movements.withColumn("lookup_day", F.when(usd & F.col("ts").isNotNull(), F.least(F.to_date("ts"), newest)))
     joined = keyed.join(calendar, "lookup_day", "left")
     value_rub = (F.when(F.col("currency") == "RUB", F.col("amount").cast("decimal(28,6)"))
                  .when(usd, (F.col("amount") * F.col("asof_value")).cast("decimal(28,6)")))

@@ -3,17 +3,19 @@ WITH rows AS (
     SELECT DISTINCT id, snapshot_at, price, quantity, last_update FROM product_snapshots
 ),
 marked AS (
-    SELECT *, CASE WHEN row_number() OVER w = 1
-                     OR lag(price) OVER w IS DISTINCT FROM price
-                     OR lag(quantity) OVER w IS DISTINCT FROM quantity THEN 1 ELSE 0 END AS start
+    SELECT *, row_number() OVER w AS seq,
+           CASE WHEN row_number() OVER w = 1
+                  OR lag(price) OVER w IS DISTINCT FROM price
+                  OR lag(quantity) OVER w IS DISTINCT FROM quantity THEN 1 ELSE 0 END AS start
     FROM rows
-    WINDOW w AS (PARTITION BY id ORDER BY snapshot_at)
+    WINDOW w AS (PARTITION BY id ORDER BY snapshot_at, price NULLS FIRST, quantity NULLS FIRST,
+                 last_update NULLS FIRST)
 ),
 stated AS (
-    SELECT *, sum(start) OVER (PARTITION BY id ORDER BY snapshot_at ROWS UNBOUNDED PRECEDING) AS state FROM marked
+    SELECT *, sum(start) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS state FROM marked
 )
-SELECT id, min(snapshot_at) AS first_seen, arg_min(price, snapshot_at) AS price,
-       arg_min(quantity, snapshot_at) AS quantity, arg_min(last_update, snapshot_at) AS last_update,
-       CAST(count(*) AS BIGINT) AS n_snapshots
+SELECT id, min(snapshot_at) AS first_seen, arg_min(price, seq) AS price,
+       arg_min(quantity, seq) AS quantity, arg_min(last_update, seq) AS last_update,
+       CAST(count(DISTINCT snapshot_at) AS BIGINT) AS n_snapshots
 FROM stated
 GROUP BY id, state

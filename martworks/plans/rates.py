@@ -30,16 +30,19 @@ def parse_documents(feed: DataFrame) -> DataFrame:
     the first ten characters of a text ``Date`` (no time-zone shift), else null.
     ``entries``: ``Valute`` as a map when it is an object, else null.
     """
-    v = F.try_parse_json("body")
+    parsed = feed.select("doc_id", "landed_at", "file_name", F.try_parse_json("body").alias("v"))
+    v = F.col("v")
     date_v = F.try_variant_get(v, "$.Date", "variant")
-    date_text = F.when(F.schema_of_variant(date_v) == "STRING",
-                       F.try_variant_get(v, "$.Date", "string"))
-    head = F.substring(date_text, 1, 10)
+    date_text = F.when(F.schema_of_variant(date_v) == "STRING", F.try_variant_get(v, "$.Date", "string"))
+    fields = parsed.select(
+        "doc_id", "landed_at", "file_name", v.isNull().alias("malformed"),
+        F.substring(date_text, 1, 10).alias("head"),
+        F.try_variant_get(v, "$.Valute", "map<string, variant>").alias("valute"), "v")
+    head = F.col("head")
     rate_date = F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
-    valute = F.try_variant_get(v, "$.Valute", "map<string, variant>")
-    return feed.select(
-        "doc_id", "landed_at", "file_name",
-        v.isNull().alias("malformed"),
+    valute = F.col("valute")
+    return fields.select(
+        "doc_id", "landed_at", "file_name", "malformed",
         rate_date.alias("rate_date"),
         F.when(valute.isNotNull(), F.try_variant_get(v, "$.Valute", _ENTRY_TYPE)).alias("entries"),
         F.when(valute.isNotNull(), F.map_keys(valute)).alias("codes"),

@@ -114,22 +114,23 @@ def supplier_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product, each distinct price and quantity state and when it began.
 
-    Windows are partitioned by product id; a product has at most one row per
-    snapshot, so no partition grows with the data volume.
+    Windows are partitioned by product id; a product has one row per
+    snapshot (rarely two differing ones, ordered by their values), so no
+    partition grows with the data volume.
     """
     rows = read_input(spark, source_dir, "product_snapshots").select(
         "id", "snapshot_at", "price", "quantity", "last_update").distinct()
-    w = Window.partitionBy("id").orderBy("snapshot_at")
+    w = Window.partitionBy("id").orderBy("snapshot_at", "price", "quantity", "last_update")
     prev_price = F.lag("price").over(w)
     prev_qty = F.lag("quantity").over(w)
-    first = F.row_number().over(w) == 1
-    starts = first | ~prev_price.eqNullSafe(F.col("price")) | ~prev_qty.eqNullSafe(F.col("quantity"))
-    marked = rows.withColumn("start", starts.cast("int"))
+    seq = F.row_number().over(w)
+    starts = (seq == 1) | ~prev_price.eqNullSafe(F.col("price")) | ~prev_qty.eqNullSafe(F.col("quantity"))
+    marked = rows.withColumn("start", starts.cast("int")).withColumn("seq", seq)
     stated = marked.withColumn("state", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return stated.groupBy("id", "state").agg(
         F.min("snapshot_at").alias("first_seen"),
-        F.min_by("price", "snapshot_at").alias("price"),
-        F.min_by("quantity", "snapshot_at").alias("quantity"),
-        F.min_by("last_update", "snapshot_at").alias("last_update"),
-        F.count(F.lit(1)).alias("n_snapshots"),
+        F.min_by("price", "seq").alias("price"),
+        F.min_by("quantity", "seq").alias("quantity"),
+        F.min_by("last_update", "seq").alias("last_update"),
+        F.countDistinct("snapshot_at").alias("n_snapshots"),
     ).drop("state")

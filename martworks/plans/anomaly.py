@@ -2,22 +2,26 @@
 
 The model is learned from the movements themselves, without labels:
 
-* amount: per (client, currency) the mean and standard deviation of
-  ``ln(amount)``, shrunk toward the currency-wide figures with a prior weight
-  of ``prior_rows`` movements, so clients with few movements borrow strength
-  from their currency; the amount score is the absolute z-score;
-* burst: the number of movements the client made at the same instant,
-  scored as ``ln(rows at that instant)`` scaled by the currency-wide spread;
-* the anomaly score is the larger of the two; ``is_anomaly`` marks scores
+* per currency, a robust centre and spread of amounts: the median and the
+  interquartile range (``percentile_approx``, a bounded mergeable summary);
+* per client and currency, a baseline amount: the mean of the client's *other*
+  movements (leave-one-out, so an outlier does not mask itself), shrunk
+  toward the currency median with a prior weight of ``prior_rows`` movements;
+* amount score: how many robust spreads (IQR / 1.349) the amount lies above
+  the client's baseline;
+* burst score: ``log2`` of the number of movements the client made at the
+  same instant (one movement scores 0, a burst of 100 about 6.6);
+* ``anomaly_score`` is the larger of the two and ``is_anomaly`` marks scores
   above ``threshold``.
 
-All statistics are algebraic aggregates (count, sum, sum of squares) computed
-with map-side combine, so a client holding a third of all rows is summed in
-pieces; the per-movement join back uses AQE's skew-join split.
+Client statistics are sums and counts aggregated with map-side combine, so a
+client holding a third of all rows is summed in pieces.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,33 +29,24 @@ from martworks.functions.timeparse import parse_transaction_ts
 from martworks.sources.tables import read_input
 
 
-def _moments(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    x = F.col("x")
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_n"), F.sum(x).alias(f"{prefix}_s"), F.sum(x * x).alias(f"{prefix}_ss"))
-
-
 def score_movements(movements: DataFrame, prior_rows: float = 5.0, threshold: float = 4.0) -> DataFrame:
     m = (movements.withColumn("ts", parse_transaction_ts("transaction_date"))
-         .withColumn("x", F.log(F.col("amount").cast("double"))))
-    cur = _moments(m, ["currency"], "c")
-    cli = _moments(m, ["client_id", "currency"], "k")
+         .withColumn("x", F.col("amount").cast("double")))
+    q = F.percentile_approx("x", [0.25, 0.5, 0.75], 10000)
+    currency = (m.groupBy("currency").agg(q.alias("q"))
+                .select("currency", F.col("q")[1].alias("c_med"),
+                        F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.01)).alias("c_scale")))
+    client = m.groupBy("client_id", "currency").agg(F.count(F.lit(1)).alias("k_n"), F.sum("x").alias("k_s"))
     bursts = (m.filter(F.col("ts").isNotNull()).groupBy("client_id", "ts")
               .agg(F.count(F.lit(1)).alias("burst_rows")))
-    stats = cli.join(F.broadcast(cur), "currency")
-    c_mean = F.col("c_s") / F.col("c_n")
-    c_var = F.greatest(F.col("c_ss") / F.col("c_n") - c_mean * c_mean, F.lit(1e-12))
     w = F.lit(prior_rows)
-    mean = (F.col("k_s") + w * c_mean) / (F.col("k_n") + w)
-    second = (F.col("k_ss") + w * (c_var + c_mean * c_mean)) / (F.col("k_n") + w)
-    var = F.greatest(second - mean * mean, F.lit(1e-12))
-    model = stats.select("client_id", "currency", mean.alias("mu"), F.sqrt(var).alias("sigma"),
-                         F.sqrt(c_var).alias("c_sigma"))
-    scored = (m.join(model, ["client_id", "currency"])
+    baseline = (F.col("k_s") - F.col("x") + w * F.col("c_med")) / (F.col("k_n") - 1 + w)
+    scored = (m.join(F.broadcast(currency), "currency")
+              .join(client, ["client_id", "currency"])
               .join(bursts, ["client_id", "ts"], "left")
               .withColumn("burst_rows", F.coalesce("burst_rows", F.lit(1)).cast("long"))
-              .withColumn("amount_z", F.abs(F.col("x") - F.col("mu")) / F.col("sigma"))
-              .withColumn("burst_z", F.log(F.col("burst_rows").cast("double")) / F.col("c_sigma")))
+              .withColumn("amount_z", (F.col("x") - baseline) / F.col("c_scale"))
+              .withColumn("burst_z", F.log(F.col("burst_rows").cast("double")) / math.log(2)))
     score = F.greatest("amount_z", "burst_z")
     return scored.select(
         "client_id", F.col("ts").alias("transaction_date"), "transaction_type", "currency", "amount",

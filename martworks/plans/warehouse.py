@@ -27,6 +27,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,40 +171,43 @@ def new_key_pairs(key_map: DataFrame, ids: DataFrame, sk: str, nk: str) -> DataF
     return assign_dense_ids(unseen, [nk], sk, start).select(sk, nk)
 
 
-def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datetime | None) -> None:
-    """Run the ten loads for one snapshot instant, writing every table of the run."""
-    spark = wh.spark
-    ts = F.lit(run_ts).cast("timestamp_ntz")
-    sup_src = snapshot_at(read_input(spark, source_dir, "supplier_snapshots"), run_ts)
-    prod_src = snapshot_at(read_input(spark, source_dir, "product_snapshots"), run_ts)
+def _supplier_chain(wh: Warehouse, sup_src: DataFrame, run_ts: dt.datetime, prev: dt.datetime | None,
+                    key_map_ready: threading.Event) -> None:
+    """staging -> ods -> key map -> integration -> type-2 dimension, for suppliers."""
+    write_table(sup_src.select(*schemas.SUPPLIERS.fieldNames()), wh.path("staging_suppliers", run_ts))
+    write_table(wh.read("staging_suppliers", run_ts), wh.path("ods_suppliers", run_ts))
+    ods_suppliers = wh.read("ods_suppliers", run_ts)
+    try:
+        write_table(new_key_pairs(wh.read("supplier_key_map", prev), ods_suppliers, "supplier_sk", "supplier_nk"),
+                    wh.path("supplier_key_map", run_ts))
+    finally:
+        key_map_ready.set()
+    sup_map = wh.read("supplier_key_map", run_ts)
+    integ_sup = (ods_suppliers.join(sup_map, ods_suppliers["id"] == sup_map["supplier_nk"])
+                 .select(F.col("supplier_sk").alias("id"), *[c for c in schemas.SUPPLIERS.fieldNames() if c != "id"]))
+    write_table(integ_sup, wh.path("integration_suppliers", run_ts))
+    dim = scd2_merge(wh.read("dds_suppliers", prev), wh.read("integration_suppliers", run_ts), run_ts, "id",
+                     SUPPLIER_TRACKED, SUPPLIER_HASHED)
+    write_table(dim, wh.path("dds_suppliers", run_ts))
+
 
-    # staging: supplier snapshot, product delta after the previous logged run time
+def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev: dt.datetime | None,
+                   key_map_ready: threading.Event) -> None:
+    """staging delta -> ods upsert -> key map -> integration upsert (after the supplier key map) -> dds."""
+    ts = F.lit(run_ts).cast("timestamp_ntz")
     mark = prev or LOW_MARK
-    write_table(sup_src.select(*schemas.SUPPLIERS.fieldNames()), wh.path("staging_suppliers", run_ts))
     delta = prod_src.filter(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
     write_table(delta.select(ts.alias("run_at"), *schemas.PRODUCT_COLUMNS), wh.path("staging_products", run_ts))
     staging_products = wh.read("staging_products", run_ts).drop("run_at")
-    staging_suppliers = wh.read("staging_suppliers", run_ts)
-
-    # ods
-    write_table(staging_suppliers, wh.path("ods_suppliers", run_ts))
     write_table(upsert_by_key(wh.read("ods_products", prev), staging_products, ["id"]),
                 wh.path("ods_products", run_ts))
-    ods_suppliers = wh.read("ods_suppliers", run_ts)
     ods_products = wh.read("ods_products", run_ts)
-
-    # key maps
-    write_table(new_key_pairs(wh.read("supplier_key_map", prev), ods_suppliers, "supplier_sk", "supplier_nk"),
-                wh.path("supplier_key_map", run_ts))
     write_table(new_key_pairs(wh.read("product_key_map", prev), ods_products, "product_sk", "product_nk"),
                 wh.path("product_key_map", run_ts))
-    sup_map = wh.read("supplier_key_map", run_ts)
     prod_map = wh.read("product_key_map", run_ts)
 
-    # integration
-    integ_sup = (ods_suppliers.join(sup_map, ods_suppliers["id"] == sup_map["supplier_nk"])
-                 .select(F.col("supplier_sk").alias("id"), *[c for c in schemas.SUPPLIERS.fieldNames() if c != "id"]))
-    write_table(integ_sup, wh.path("integration_suppliers", run_ts))
+    key_map_ready.wait()
+    sup_map = wh.read("supplier_key_map", run_ts)
     prev_integ = wh.read("integration_products", prev)
     batch = ods_products.filter(F.col("last_update") > max_or_low(prev_integ, "last_update"))
     translated = (batch.join(prod_map, batch["id"] == prod_map["product_nk"])
@@ -214,17 +219,32 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
         ts.alias("run_at"), *[batch[c] for c in schemas.PRODUCT_COLUMNS])
     write_table(rejected, wh.path("rejected_products", run_ts))
     write_table(upsert_by_key(prev_integ, accepted, ["id"]), wh.path("integration_products", run_ts))
-    integ_sup = wh.read("integration_suppliers", run_ts)
     integ_prod = wh.read("integration_products", run_ts)
 
-    # dds
-    dim = scd2_merge(wh.read("dds_suppliers", prev), integ_sup, run_ts, "id", SUPPLIER_TRACKED, SUPPLIER_HASHED)
-    write_table(dim, wh.path("dds_suppliers", run_ts))
     prev_dds = wh.read("dds_products", prev)
     fresh = integ_prod.filter(F.col("last_update") > max_or_low(prev_dds, "last_update"))
     write_table(upsert_by_key(prev_dds, fresh, ["id"]), wh.path("dds_products", run_ts))
 
+
+def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datetime | None) -> None:
+    """Run the loads for one snapshot instant, writing every table of the run.
+
+    The supplier chain and the product chain are independent until the
+    product integration needs the supplier key map, so they are submitted
+    from two threads and their Spark jobs share the cluster concurrently.
+    """
+    spark = wh.spark
+    sup_src = snapshot_at(read_input(spark, source_dir, "supplier_snapshots"), run_ts)
+    prod_src = snapshot_at(read_input(spark, source_dir, "product_snapshots"), run_ts)
+    key_map_ready = threading.Event()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        chains = [pool.submit(_supplier_chain, wh, sup_src, run_ts, prev, key_map_ready),
+                  pool.submit(_product_chain, wh, prod_src, run_ts, prev, key_map_ready)]
+        for chain in chains:
+            chain.result()
+
     # the load log is written last: a run counts as done only once it is logged
+    ts = F.lit(run_ts).cast("timestamp_ntz")
     log = spark.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(t).alias("table_name"), ts.alias("update_dt")) for t in TABLE_SCHEMAS])))
     write_table(log, wh.path(LOG_TABLE), mode="append")

@@ -134,3 +134,40 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min_by("last_update", "seq").alias("last_update"),
         F.countDistinct("snapshot_at").alias("n_snapshots"),
     ).drop("state")
+
+
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source keys that break the warehouse's key rules, per snapshot.
+
+    ``duplicate_id``: one natural id with different rows in a snapshot (exact
+    repeats are fine); ``unknown_supplier``: a product whose supplier id is
+    not in the supplier snapshot of the same run.
+    """
+    parts = []
+    for table, name in SOURCES.items():
+        rows = read_input(spark, source_dir, name).distinct()
+        parts.append(rows.groupBy("snapshot_at", "id").count().filter(F.col("count") > 1)
+                     .select(F.lit(table).alias("table_name"), "snapshot_at", "id",
+                             F.lit("duplicate_id").alias("problem")))
+    orphans = orphan_products(spark, source_dir).select(
+        F.lit("products").alias("table_name"), "snapshot_at", "id", F.lit("unknown_supplier").alias("problem"))
+    return parts[0].unionByName(parts[1]).unionByName(orphans)
+
+
+def _changes_of(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    return supplier_snapshot_changes(spark, source_dir).filter(F.col("change") == kind).drop("change")
+
+
+def added_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier ids present in a snapshot but not in the one before (an anti-join per run)."""
+    return _changes_of(spark, source_dir, "added")
+
+
+def removed_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier ids present in a snapshot but missing from the next one."""
+    return _changes_of(spark, source_dir, "removed")
+
+
+def changed_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier ids whose row digest differs between consecutive snapshots."""
+    return _changes_of(spark, source_dir, "changed")

@@ -323,3 +323,30 @@ def rejected_orphan_products(spark: SparkSession, source_dir: str, root: str | N
     """Product rows dropped at integration because their supplier had no surrogate id yet."""
     return warehouse_for(spark, source_dir, root).history("rejected_products").select(
         "run_at", *schemas.PRODUCT_COLUMNS)
+
+
+def load_log(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The load log: one row per table and completed run time."""
+    wh = warehouse_for(spark, source_dir, root)
+    return read_table(spark, wh.path(LOG_TABLE), schemas.LOAD_LOG)
+
+
+def logged_watermarks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per table, the latest logged load time (the mark the next incremental extract starts from)."""
+    return load_log(spark, source_dir, root).groupBy("table_name").agg(
+        F.coalesce(F.max("update_dt"), F.lit(LOW_MARK).cast("timestamp_ntz")).alias("watermark"))
+
+
+def target_watermarks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per incrementally loaded table, its own high-water marks: newest ``last_update`` and largest id."""
+    wh = warehouse_for(spark, source_dir, root)
+    parts = []
+    for table in ("ods_products", "integration_products", "dds_products"):
+        parts.append(wh.current(table).agg(
+            F.coalesce(F.max("last_update"), F.lit(LOW_MARK).cast("timestamp_ntz")).alias("max_last_update"),
+            F.coalesce(F.max("id"), F.lit(0).cast("long")).alias("max_id"))
+            .select(F.lit(table).alias("table_name"), "max_last_update", "max_id"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

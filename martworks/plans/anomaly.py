@@ -15,7 +15,8 @@ The model is learned from the movements themselves, without labels:
   above ``threshold``.
 
 Client statistics are sums and counts aggregated with map-side combine, so a
-client holding a third of all rows is summed in pieces.
+client holding a third of all rows is summed in pieces; joining them back to
+the movements splits heavy clients over salted buckets.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions.timeparse import parse_transaction_ts
+from martworks.operators.skew import salted_join
 from martworks.sources.tables import read_input
 
 
@@ -41,9 +43,8 @@ def score_movements(movements: DataFrame, prior_rows: float = 5.0, threshold: fl
               .agg(F.count(F.lit(1)).alias("burst_rows")))
     w = F.lit(prior_rows)
     baseline = (F.col("k_s") - F.col("x") + w * F.col("c_med")) / (F.col("k_n") - 1 + w)
-    scored = (m.join(F.broadcast(currency), "currency")
-              .join(client, ["client_id", "currency"])
-              .join(bursts, ["client_id", "ts"], "left")
+    with_client = salted_join(m.join(F.broadcast(currency), "currency"), client, ["client_id", "currency"])
+    scored = (salted_join(with_client, bursts, ["client_id", "ts"], "left")
               .withColumn("burst_rows", F.coalesce("burst_rows", F.lit(1)).cast("long"))
               .withColumn("amount_z", (F.col("x") - baseline) / F.col("c_scale"))
               .withColumn("burst_z", F.log(F.col("burst_rows").cast("double")) / math.log(2)))

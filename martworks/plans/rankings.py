@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions.money import round_money
 from martworks.functions.timeparse import parse_transaction_ts
+from martworks.operators.skew import salted_join
 from martworks.operators.topk import top_k_per_group
 from martworks.plans.clients import clean_clients
 from martworks.plans.rates import DEFAULT_CODES, latest_of, rate_history
@@ -150,11 +151,11 @@ def convert_bank_amounts(spark: SparkSession, source_dir: str, base_currency: st
 def bank_movements_with_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bank movements with the cleaned client name; unknown clients drop out.
 
-    A row-preserving join cannot pre-aggregate, so a hot client is handled by
-    AQE's skew-join split (``spark.sql.adaptive.skewJoin.enabled``).
+    A row-preserving join cannot pre-aggregate, so heavy clients are split
+    over salted buckets (``salted_join``).
     """
     clients, movements = _inputs(spark, source_dir, "bank_movements")
-    return (movements.join(clients.select("client_id", "client_name"), "client_id")
+    return (salted_join(movements, clients.select("client_id", "client_name"), ["client_id"])
             .select("client_id", "client_name",
                     parse_transaction_ts("transaction_date").alias("transaction_date"),
                     "transaction_type", "currency", "amount"))

@@ -148,3 +148,17 @@ def test_connected_components_match_union_find(spark):
         expected[n] = min(m for m in range(61) if find(m) == find(n))
     got = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
     assert {r.node: r.component for r in got} == expected
+
+
+def test_salted_join_equals_plain_join(spark):
+    from martworks.operators.skew import heavy_keys, salted_join
+
+    # made-up rows: key 1 holds most of the big side, key 9 has no partner
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 10)] + [(1, 5)] * 20,
+                                "k long, v long")
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (11, "z")], "k long, w string")
+    assert [r.k for r in heavy_keys(big, ["k"], 0.1).collect()] == [1]
+    for how in ("inner", "left"):
+        got = Counter(tuple(r) for r in salted_join(big, small, ["k"], how, salts=7, share=0.1).collect())
+        want = Counter(tuple(r) for r in big.join(small, "k", how).collect())
+        assert got == want, how

@@ -6,29 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text: date, a space, time, and an optional fraction of up to six digits.
-TRANSACTION_TS_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+TRANSACTION_TS_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def parse_transaction_ts(text, strict: bool = True) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS[.ffffff]`` text to a zone-less timestamp (microseconds kept).
 
-    The fields are read by one regular expression and assembled with
-    ``try_make_timestamp_ntz``, so no time zone is involved and an impossible
-    calendar date gives null instead of a shifted instant.  A null stays null;
-    any other text fails the job when ``strict`` (the default), whatever the
-    session's ANSI setting, and becomes null otherwise.
+    The shape is checked by one regular expression; text of that shape is then
+    cast to ``timestamp_ntz``, which involves no time zone.  A null stays null.
+    With ``strict`` (the default) any other text, an impossible calendar date
+    included, fails the job whatever the session's ANSI setting; otherwise it
+    becomes null.
     """
     c = F.col(text) if isinstance(text, str) else text
-
-    def part(i):
-        return F.regexp_extract(c, TRANSACTION_TS_TEXT, i)
-
     shaped = c.rlike(TRANSACTION_TS_TEXT)
-    built = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(8,6)"))
-    parsed = F.when(shaped, built)
     if not strict:
-        return parsed
+        return F.when(shaped, c.try_cast("timestamp_ntz"))
+    parsed = F.when(shaped, c.cast("timestamp_ntz"))
     return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("unparseable transaction_date: "), c))).cast("timestamp_ntz")

@@ -27,15 +27,23 @@ def heavy_keys(df: DataFrame, keys: list[str], share: float) -> DataFrame:
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                salts: int = 32, share: float = 0.01) -> DataFrame:
-    """Join ``big`` with ``small`` on ``keys`` (inner or left), splitting heavy keys of ``big``."""
+                salts: int = 32, share: float = 0.01, heavy: DataFrame | None = None) -> DataFrame:
+    """Join ``big`` with ``small`` on ``keys`` (inner or left), splitting heavy keys of ``big``.
+
+    ``heavy`` may supply the heavy key values already found (on some of
+    ``keys``, for example the client of a (client, instant) key), so that
+    several joins of one table share one detection pass.
+    """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(heavy_keys(big, keys, share).withColumn("_hot", F.lit(True)))
+    if heavy is None:
+        heavy = heavy_keys(big, keys, share)
+    hot_cols = heavy.columns
+    hot = F.broadcast(heavy.withColumn("_hot", F.lit(True)))
     spread = F.pmod(F.monotonically_increasing_id(), F.lit(salts))
-    b = (big.join(hot, keys, "left")
+    b = (big.join(hot, hot_cols, "left")
          .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot"))
     buckets = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    s = (small.join(hot, keys, "left")
+    s = (small.join(hot, hot_cols, "left")
          .withColumn("_salt", F.explode(buckets)).drop("_hot"))
     return b.join(s, keys + ["_salt"], how).drop("_salt")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions.timeparse import parse_transaction_ts
-from martworks.operators.skew import salted_join
+from martworks.operators.skew import heavy_keys, salted_join
 from martworks.sources.tables import read_input
 
 
@@ -39,12 +39,14 @@ def score_movements(movements: DataFrame, prior_rows: float = 5.0, threshold: fl
                 .select("currency", F.col("q")[1].alias("c_med"),
                         F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.01)).alias("c_scale")))
     client = m.groupBy("client_id", "currency").agg(F.count(F.lit(1)).alias("k_n"), F.sum("x").alias("k_s"))
-    bursts = (m.filter(F.col("ts").isNotNull()).groupBy("client_id", "ts")
+    bursts = (m.filter(F.col("transaction_date").isNotNull()).groupBy("client_id", "ts")
               .agg(F.count(F.lit(1)).alias("burst_rows")))
     w = F.lit(prior_rows)
     baseline = (F.col("k_s") - F.col("x") + w * F.col("c_med")) / (F.col("k_n") - 1 + w)
-    with_client = salted_join(m.join(F.broadcast(currency), "currency"), client, ["client_id", "currency"])
-    scored = (salted_join(with_client, bursts, ["client_id", "ts"], "left")
+    hot = heavy_keys(movements, ["client_id"], 0.01)
+    with_client = salted_join(m.join(F.broadcast(currency), "currency"), client, ["client_id", "currency"],
+                              heavy=hot)
+    scored = (salted_join(with_client, bursts, ["client_id", "ts"], "left", heavy=hot)
               .withColumn("burst_rows", F.coalesce("burst_rows", F.lit(1)).cast("long"))
               .withColumn("amount_z", (F.col("x") - baseline) / F.col("c_scale"))
               .withColumn("burst_z", F.log(F.col("burst_rows").cast("double")) / math.log(2)))

@@ -38,8 +38,8 @@ def etl_bank_transactions(spark: SparkSession, source_dir: str, target_path: str
 
 
 def _dated(spark: SparkSession, source_dir: str) -> DataFrame:
-    movements = read_input(spark, source_dir, "bank_movements")
-    return movements.withColumn("ts", parse_transaction_ts("transaction_date")).filter(F.col("ts").isNotNull())
+    movements = read_input(spark, source_dir, "bank_movements").filter(F.col("transaction_date").isNotNull())
+    return movements.withColumn("ts", parse_transaction_ts("transaction_date"))
 
 
 def _sum_if(cond, value="amount"):

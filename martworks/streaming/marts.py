@@ -77,7 +77,8 @@ def streaming_daily_flows(spark: SparkSession, source_dir: str, root: str | None
     """
     root = _root(spark, root, "stream-daily-flows")
     movements = stream_input(spark, source_dir, "bank_movements")
-    flows = (movements.withColumn("ts", parse_transaction_ts("transaction_date")).filter(F.col("ts").isNotNull())
+    flows = (movements.filter(F.col("transaction_date").isNotNull())
+             .withColumn("ts", parse_transaction_ts("transaction_date"))
              .groupBy(F.to_date("ts").alias("day"), "transaction_type", "currency")
              .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amount").cast("decimal(25,2)").alias("total_amount")))
     keys = ["day", "transaction_type", "currency"]

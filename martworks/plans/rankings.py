@@ -27,7 +27,7 @@ from martworks.functions.timeparse import parse_transaction_ts
 from martworks.operators.skew import salted_join
 from martworks.operators.topk import top_k_per_group
 from martworks.plans.clients import clean_clients
-from martworks.plans.rates import DEFAULT_CODES, latest_of, rate_history
+from martworks.plans.rates import DEFAULT_CODES, latest_history_rows
 from martworks.sources.tables import read_input
 
 TOP_K = 10
@@ -59,13 +59,16 @@ def conversion_table(latest: DataFrame, base_currency: str | None = None) -> Dat
 
 def latest_conversion(spark: SparkSession, source_dir: str, base_currency: str | None = None,
                       codes: Sequence[str] = DEFAULT_CODES) -> DataFrame:
-    history = rate_history(read_input(spark, source_dir, "rate_feed"), codes)
-    return conversion_table(latest_of(history), base_currency)
+    return conversion_table(latest_history_rows(read_input(spark, source_dir, "rate_feed"), codes), base_currency)
 
 
-def _value_per_client(amounts: DataFrame, value_expr, conv: DataFrame) -> DataFrame:
-    """Pre-aggregate per (client_id, transaction_type, currency), then apply the factor."""
-    kept = amounts.join(F.broadcast(conv.select("currency")), "currency", "left_semi")
+def _value_per_client(amounts: DataFrame, value_expr, conv: DataFrame, currencies: Sequence[str]) -> DataFrame:
+    """Pre-aggregate per (client_id, transaction_type, currency), then apply the factor.
+
+    Only currencies that can convert are read; the inner join with the
+    conversion table drops them when no rate exists.
+    """
+    kept = amounts.filter(F.col("currency").isin(*currencies))
     partial = kept.groupBy("client_id", "transaction_type", "currency").agg(F.sum(value_expr).alias("s"))
     return (partial.join(F.broadcast(conv), "currency")
             .select("client_id", "transaction_type", (F.col("s") * F.col("factor")).alias("v"),
@@ -79,21 +82,28 @@ def _totals(valued: DataFrame, clients: DataFrame, total_col: str) -> DataFrame:
             .agg(F.sum("v").cast("decimal(38,6)").alias(total_col), F.max("rate_date").alias("date")))
 
 
-def bank_totals(clients: DataFrame, movements: DataFrame, conv: DataFrame) -> DataFrame:
-    return _totals(_value_per_client(movements, F.col("amount"), conv), clients, "total_amount")
+def _currencies(base_currency: str | None, codes: Sequence[str] = DEFAULT_CODES) -> list[str]:
+    return list(codes) + ([base_currency] if base_currency else [])
+
+
+def bank_totals(clients: DataFrame, movements: DataFrame, conv: DataFrame,
+                currencies: Sequence[str] = ("USD", "RUB")) -> DataFrame:
+    return _totals(_value_per_client(movements, F.col("amount"), conv, currencies), clients, "total_amount")
 
 
-def security_totals(clients: DataFrame, trades: DataFrame, conv: DataFrame) -> DataFrame:
+def security_totals(clients: DataFrame, trades: DataFrame, conv: DataFrame,
+                    currencies: Sequence[str] = ("USD", "RUB")) -> DataFrame:
     value = F.col("quantity").cast("decimal(10,0)") * F.col("price")
-    return _totals(_value_per_client(trades, value, conv), clients, "total_value")
+    return _totals(_value_per_client(trades, value, conv, currencies), clients, "total_value")
 
 
 def rank_clients(totals: DataFrame, total_col: str, out_col: str, k: int = TOP_K) -> DataFrame:
     order = [F.col(total_col).desc_nulls_first(), F.col("client_id").asc(), F.col("client_name").asc()]
     ranked = top_k_per_group(totals, ["transaction_type"], order, k, rank_col="top")
+    # at most k rows per transaction type: one task sorts the finished mart
     return (ranked.select("client_id", "client_name", "transaction_type", "top",
                           round_money(total_col, 3).alias(out_col), "date")
-            .orderBy("transaction_type", "top"))
+            .coalesce(1).sortWithinPartitions("transaction_type", "top"))
 
 
 def _inputs(spark: SparkSession, source_dir: str, fact: str):
@@ -104,13 +114,14 @@ def _inputs(spark: SparkSession, source_dir: str, fact: str):
 def client_bank_totals(spark: SparkSession, source_dir: str, base_currency: str | None = None) -> DataFrame:
     """Unranked totals per client and bank transaction type at the latest rate."""
     clients, movements = _inputs(spark, source_dir, "bank_movements")
-    return bank_totals(clients, movements, latest_conversion(spark, source_dir, base_currency))
+    return bank_totals(clients, movements, latest_conversion(spark, source_dir, base_currency),
+                       _currencies(base_currency))
 
 
 def client_security_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unranked traded value (gross, both sides) per client and side at the latest rate."""
     clients, trades = _inputs(spark, source_dir, "trades")
-    return security_totals(clients, trades, latest_conversion(spark, source_dir))
+    return security_totals(clients, trades, latest_conversion(spark, source_dir), _currencies(None))
 
 
 def top_clients_bank(spark: SparkSession, source_dir: str, base_currency: str | None = None,

@@ -129,8 +129,23 @@ def latest_of(history: DataFrame) -> DataFrame:
     return history.filter(F.col("rate_date") == newest)
 
 
+def latest_history_rows(feed: DataFrame, codes: Sequence[str] = DEFAULT_CODES) -> DataFrame:
+    """The history rows on the newest rate date, from the landed documents in one aggregation.
+
+    Per code, ``max_by`` over (rate_date, landed_at, doc_id) picks the winning
+    document of the code's newest date; codes whose newest date is the overall
+    newest are kept.  The last step sees at most one row per code.
+    """
+    payload = F.struct(*[F.col(c) for c in HISTORY_COLUMNS if c != "char_code"])
+    best = (rate_rows(feed, codes).groupBy("char_code")
+            .agg(F.max_by(payload, F.struct("rate_date", "landed_at", "doc_id")).alias("p"))
+            .select("char_code", "p.*"))
+    newest = F.max("rate_date").over(Window.partitionBy())
+    return best.withColumn("_newest", newest).filter(F.col("rate_date") == F.col("_newest")).select(*HISTORY_COLUMNS)
+
+
 def latest_rates(spark: SparkSession, source_dir: str, codes: Sequence[str] = DEFAULT_CODES) -> DataFrame:
-    return latest_of(rate_history(read_input(spark, source_dir, "rate_feed"), codes))
+    return latest_history_rows(read_input(spark, source_dir, "rate_feed"), codes)
 
 
 def parse_rate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ from martworks import schemas
 from martworks.operators.joins import upsert_by_key
 from martworks.operators.ordering import assign_dense_ids
 from martworks.operators.scd2 import scd2_merge
+from martworks.plans.source_checks import conform as conform_rows
 from martworks.session import fresh_folder
 from martworks.sources.tables import path_exists, read_input, read_table, write_table
 
@@ -57,6 +58,9 @@ TABLE_SCHEMAS = {
     "rejected_products": STAGING_PRODUCTS,
     "dds_suppliers": schemas.SUPPLIER_DIMENSION,
     "dds_products": schemas.PRODUCTS,
+    "rejected_source_rows": schemas.struct(("table_name", schemas.STR), ("snapshot_at", schemas.TS),
+                                           ("id", schemas.BIGINT), ("column_name", schemas.STR),
+                                           ("problem", schemas.STR)),
 }
 LOG_TABLE = "load_log"
 # Append-only tables: each run writes only its new rows; the table is every run's rows so far.
@@ -226,16 +230,25 @@ def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev
     write_table(upsert_by_key(prev_dds, fresh, ["id"]), wh.path("dds_products", run_ts))
 
 
-def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datetime | None) -> None:
+def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datetime | None,
+             conform: bool = False) -> None:
     """Run the loads for one snapshot instant, writing every table of the run.
 
     The supplier chain and the product chain are independent until the
     product integration needs the supplier key map, so they are submitted
     from two threads and their Spark jobs share the cluster concurrently.
+    With ``conform`` only source rows that satisfy the declared column rules
+    are loaded; the violations of the others are written aside.
     """
     spark = wh.spark
     sup_src = snapshot_at(read_input(spark, source_dir, "supplier_snapshots"), run_ts)
     prod_src = snapshot_at(read_input(spark, source_dir, "product_snapshots"), run_ts)
+    if conform:
+        stamp = F.lit(run_ts).cast("timestamp_ntz")
+        sup_src, sup_bad = conform_rows(sup_src.withColumn("snapshot_at", stamp), "suppliers")
+        prod_src, prod_bad = conform_rows(prod_src.withColumn("snapshot_at", stamp), "products")
+        sup_src, prod_src = sup_src.drop("snapshot_at"), prod_src.drop("snapshot_at")
+        write_table(sup_bad.unionByName(prod_bad), wh.path("rejected_source_rows", run_ts))
     key_map_ready = threading.Event()
     with ThreadPoolExecutor(max_workers=2) as pool:
         chains = [pool.submit(_supplier_chain, wh, sup_src, run_ts, prev, key_map_ready),
@@ -250,8 +263,12 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
     write_table(log, wh.path(LOG_TABLE), mode="append")
 
 
-def load_warehouse(spark: SparkSession, source_dir: str, root: str) -> Warehouse:
-    """Run every snapshot instant not yet logged under ``root``, in order; return the warehouse."""
+def load_warehouse(spark: SparkSession, source_dir: str, root: str, conform: bool = False) -> Warehouse:
+    """Run every snapshot instant not yet logged under ``root``, in order; return the warehouse.
+
+    ``conform`` loads only rows that satisfy the declared column rules and
+    keeps the violations in ``rejected_source_rows``.
+    """
     wh = Warehouse(spark, root)
     done = wh.logged_runs()
     prev = done[-1] if done else None
@@ -259,7 +276,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str) -> Warehouse
     if pending:
         check_source_keys(spark, source_dir, prev)
     for run_ts in pending:
-        load_run(wh, source_dir, run_ts, prev)
+        load_run(wh, source_dir, run_ts, prev, conform)
         prev = run_ts
     return wh
 

@@ -84,11 +84,11 @@ def test_restart_after_partial_load_gives_same_tables(loaded, spark, monkeypatch
     calls = {"n": 0}
     real = warehouse.load_run
 
-    def stop_midway(w, src, run_ts, prev):
+    def stop_midway(w, src, run_ts, prev, *rest):
         if calls["n"] == 3:
             raise RuntimeError("stopped")
         calls["n"] += 1
-        real(w, src, run_ts, prev)
+        real(w, src, run_ts, prev, *rest)
 
     monkeypatch.setattr(warehouse, "load_run", stop_midway)
     with pytest.raises(RuntimeError):
@@ -126,3 +126,19 @@ def test_product_edits_match_sequential_application(loaded, spark, actions, job)
     got = _rows(job(spark, source, root=wh.root))
     cols = ["id", "supplier_id", "name", "price", "quantity", "last_update"]
     assert _bag(got, cols) == _bag(expected, cols)
+
+
+def test_conform_sets_aside_rule_breaking_rows(spark, scratch):
+    # made-up snapshot: supplier 17 has a phone longer than the declared 50 characters
+    from martworks import schemas
+    ts = dt.datetime(2025, 2, 1, 2, 0)
+    sup = [(7, "A", None, "555", None, None, None, None, None, None, ts, ts),
+           (17, "B", None, "5" * 60, None, None, None, None, None, None, ts, ts)]
+    prod = [(3, 7, "gear", 1.0, 1, ts, ts), (13, 17, "plug", 2.0, 2, ts, ts)]
+    spark.createDataFrame(sup, schemas.SUPPLIER_SNAPSHOTS).write.parquet(f"{scratch}/supplier_snapshots.parquet")
+    spark.createDataFrame(prod, schemas.PRODUCT_SNAPSHOTS).write.parquet(f"{scratch}/product_snapshots.parquet")
+    wh = load_warehouse(spark, scratch, f"{scratch}/wh", conform=True)
+    assert [r.id for r in wh.current("ods_suppliers").collect()] == [7]
+    bad = wh.current("rejected_source_rows").collect()
+    assert [(r.table_name, r.id, r.column_name, r.problem) for r in bad] == [("suppliers", 17, "phone", "too_long")]
+    assert [r.supplier_id for r in wh.current("rejected_products").collect()] == [17]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from martworks.session import checkpoint_root
 
+# Up to this many rows are ordered by one task; larger sets use range partitions.
+SMALL_SET_ROWS = 1_000_000
 _PART = "_range_part"
 _OFFSET = "_range_offset"
 
@@ -25,12 +27,18 @@ def _num_parts(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def running_total(df: DataFrame, order_cols: list[str], weight: Column | str, out_col: str,
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None, small_set_rows: int | None = None) -> DataFrame:
     """Add ``out_col``: the inclusive running sum of ``weight`` in the global order of ``order_cols``.
 
     ``order_cols`` must identify rows uniquely, so the running sum is defined.
+    A set proven to hold at most ``small_set_rows`` rows is summed by one
+    ordered window; larger sets go through range partitions.
     """
     weight = F.col(weight) if isinstance(weight, str) else weight
+    limit = SMALL_SET_ROWS if small_set_rows is None else small_set_rows
+    if df.limit(limit + 1).count() <= limit:
+        frame = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out_col, F.sum(weight).over(frame))
     checkpoint_root(df.sparkSession)
     ranged = (df.withColumn("_range_weight", weight)
               .repartitionByRange(_num_parts(df, num_partitions), *order_cols)
@@ -52,10 +60,6 @@ def running_total(df: DataFrame, order_cols: list[str], weight: Column | str, ou
             .drop(_PART, _OFFSET, "_range_weight"))
 
 
-# Up to this many rows are numbered by one ordered task; larger sets use range partitions.
-SMALL_SET_ROWS = 1_000_000
-
-
 def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str, start,
                      num_partitions: int | None = None, small_set_rows: int = SMALL_SET_ROWS) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the order of ``order_cols`` (unique), with no gaps.
@@ -70,5 +74,5 @@ def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str, start,
     if df.limit(small_set_rows + 1).count() <= small_set_rows:
         seq = F.row_number().over(Window.orderBy(*order_cols))
         return df.withColumn(id_col, (start_col + seq - 1).cast("long"))
-    numbered = running_total(df, order_cols, F.lit(1).cast("long"), "_seq", num_partitions)
+    numbered = running_total(df, order_cols, F.lit(1).cast("long"), "_seq", num_partitions, small_set_rows)
     return numbered.withColumn(id_col, (start_col + F.col("_seq") - 1).cast("long")).drop("_seq")

@@ -282,6 +282,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str, conform: boo
 
 
 _LOADED: dict[tuple[str, str], str] = {}
+_LOAD_LOCK = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
@@ -291,12 +292,13 @@ def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None)
     the checkpoint root and is loaded once per Spark application; later marts
     and checks of the same source read its tables.
     """
-    if root is None:
-        key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-        if key not in _LOADED:
-            _LOADED[key] = fresh_folder(spark, "warehouse")
-        root = _LOADED[key]
-    return load_warehouse(spark, source_dir, root)
+    with _LOAD_LOCK:
+        if root is None:
+            key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+            if key not in _LOADED:
+                _LOADED[key] = fresh_folder(spark, "warehouse")
+            root = _LOADED[key]
+        return load_warehouse(spark, source_dir, root)
 
 
 # ---- queries over the loaded warehouse -------------------------------------------------------

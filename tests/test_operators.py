@@ -29,11 +29,13 @@ def test_dense_ids_are_consecutive_in_key_order(spark, small_set_rows):
 def test_running_total_across_range_partitions(spark):
     rows = [(g, v, (g * 7 + v) % 5) for g in range(3) for v in range(40)]
     df = spark.createDataFrame(rows, "g int, v int, w long")
-    got = {(r.g, r.v): r.cum for r in running_total(df, ["g", "v"], "w", "cum", num_partitions=6).collect()}
-    total = 0
-    for g, v, w in sorted(rows):
-        total += w
-        assert got[(g, v)] == total
+    for small in (0, 10_000):
+        got = {(r.g, r.v): r.cum for r in
+               running_total(df, ["g", "v"], "w", "cum", num_partitions=6, small_set_rows=small).collect()}
+        total = 0
+        for g, v, w in sorted(rows):
+            total += w
+            assert got[(g, v)] == total
 
 
 def test_lower_median_is_exact(spark):

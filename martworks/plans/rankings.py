@@ -26,8 +26,9 @@ from martworks.functions.money import round_money
 from martworks.functions.timeparse import parse_transaction_ts
 from martworks.operators.skew import salted_join
 from martworks.operators.topk import top_k_per_group
+from martworks.plans.bank import rate_calendar
 from martworks.plans.clients import clean_clients
-from martworks.plans.rates import DEFAULT_CODES, latest_history_rows
+from martworks.plans.rates import DEFAULT_CODES, latest_history_rows, rate_history
 from martworks.sources.tables import read_input
 
 TOP_K = 10
@@ -170,3 +171,33 @@ def bank_movements_with_clients(spark: SparkSession, source_dir: str) -> DataFra
             .select("client_id", "client_name",
                     parse_transaction_ts("transaction_date").alias("transaction_date"),
                     "transaction_type", "currency", "amount"))
+
+
+def monthly_top_clients_bank(spark: SparkSession, source_dir: str, k: int = TOP_K) -> DataFrame:
+    """Ten largest clients per calendar month and bank transaction type, by USD amount valued
+    at the USD rate in force on the month's last day.
+
+    Movements are summed per (client, type, month) before anything else; the
+    month-end rate comes from the broadcast day-to-rate calendar (one row per
+    calendar day).  Months ending before the first stored rate have no rows.
+    """
+    history = rate_history(read_input(spark, source_dir, "rate_feed"), ["USD"])
+    newest = history.select(F.max("rate_date")).scalar()
+    calendar = F.broadcast(rate_calendar(history).select(
+        F.col("day").alias("lookup_day"), F.col("rate_date"), F.col("value")))
+    movements = (read_input(spark, source_dir, "bank_movements")
+                 .filter(F.col("transaction_date").isNotNull() & (F.col("currency") == "USD"))
+                 .withColumn("ts", parse_transaction_ts("transaction_date")))
+    partial = (movements.groupBy("client_id", "transaction_type", F.trunc("ts", "month").alias("month"))
+               .agg(F.sum("amount").alias("s"))
+               .withColumn("lookup_day", F.least(F.last_day("month"), newest)))
+    valued = partial.join(calendar, "lookup_day").select(
+        "client_id", "transaction_type", "month", (F.col("s") * F.col("value")).alias("v"), "rate_date")
+    clients = clean_clients(read_input(spark, source_dir, "client_records")).select("client_id", "client_name")
+    totals = (valued.join(clients, "client_id")
+              .groupBy("month", "client_id", "client_name", "transaction_type")
+              .agg(F.sum("v").cast("decimal(38,6)").alias("total"), F.max("rate_date").alias("rate_date")))
+    order = [F.col("total").desc_nulls_first(), F.col("client_id").asc(), F.col("client_name").asc()]
+    ranked = top_k_per_group(totals, ["month", "transaction_type"], order, k, rank_col="top")
+    return ranked.select("month", "transaction_type", "top", "client_id", "client_name",
+                         round_money("total", 3).alias("rounded_total_amount"), "rate_date")

@@ -110,11 +110,11 @@ def _publish(spark: SparkSession, root: str, clients: DataFrame, total_col: str,
 
 
 def _streaming_ranking(spark: SparkSession, source_dir: str, fact: str, value, total_col: str, out_col: str,
-                       view: str, root: str | None) -> DataFrame:
+                       view: str, root: str | None, max_files: int | None = None) -> DataFrame:
     root = _root(spark, root, f"stream-{view}")
     clients = clean_clients(read_input(spark, source_dir, "client_records"))
-    rate_query = start_rate_stream(spark, source_dir, f"{root}/rates")
-    facts = stream_input(spark, source_dir, fact).filter(F.col("currency").isin(*DEFAULT_CODES))
+    rate_query = start_rate_stream(spark, source_dir, f"{root}/rates", max_files=max_files)
+    facts = stream_input(spark, source_dir, fact, max_files).filter(F.col("currency").isin(*DEFAULT_CODES))
     totals = facts.groupBy("client_id", "transaction_type", "currency").agg(
         F.sum(value).cast("decimal(38,2)").alias("s"))
 
@@ -129,7 +129,8 @@ def _streaming_ranking(spark: SparkSession, source_dir: str, fact: str, value, t
     return _publish(spark, root, clients, total_col, out_col, view, None)
 
 
-def streaming_top_clients_bank(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def streaming_top_clients_bank(spark: SparkSession, source_dir: str, root: str | None = None,
+                               max_files: int | None = None) -> DataFrame:
     """Bank top-10 kept current as movements and rates arrive.
 
     Running totals per (client, type, currency) are streaming aggregation
@@ -137,11 +138,12 @@ def streaming_top_clients_bank(spark: SparkSession, source_dir: str, root: str |
     newest stored USD rate and the cleaned clients.
     """
     return _streaming_ranking(spark, source_dir, "bank_movements", F.col("amount"), "total_amount",
-                              "rounded_total_amount", "top_clients_bank", root)
+                              "rounded_total_amount", "top_clients_bank", root, max_files)
 
 
-def streaming_top_clients_securities(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def streaming_top_clients_securities(spark: SparkSession, source_dir: str, root: str | None = None,
+                                     max_files: int | None = None) -> DataFrame:
     """Securities top-10 kept current as trades and rates arrive (gross traded value per side)."""
     value = F.col("quantity").cast("decimal(10,0)") * F.col("price")
     return _streaming_ranking(spark, source_dir, "trades", value, "total_value", "securities_portfolio",
-                              "top_clients_securities", root)
+                              "top_clients_securities", root, max_files)

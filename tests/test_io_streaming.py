@@ -85,3 +85,33 @@ def test_rate_history_append_never_duplicates(spark, scratch):
     assert stored.count() == stored.select("char_code", "rate_date").distinct().count()
     assert stored.count() == rates.etl_rates(spark, source).count()
     assert spark.read.parquet(f"{scratch}/rejects").filter("reason = 'malformed'").count() > 0
+
+
+def _land(table, folder, name, parts, upto):
+    """Write the first ``upto`` of ``parts`` slices of ``table`` as files of ``folder/name.parquet``."""
+    os.makedirs(f"{folder}/{name}.parquet", exist_ok=True)
+    step = -(-table.num_rows // parts)
+    for i in range(upto):
+        path = f"{folder}/{name}.parquet/part-{i}.parquet"
+        if not os.path.exists(path):
+            pq.write_table(table.slice(i * step, step), path)
+
+
+def test_streaming_ranking_survives_restart_and_arrival_order(spark, scratch):
+    from martworks.plans import rankings
+    src = data_dir("sf0.001")
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    os.symlink(f"{src}/client_records.parquet", f"{folder}/client_records.parquet")
+    moves = pq.read_table(f"{src}/bank_movements.parquet")
+    # rates arrive in reverse order of landing, to check that arrival order does not matter
+    feed = pq.read_table(f"{src}/rate_feed.parquet")
+    feed = feed.take(list(reversed(range(feed.num_rows))))
+    root = f"{scratch}/ranking"
+    _land(moves, folder, "bank_movements", 3, 2)
+    _land(feed, folder, "rate_feed", 3, 1)
+    marts.streaming_top_clients_bank(spark, folder, root=root, max_files=1)
+    _land(moves, folder, "bank_movements", 3, 3)
+    _land(feed, folder, "rate_feed", 3, 3)
+    final = marts.streaming_top_clients_bank(spark, folder, root=root, max_files=1)
+    assert final.collect() == rankings.top_clients_bank(spark, src).collect()

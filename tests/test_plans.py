@@ -45,3 +45,25 @@ def test_rankings_pre_aggregate_before_joining_clients(spark):
     plan = rankings.top_clients_bank(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     # the movement-side aggregate sits below the join with the client file
     assert plan.count("Aggregate") >= 2
+
+
+@pytest.mark.parametrize("job", [clients.etl_clients, trades.etl_securities, bank.etl_bank_transactions,
+                                 trades.etl_security_transactions, rates.etl_rates])
+def test_missing_input_fails(spark, scratch, job):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        job(spark, scratch).collect()
+
+
+@pytest.mark.parametrize("job", [rankings.top_clients_bank, bank.large_amount_outliers,
+                                 bank.client_monthly_net_flow, source_checks.product_price_history])
+def test_results_ignore_partition_count(spark, job):
+    source = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = sorted(job(spark, source).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = sorted(job(spark, source).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many

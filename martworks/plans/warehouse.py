@@ -20,7 +20,7 @@ Every table is written per run under ``<root>/<table>/run=<instant>``.  A
 run reads only the previous run's folders, so Parquet is never overwritten in
 place and lineage never spans runs.  A stopped load restarts after the last
 logged run and rewrites the unfinished run's folders, giving the same tables.
-Only scalar marks and the list of run instants reach the driver.
+Only scalar marks and the list of run instants reach the Spark driver.
 """
 
 from __future__ import annotations

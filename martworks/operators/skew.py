@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 def heavy_keys(df: DataFrame, keys: list[str], share: float) -> DataFrame:
     """Keys holding more than ``share`` of the rows of ``df`` (at most ``1 / share`` of them)."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-            .filter(F.col("_rows") > F.lit(share) * total).select(*keys))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
+    return counts.filter(F.col("_rows") > F.lit(share) * total).select(*keys)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",

@@ -163,9 +163,10 @@ def check_source_keys(spark: SparkSession, source_dir: str, after: dt.datetime |
             raise SourceKeyError(f"{name}: id {clash[0][1]} has different rows in the snapshot of {clash[0][0]}")
 
 
-def max_or_low(df: DataFrame, column: str):
-    """Scalar subquery: the largest value of ``column``, or 1900-01-01 when empty."""
-    return df.select(F.coalesce(F.max(column), F.lit(LOW_MARK).cast("timestamp_ntz"))).scalar()
+def mark_of(df: DataFrame, column: str = "last_update") -> dt.datetime:
+    """A table's own high-water mark: the largest ``column`` value, or 1900-01-01 when empty."""
+    value = df.select(F.max(column)).first()[0]
+    return value if value is not None else LOW_MARK
 
 
 def new_key_pairs(key_map: DataFrame, ids: DataFrame, sk: str, nk: str) -> DataFrame:
@@ -213,7 +214,7 @@ def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev
     key_map_ready.wait()
     sup_map = wh.read("supplier_key_map", run_ts)
     prev_integ = wh.read("integration_products", prev)
-    batch = ods_products.filter(F.col("last_update") > max_or_low(prev_integ, "last_update"))
+    batch = ods_products.filter(F.col("last_update") > F.lit(mark_of(prev_integ)).cast("timestamp_ntz"))
     translated = (batch.join(prod_map, batch["id"] == prod_map["product_nk"])
                   .join(sup_map, batch["supplier_id"] == sup_map["supplier_nk"], "left"))
     accepted = translated.filter(F.col("supplier_sk").isNotNull()).select(
@@ -221,12 +222,17 @@ def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev
         "name", "price", "quantity", "last_update")
     rejected = translated.filter(F.col("supplier_sk").isNull()).select(
         ts.alias("run_at"), *[batch[c] for c in schemas.PRODUCT_COLUMNS])
-    write_table(rejected, wh.path("rejected_products", run_ts))
-    write_table(upsert_by_key(prev_integ, accepted, ["id"]), wh.path("integration_products", run_ts))
-    integ_prod = wh.read("integration_products", run_ts)
-
     prev_dds = wh.read("dds_products", prev)
-    fresh = integ_prod.filter(F.col("last_update") > max_or_low(prev_dds, "last_update"))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        dds_mark = pool.submit(mark_of, prev_dds)
+        writes = [pool.submit(write_table, rejected, wh.path("rejected_products", run_ts)),
+                  pool.submit(write_table, upsert_by_key(prev_integ, accepted, ["id"]),
+                              wh.path("integration_products", run_ts))]
+        for w in writes:
+            w.result()
+        mark = dds_mark.result()
+    integ_prod = wh.read("integration_products", run_ts)
+    fresh = integ_prod.filter(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
     write_table(upsert_by_key(prev_dds, fresh, ["id"]), wh.path("dds_products", run_ts))
 
 

@@ -197,3 +197,23 @@ def approx_heavy_clients(spark: SparkSession, source_dir: str, share: float = 0.
     total = movements.select(F.count(F.lit(1))).scalar()
     counts = movements.groupBy("client_id").agg(F.count(F.lit(1)).alias("est_rows"))
     return counts.filter(F.col("est_rows") > F.lit(share) * total)
+
+
+def client_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client, currency and day with movements: the day's net flow and the running balance.
+
+    Net flow is deposits minus withdrawals (transfers move money between the
+    client's own accounts and are left out); the balance is the running sum of
+    daily nets in date order.  Movements are first summed per client, currency
+    and day, so each window partition holds at most one row per calendar day of
+    a client, however many movements that client has.
+    """
+    t = F.col("transaction_type")
+    daily = (_dated(spark, source_dir)
+             .groupBy("client_id", "currency", F.to_date("ts").alias("day"))
+             .agg(_sum_if(t == "deposit").alias("deposits"), _sum_if(t == "withdrawal").alias("withdrawals"))
+             .withColumn("net", (F.col("deposits") - F.col("withdrawals")).cast("decimal(26,2)")))
+    w = (Window.partitionBy("client_id", "currency").orderBy("day")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.select("client_id", "currency", "day", "deposits", "withdrawals", "net",
+                        F.sum("net").over(w).cast("decimal(36,2)").alias("balance"))

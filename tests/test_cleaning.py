@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from martworks.functions import cleaning
 from martworks.functions.timeparse import parse_transaction_ts

@@ -7,7 +7,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from martworks import schemas
 from martworks.operators.components import connected_components

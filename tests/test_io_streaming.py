@@ -115,3 +115,31 @@ def test_streaming_ranking_survives_restart_and_arrival_order(spark, scratch):
     _land(feed, folder, "rate_feed", 3, 3)
     final = marts.streaming_top_clients_bank(spark, folder, root=root, max_files=1)
     assert final.collect() == rankings.top_clients_bank(spark, src).collect()
+
+
+def test_etl_appends_and_a_failed_run_leaves_the_table_unchanged(spark, scratch):
+    from decimal import Decimal
+
+    import pytest
+    from martworks.plans import clients, trades
+
+    source = data_dir("sf0.001")
+    table = f"{scratch}/bank_transactions"
+    bank.etl_bank_transactions(spark, source, target_path=table)
+    first = spark.read.parquet(table).count()
+    # made-up landing folder whose only movement has an unparseable date
+    bad_dir = f"{scratch}/bad"
+    spark.createDataFrame([(1, 1000, "07/01/2025 12:00", "deposit", None, "USD", Decimal("1.00"))],
+                          schemas.BANK_MOVEMENTS).write.parquet(f"{bad_dir}/bank_movements.parquet")
+    with pytest.raises(Exception, match="unparseable transaction_date"):
+        bank.etl_bank_transactions(spark, bad_dir, target_path=table)
+    assert spark.read.parquet(table).count() == first
+    bank.etl_bank_transactions(spark, source, target_path=table)
+    assert spark.read.parquet(table).count() == 2 * first
+
+    clients.etl_clients(spark, source, target_path=f"{scratch}/clients")
+    trades.etl_securities(spark, source, target_path=f"{scratch}/securities")
+    trades.etl_security_transactions(spark, source, target_path=f"{scratch}/security_transactions")
+    assert _bag(spark.read.parquet(f"{scratch}/clients")) == _bag(clients.etl_clients(spark, source))
+    assert spark.read.parquet(f"{scratch}/securities").count() == spark.read.parquet(
+        f"{source}/instruments.parquet").count()

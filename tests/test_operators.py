@@ -41,11 +41,13 @@ def test_lower_median_is_exact(spark):
     rnd = random.Random(3)
     rows = [("A", rnd.randint(1, 50)) for _ in range(301)] + [("B", rnd.randint(1, 9)) for _ in range(40)] + [("C", 5)]
     df = spark.createDataFrame(rows, "currency string, amount long")
-    got = {r.currency: r.median_amount for r in exact_lower_medians(df, "currency", "amount").collect()}
-    for cur in "ABC":
-        vals = sorted(v for c, v in rows if c == cur)
-        expected = next(m for m in vals if 2 * sum(1 for x in vals if x <= m) >= len(vals))
-        assert got[cur] == expected
+    for small in (0, 10_000):
+        got = {r.currency: r.median_amount
+               for r in exact_lower_medians(df, "currency", "amount", small_set_rows=small).collect()}
+        for cur in "ABC":
+            vals = sorted(v for c, v in rows if c == cur)
+            expected = next(m for m in vals if 2 * sum(1 for x in vals if x <= m) >= len(vals))
+            assert got[cur] == expected
 
 
 def test_upsert_replaces_by_key(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,13 @@ def parse_transaction_ts(text, strict: bool = True) -> Column:
     parsed = F.when(shaped, c.cast("timestamp_ntz"))
     return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("unparseable transaction_date: "), c))).cast("timestamp_ntz")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    ``F.lit(datetime)`` converts through the Python process's and the session's
+    time zones, which shifts the value when they differ; going through text
+    keeps the wall-clock value exactly.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

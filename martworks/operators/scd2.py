@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.fingerprint import row_hash
+from martworks.functions.timeparse import ntz_literal
 
 OPEN_FROM = dt.datetime(1900, 1, 1)
 OPEN_TO = dt.datetime(9999, 1, 1)
@@ -55,7 +56,7 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, run_ts: dt.datetime, key: st
     active = in_dim & F.coalesce(F.col("d.is_active"), F.lit(False))
     changed = active & in_snap & (F.col("d.hash") != F.col("s.hash"))
     gone = active & ~in_snap
-    run = F.lit(run_ts).cast("timestamp_ntz")
+    run = ntz_literal(run_ts)
     stored = F.struct(
         *[F.col(f"d.{c}").alias(c) for c in tracked],
         F.col("d.date_effective_from").alias("date_effective_from"),
@@ -65,8 +66,8 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, run_ts: dt.datetime, key: st
         F.col("d.hash").alias("hash"))
     opened = F.struct(
         *[F.col(f"s.{c}").alias(c) for c in tracked],
-        F.when(in_dim, F.col("s._changed_at")).otherwise(F.lit(OPEN_FROM)).alias("date_effective_from"),
-        F.lit(OPEN_TO).alias("date_effective_to"),
+        F.when(in_dim, F.col("s._changed_at")).otherwise(ntz_literal(OPEN_FROM)).alias("date_effective_from"),
+        ntz_literal(OPEN_TO).alias("date_effective_to"),
         F.lit(True).alias("is_active"),
         F.col("s.hash").alias("hash"))
     versions = F.array(F.when(in_dim, stored), F.when(changed | ~in_dim, opened))

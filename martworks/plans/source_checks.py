@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martworks import schemas
 from martworks.functions.fingerprint import row_hash
 from martworks.sources.tables import read_input
+from martworks.functions.timeparse import ntz_literal
 
 DEFAULT_MARK = dt.datetime(2025, 10, 1, 2, 0)
 
@@ -38,9 +39,9 @@ def products_changed_since(spark: SparkSession, source_dir: str, mark: dt.dateti
                            snapshot: dt.datetime | None = None) -> DataFrame:
     """Rows of one product snapshot (default: the newest) changed strictly after ``mark``."""
     products = read_input(spark, source_dir, "product_snapshots")
-    snap = F.lit(snapshot).cast("timestamp_ntz") if snapshot else products.select(F.max("snapshot_at")).scalar()
+    snap = ntz_literal(snapshot) if snapshot else products.select(F.max("snapshot_at")).scalar()
     return (products.filter((F.col("snapshot_at") == snap)
-                            & (F.col("last_update") > F.lit(mark).cast("timestamp_ntz")))
+                            & (F.col("last_update") > ntz_literal(mark)))
             .select(*schemas.PRODUCT_COLUMNS))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martworks import schemas
 from martworks.plans.warehouse import warehouse_for
+from martworks.functions.timeparse import ntz_literal
 
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1)
 
@@ -49,7 +50,7 @@ def versions_as_of(dim: DataFrame, at: dt.datetime) -> DataFrame:
 
     If several versions still match, the latest start wins, then active before closed.
     """
-    at_col = F.lit(at).cast("timestamp_ntz")
+    at_col = ntz_literal(at)
     valid = dim.filter((F.col("date_effective_from") <= at_col) & (at_col < F.col("date_effective_to")))
     pick = F.max_by(F.struct(*[F.col(c) for c in schemas.SUPPLIER_COLUMNS[1:]], F.col("date_effective_from")),
                     F.struct("date_effective_from", "is_active"))

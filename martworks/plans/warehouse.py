@@ -40,6 +40,7 @@ from martworks.operators.scd2 import scd2_merge
 from martworks.plans.source_checks import conform as conform_rows
 from martworks.session import fresh_folder
 from martworks.sources.tables import path_exists, read_input, read_table, write_table
+from martworks.functions.timeparse import ntz_literal
 
 LOW_MARK = dt.datetime(1900, 1, 1)
 SUPPLIER_TRACKED = schemas.SUPPLIER_COLUMNS
@@ -145,7 +146,7 @@ def run_instants(spark: SparkSession, source_dir: str) -> list[dt.datetime]:
 
 def snapshot_at(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Rows of one snapshot (the filter reaches the Parquet scan), exact repeats once."""
-    return df.filter(F.col("snapshot_at") == F.lit(run_ts).cast("timestamp_ntz")).drop("snapshot_at").distinct()
+    return df.filter(F.col("snapshot_at") == ntz_literal(run_ts)).drop("snapshot_at").distinct()
 
 
 def check_source_keys(spark: SparkSession, source_dir: str, after: dt.datetime | None = None) -> None:
@@ -156,7 +157,7 @@ def check_source_keys(spark: SparkSession, source_dir: str, after: dt.datetime |
     for name in ("supplier_snapshots", "product_snapshots"):
         src = read_input(spark, source_dir, name)
         if after is not None:
-            src = src.filter(F.col("snapshot_at") > F.lit(after).cast("timestamp_ntz"))
+            src = src.filter(F.col("snapshot_at") > ntz_literal(after))
         clash = (src.distinct().groupBy("snapshot_at", "id").count().filter(F.col("count") > 1)
                  .select("snapshot_at", "id").limit(1).collect())
         if clash:
@@ -199,9 +200,9 @@ def _supplier_chain(wh: Warehouse, sup_src: DataFrame, run_ts: dt.datetime, prev
 def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev: dt.datetime | None,
                    key_map_ready: threading.Event) -> None:
     """staging delta -> ods upsert -> key map -> integration upsert (after the supplier key map) -> dds."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     mark = prev or LOW_MARK
-    delta = prod_src.filter(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
+    delta = prod_src.filter(F.col("last_update") > ntz_literal(mark))
     write_table(delta.select(ts.alias("run_at"), *schemas.PRODUCT_COLUMNS), wh.path("staging_products", run_ts))
     staging_products = wh.read("staging_products", run_ts).drop("run_at")
     write_table(upsert_by_key(wh.read("ods_products", prev), staging_products, ["id"]),
@@ -214,7 +215,7 @@ def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev
     key_map_ready.wait()
     sup_map = wh.read("supplier_key_map", run_ts)
     prev_integ = wh.read("integration_products", prev)
-    batch = ods_products.filter(F.col("last_update") > F.lit(mark_of(prev_integ)).cast("timestamp_ntz"))
+    batch = ods_products.filter(F.col("last_update") > ntz_literal(mark_of(prev_integ)))
     translated = (batch.join(prod_map, batch["id"] == prod_map["product_nk"])
                   .join(sup_map, batch["supplier_id"] == sup_map["supplier_nk"], "left"))
     accepted = translated.filter(F.col("supplier_sk").isNotNull()).select(
@@ -232,7 +233,7 @@ def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev
             w.result()
         mark = dds_mark.result()
     integ_prod = wh.read("integration_products", run_ts)
-    fresh = integ_prod.filter(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
+    fresh = integ_prod.filter(F.col("last_update") > ntz_literal(mark))
     write_table(upsert_by_key(prev_dds, fresh, ["id"]), wh.path("dds_products", run_ts))
 
 
@@ -250,7 +251,7 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
     sup_src = snapshot_at(read_input(spark, source_dir, "supplier_snapshots"), run_ts)
     prod_src = snapshot_at(read_input(spark, source_dir, "product_snapshots"), run_ts)
     if conform:
-        stamp = F.lit(run_ts).cast("timestamp_ntz")
+        stamp = ntz_literal(run_ts)
         sup_src, sup_bad = conform_rows(sup_src.withColumn("snapshot_at", stamp), "suppliers")
         prod_src, prod_bad = conform_rows(prod_src.withColumn("snapshot_at", stamp), "products")
         sup_src, prod_src = sup_src.drop("snapshot_at"), prod_src.drop("snapshot_at")
@@ -263,7 +264,7 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
             chain.result()
 
     # the load log is written last: a run counts as done only once it is logged
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     log = spark.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(t).alias("table_name"), ts.alias("update_dt")) for t in TABLE_SCHEMAS])))
     write_table(log, wh.path(LOG_TABLE), mode="append")
@@ -359,7 +360,7 @@ def load_log(spark: SparkSession, source_dir: str, root: str | None = None) -> D
 def logged_watermarks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Per table, the latest logged load time (the mark the next incremental extract starts from)."""
     return load_log(spark, source_dir, root).groupBy("table_name").agg(
-        F.coalesce(F.max("update_dt"), F.lit(LOW_MARK).cast("timestamp_ntz")).alias("watermark"))
+        F.coalesce(F.max("update_dt"), ntz_literal(LOW_MARK)).alias("watermark"))
 
 
 def target_watermarks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -368,7 +369,7 @@ def target_watermarks(spark: SparkSession, source_dir: str, root: str | None = N
     parts = []
     for table in ("ods_products", "integration_products", "dds_products"):
         parts.append(wh.current(table).agg(
-            F.coalesce(F.max("last_update"), F.lit(LOW_MARK).cast("timestamp_ntz")).alias("max_last_update"),
+            F.coalesce(F.max("last_update"), ntz_literal(LOW_MARK)).alias("max_last_update"),
             F.coalesce(F.max("id"), F.lit(0).cast("long")).alias("max_id"))
             .select(F.lit(table).alias("table_name"), "max_last_update", "max_id"))
     out = parts[0]

@@ -67,3 +67,20 @@ def test_results_ignore_partition_count(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_datetime_literals_ignore_session_time_zone(spark):
+    from martworks.functions.timeparse import ntz_literal
+    from martworks.operators.scd2 import OPEN_FROM, OPEN_TO
+
+    run = dt.datetime(2025, 2, 1, 2, 0)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = spark.range(1).select(ntz_literal(run), ntz_literal(OPEN_FROM), ntz_literal(OPEN_TO)).first()
+        assert tuple(got) == (run, OPEN_FROM, OPEN_TO)
+        snap = warehouse.snapshot_at(read_input(spark, data_dir("sf0.001"), "supplier_snapshots"), run)
+        expected = read_input(spark, data_dir("sf0.001"), "supplier_snapshots").collect()
+        assert snap.count() == len({tuple(r[:-1]) for r in expected if r.snapshot_at == run}) > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -226,3 +226,21 @@ def client_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.select("client_id", "currency", "day", "deposits", "withdrawals", "net",
                         F.sum("net").over(w).cast("decimal(36,2)").alias("balance"))
+
+
+def client_exposure_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client and day with USD movements: the running USD balance and its value in roubles
+    at the USD rate in force that day (null before the first stored rate).
+
+    Builds on ``client_daily_balances`` and looks the rate up in the broadcast
+    day-to-rate calendar, so no movement-sized data is shuffled for the rates.
+    """
+    history = rate_history(read_input(spark, source_dir, "rate_feed"), ["USD"])
+    newest = history.select(F.max("rate_date")).scalar()
+    calendar = bounded_broadcast(rate_calendar(history).select(
+        F.col("day").alias("lookup_day"), "rate_date", F.col("value").alias("rate")))
+    usd = (client_daily_balances(spark, source_dir).filter(F.col("currency") == "USD")
+           .withColumn("lookup_day", F.least(F.col("day"), newest)))
+    return (usd.join(calendar, "lookup_day", "left")
+            .select("client_id", "day", F.col("balance").alias("usd_balance"), "rate_date", "rate",
+                    (F.col("balance") * F.col("rate")).cast("decimal(38,6)").alias("balance_rub")))

@@ -21,9 +21,9 @@ def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-@pytest.fixture(scope="module")
-def loaded(spark):
-    source = data_dir("sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+def loaded(spark, request):
+    source = data_dir(request.param)
     sup = _rows(spark.read.parquet(f"{source}/supplier_snapshots.parquet"))
     prod = _rows(spark.read.parquet(f"{source}/product_snapshots.parquet"))
     wh = load_warehouse(spark, source, warehouse.fresh_folder(spark, "test-warehouse"))
@@ -142,3 +142,48 @@ def test_conform_sets_aside_rule_breaking_rows(spark, scratch):
     bad = wh.current("rejected_source_rows").collect()
     assert [(r.table_name, r.id, r.column_name, r.problem) for r in bad] == [("suppliers", 17, "phone", "too_long")]
     assert [r.supplier_id for r in wh.current("rejected_products").collect()] == [17]
+
+
+def test_marts_and_dimension_queries_match_model(loaded, spark):
+    source, wh, model = loaded
+    dim = model["dds_suppliers"]
+    biz = ["id", "name", "contact_person", "phone", "email", "postcode", "country", "region", "city", "street_address"]
+    active = [d for d in dim if d["is_active"]]
+    got = _rows(supplier_marts.active_suppliers_mart(spark, source, root=wh.root))
+    assert _bag(got, biz) == _bag(active, biz)
+
+    names = {d["id"]: d["name"] for d in active}
+    expected = [dict(id=p["id"], supplier_id=p["supplier_id"], supplier_name=names[p["supplier_id"]],
+                     product_name=p["name"], price=p["price"], quantity=p["quantity"], last_update=p["last_update"])
+                for p in model["dds_products"] if p["supplier_id"] in names]
+    got = _rows(supplier_marts.supplier_products_mart(spark, source, root=wh.root))
+    cols = ["id", "supplier_id", "supplier_name", "product_name", "price", "quantity", "last_update"]
+    assert _bag(got, cols) == _bag(expected, cols)
+
+    at = dt.datetime(2025, 7, 1)
+    valid = {}
+    for d in dim:
+        if d["date_effective_from"] <= at < d["date_effective_to"]:
+            best = valid.get(d["id"])
+            if best is None or (d["date_effective_from"], d["is_active"]) > (best["date_effective_from"], best["is_active"]):
+                valid[d["id"]] = d
+    got = _rows(supplier_marts.supplier_as_of(spark, source, at, root=wh.root))
+    assert _bag(got, biz + ["date_effective_from"]) == _bag(list(valid.values()), biz + ["date_effective_from"])
+
+    smap = {r["supplier_nk"]: r["supplier_sk"] for r in model["supplier_key_map"]}
+    wanted = {nk: sk for nk, sk in smap.items() if nk % 100 == 17}
+    expected = [dict(natural_id=nk, **{k: d[k] for k in ["id", "name", "date_effective_from", "date_effective_to",
+                                                          "is_active"]})
+                for nk, sk in wanted.items() for d in dim if d["id"] == sk]
+    got = _rows(supplier_marts.supplier_version_lookup(spark, source, root=wh.root))
+    cols = ["natural_id", "id", "name", "date_effective_from", "date_effective_to", "is_active"]
+    assert _bag(got, cols) == _bag(expected, cols)
+
+    quality = {r["id"]: r for r in _rows(supplier_marts.supplier_dimension_quality(spark, source, root=wh.root))}
+    for sid in {d["id"] for d in dim}:
+        versions = [d for d in dim if d["id"] == sid]
+        proper = [d for d in versions if d["date_effective_from"] < d["date_effective_to"]]
+        overlaps = sum(1 for i, a in enumerate(proper) for b in proper[i + 1:]
+                       if a["date_effective_from"] < b["date_effective_to"] and b["date_effective_from"] < a["date_effective_to"])
+        q = quality[sid]
+        assert (q["versions"], q["active"], q["overlaps"]) == (len(versions), sum(d["is_active"] for d in versions), overlaps)

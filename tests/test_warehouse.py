@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -187,3 +188,13 @@ def test_marts_and_dimension_queries_match_model(loaded, spark):
                        if a["date_effective_from"] < b["date_effective_to"] and b["date_effective_from"] < a["date_effective_to"])
         q = quality[sid]
         assert (q["versions"], q["active"], q["overlaps"]) == (len(versions), sum(d["is_active"] for d in versions), overlaps)
+
+
+def test_run_versions_do_not_accumulate_files(loaded, spark):
+    _, wh, _ = loaded
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for table in ["ods_products", "integration_products", "dds_products", "dds_suppliers"]:
+        for folder in wh.runs_written(table):
+            path = f"{wh.path(table)}/{folder}"
+            files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+            assert len(files) <= limit, (table, folder, len(files))

@@ -21,12 +21,22 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # shuffle partitions are sized by AQE toward this target; scan splits stay near it too,
+    # so a task's working set fits executor memory whatever the input size
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the runtime SQL settings the jobs are tuned for on an existing session."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of this session.
 

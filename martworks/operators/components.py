@@ -6,6 +6,10 @@ neighbours, then the label of its label.  Rounds repeat until no label
 changes, which takes a number of rounds logarithmic in the component diameter
 in practice.  Each round is a few joins and a grouped ``min`` (map-side
 combined), and its result is checkpointed so lineage stays one round long.
+
+A component holding a large share of all nodes makes its hub node and its
+label hot join keys; both joins of a round split heavy keys over salted
+buckets (``salted_join``).
 """
 
 from __future__ import annotations
@@ -13,8 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martworks.operators.skew import heavy_keys, salted_join
 from martworks.session import checkpoint_root
 
+# Share of rows above which a node or label counts as a heavy join key.
+HEAVY_SHARE = 0.01
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """Return ``(node, component)`` where ``component`` is the smallest node id of the node's component.
@@ -26,15 +34,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed(
         "a", "node").checkpoint()
+    heavy_b = heavy_keys(both, ["b"], HEAVY_SHARE).checkpoint()
     for _ in range(max_rounds):
         # neighbours' labels
-        spread = (both.join(labels.withColumnRenamed("node", "b"), "b")
+        spread = (salted_join(both, labels.withColumnRenamed("node", "b"), ["b"], heavy=heavy_b)
                   .groupBy("a").agg(F.min("label").alias("nl")).withColumnRenamed("a", "node"))
         step = (labels.join(spread, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))).checkpoint()
         # pointer jumping: adopt the label of the current label
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (step.join(hop, "label", "left")
+        jumped = (salted_join(step, hop, ["label"], "left", share=HEAVY_SHARE)
                   .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")).limit(1).count()

@@ -165,3 +165,11 @@ def test_salted_join_equals_plain_join(spark):
         got = Counter(tuple(r) for r in salted_join(big, small, ["k"], how, salts=7, share=0.1).collect())
         want = Counter(tuple(r) for r in big.join(small, "k", how).collect())
         assert got == want, how
+
+
+def test_connected_components_with_a_dominant_component(spark):
+    # made-up graph: a star of 400 nodes around node 7 (chained through 3 hubs), plus small pairs
+    edges = [(n, 7) for n in range(10, 410)] + [(7, 3), (3, 1), (500, 501), (600, 600)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert {n for n, c in got.items() if c == 1} == set(range(10, 410)) | {1, 3, 7}
+    assert got[500] == got[501] == 500 and got[600] == 600

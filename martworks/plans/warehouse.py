@@ -34,13 +34,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks import schemas
+from martworks.functions.timeparse import ntz_literal
 from martworks.operators.joins import upsert_by_key
 from martworks.operators.ordering import assign_dense_ids
 from martworks.operators.scd2 import scd2_merge
 from martworks.plans.source_checks import conform as conform_rows
 from martworks.session import fresh_folder
 from martworks.sources.tables import path_exists, read_input, read_table, write_table
-from martworks.functions.timeparse import ntz_literal
 
 LOW_MARK = dt.datetime(1900, 1, 1)
 SUPPLIER_TRACKED = schemas.SUPPLIER_COLUMNS
@@ -177,17 +177,36 @@ def new_key_pairs(key_map: DataFrame, ids: DataFrame, sk: str, nk: str) -> DataF
     return assign_dense_ids(unseen, [nk], sk, start).select(sk, nk)
 
 
+class _KeyMapSignal:
+    """Tells the product chain that the run's supplier key map is written, or that it never will be."""
+
+    def __init__(self):
+        self._event = threading.Event()
+        self._failed = False
+
+    def done(self, failed: bool = False) -> None:
+        self._failed = self._failed or failed
+        self._event.set()
+
+    def wait(self) -> None:
+        self._event.wait()
+        if self._failed:
+            raise RuntimeError("the supplier chain of this run failed")
+
+
 def _supplier_chain(wh: Warehouse, sup_src: DataFrame, run_ts: dt.datetime, prev: dt.datetime | None,
-                    key_map_ready: threading.Event) -> None:
+                    key_map_ready: _KeyMapSignal) -> None:
     """staging -> ods -> key map -> integration -> type-2 dimension, for suppliers."""
-    write_table(sup_src.select(*schemas.SUPPLIERS.fieldNames()), wh.path("staging_suppliers", run_ts))
-    write_table(wh.read("staging_suppliers", run_ts), wh.path("ods_suppliers", run_ts))
-    ods_suppliers = wh.read("ods_suppliers", run_ts)
     try:
+        write_table(sup_src.select(*schemas.SUPPLIERS.fieldNames()), wh.path("staging_suppliers", run_ts))
+        write_table(wh.read("staging_suppliers", run_ts), wh.path("ods_suppliers", run_ts))
+        ods_suppliers = wh.read("ods_suppliers", run_ts)
         write_table(new_key_pairs(wh.read("supplier_key_map", prev), ods_suppliers, "supplier_sk", "supplier_nk"),
                     wh.path("supplier_key_map", run_ts))
-    finally:
-        key_map_ready.set()
+    except BaseException:
+        key_map_ready.done(failed=True)
+        raise
+    key_map_ready.done()
     sup_map = wh.read("supplier_key_map", run_ts)
     integ_sup = (ods_suppliers.join(sup_map, ods_suppliers["id"] == sup_map["supplier_nk"])
                  .select(F.col("supplier_sk").alias("id"), *[c for c in schemas.SUPPLIERS.fieldNames() if c != "id"]))
@@ -198,7 +217,7 @@ def _supplier_chain(wh: Warehouse, sup_src: DataFrame, run_ts: dt.datetime, prev
 
 
 def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev: dt.datetime | None,
-                   key_map_ready: threading.Event) -> None:
+                   key_map_ready: _KeyMapSignal) -> None:
     """staging delta -> ods upsert -> key map -> integration upsert (after the supplier key map) -> dds."""
     ts = ntz_literal(run_ts)
     mark = prev or LOW_MARK
@@ -256,7 +275,7 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
         prod_src, prod_bad = conform_rows(prod_src.withColumn("snapshot_at", stamp), "products")
         sup_src, prod_src = sup_src.drop("snapshot_at"), prod_src.drop("snapshot_at")
         write_table(sup_bad.unionByName(prod_bad), wh.path("rejected_source_rows", run_ts))
-    key_map_ready = threading.Event()
+    key_map_ready = _KeyMapSignal()
     with ThreadPoolExecutor(max_workers=2) as pool:
         chains = [pool.submit(_supplier_chain, wh, sup_src, run_ts, prev, key_map_ready),
                   pool.submit(_product_chain, wh, prod_src, run_ts, prev, key_map_ready)]

@@ -198,3 +198,19 @@ def test_run_versions_do_not_accumulate_files(loaded, spark):
             path = f"{wh.path(table)}/{folder}"
             files = [f for f in os.listdir(path) if f.endswith(".parquet")]
             assert len(files) <= limit, (table, folder, len(files))
+
+
+def test_failed_supplier_chain_stops_the_run(spark, scratch, monkeypatch):
+    source = data_dir("sf0.001")
+    real_write = warehouse.write_table
+
+    def failing_write(df, path, mode="overwrite"):
+        if "/staging_suppliers/" in path:
+            raise OSError("made-up storage failure")
+        real_write(df, path, mode)
+
+    monkeypatch.setattr(warehouse, "write_table", failing_write)
+    with pytest.raises(OSError):
+        load_warehouse(spark, source, f"{scratch}/wh")
+    monkeypatch.undo()
+    assert warehouse.Warehouse(spark, f"{scratch}/wh").logged_runs() == []

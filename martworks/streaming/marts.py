@@ -122,10 +122,16 @@ def _streaming_ranking(spark: SparkSession, source_dir: str, fact: str, value, t
         upsert_version(batch, batch_id, f"{root}/totals", ["client_id", "transaction_type", "currency"], TOTALS)
         _publish(spark, root, clients, total_col, out_col, view, batch_id)
 
-    fact_query = (totals.writeStream.outputMode("update").foreachBatch(write)
-                  .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    run_available(rate_query)
-    run_available(fact_query)
+    fact_query = None
+    try:
+        fact_query = (totals.writeStream.outputMode("update").foreachBatch(write)
+                      .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+        run_available(rate_query)
+        run_available(fact_query)
+    finally:
+        for query in (rate_query, fact_query):
+            if query is not None and query.isActive:
+                query.stop()
     return _publish(spark, root, clients, total_col, out_col, view, None)
 
 

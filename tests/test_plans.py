@@ -84,3 +84,12 @@ def test_datetime_literals_ignore_session_time_zone(spark):
         assert snap.count() == len({tuple(r[:-1]) for r in expected if r.snapshot_at == run}) > 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from martworks.__main__ import jobs, main
+
+    names = jobs()
+    assert {"top_clients_bank", "warehouse_full_load", "etl_rates", "generate_clients"} <= set(names)
+    assert main(["top_clients_bank", data_dir("sf0.001"), f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() == rankings.top_clients_bank(spark, data_dir("sf0.001")).count()

@@ -93,3 +93,11 @@ def test_command_line_runs_a_job(spark, scratch):
     assert {"top_clients_bank", "warehouse_full_load", "etl_rates", "generate_clients"} <= set(names)
     assert main(["top_clients_bank", data_dir("sf0.001"), f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() == rankings.top_clients_bank(spark, data_dir("sf0.001")).count()
+
+
+def test_ranking_filters_currency_in_the_scan(spark):
+    plan = _plan(rankings.top_clients_bank(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "bank_movements" in line]
+    assert scans and all("EqualTo(currency,USD)" in s or "In(currency" in s for s in scans), scans
+    assert all("ReadSchema: struct<client_id:bigint,transaction_type:string,currency:string,amount:decimal(15,2)>"
+               in s for s in scans), scans

@@ -1,15 +1,15 @@
 """Connected components of an undirected graph given as an edge table.
 
-Min-label propagation with pointer jumping: every node starts with its own id
-as label; each round a node takes the smallest label among itself and its
-neighbours, then the label of its label.  Rounds repeat until no label
-changes, which takes a number of rounds logarithmic in the component diameter
-in practice.  Each round is a few joins and a grouped ``min`` (map-side
-combined), and its result is checkpointed so lineage stays one round long.
-
-A component holding a large share of all nodes makes its hub node and its
-label hot join keys; both joins of a round split heavy keys over salted
-buckets (``salted_join``).
+The edges are rewritten until every component is a star around its smallest
+node.  One round links each node's larger neighbours to its smallest neighbour,
+then each node's smaller neighbours and the node itself to the smallest of them.
+Both steps keep components intact and never add edges, and the number of rounds
+grows with the logarithm of the longest chain, not with its length.
+
+Each step is a grouped ``min`` (combined before the shuffle) and a join back to
+the edges.  A node with a large share of all edges is split over several tasks
+(``salted_join``).  Every round is written to the shared checkpoint folder, so
+lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -18,38 +18,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.skew import heavy_keys, salted_join
-from martworks.session import checkpoint_root
+from martworks.session import stored
 
-# Share of rows above which a node or label counts as a heavy join key.
-HEAVY_SHARE = 0.01
 
+def _link_to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
+    """Replace each ``(node, neighbour)`` edge by one from the neighbour to the node's smallest neighbour or itself."""
+    lowest = edges.groupBy("node").agg(F.min("other").alias("low"), F.count(F.lit(1)).alias("_rows"))
+    heavy = heavy_keys(edges, ["node"], lowest.select("node", "_rows"))
+    low = lowest.select("node", F.least("node", "low").alias("low"))
+    moved = edges.filter(F.col("other") > F.col("node")) if larger_only else edges
+    linked = salted_join(moved, low, ["node"], heavy=heavy).select(F.col("other").alias("node"),
+                                                                   F.col("low").alias("other"))
+    if not larger_only:
+        linked = linked.unionByName(low.withColumnRenamed("low", "other"))
+    return linked.filter(F.col("node") != F.col("other")).distinct()
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free digest of them."""
+    digest = F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), digest).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Return ``(node, component)`` where ``component`` is the smallest node id of the node's component.
 
-    ``edges`` holds node pairs; self-pairs make isolated nodes.
+    ``edges`` holds node pairs in any order, repeats included; self-pairs make
+    isolated nodes.  Pairs with a null end are ignored.
     """
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed(
-        "a", "node").checkpoint()
-    heavy_b = heavy_keys(both, ["b"], HEAVY_SHARE).checkpoint()
-    for _ in range(max_rounds):
-        # neighbours' labels
-        spread = (salted_join(both, labels.withColumnRenamed("node", "b"), ["b"], heavy=heavy_b)
-                  .groupBy("a").agg(F.min("label").alias("nl")).withColumnRenamed("a", "node"))
-        step = (labels.join(spread, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))).checkpoint()
-        # pointer jumping: adopt the label of the current label
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (salted_join(step, hop, ["label"], "left", share=HEAVY_SHARE)
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    pairs = stored(edges.select(F.col(src).alias("node"), F.col(dst).alias("other")).dropna().distinct(), "edges")
+    nodes = pairs.select("node").unionByName(pairs.select(F.col("other").alias("node"))).distinct()
+    stars = pairs.filter(F.col("node") != F.col("other")).select(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        stars = stored(_link_to_smallest(_link_to_smallest(both, larger_only=True), larger_only=False), "stars")
+        after = _state(stars)
+        if after == before or after[0] == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        before = after
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("other", "node").alias("component"))

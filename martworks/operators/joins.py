@@ -1,24 +1,10 @@
-"""Join helpers: bounded broadcasts and upserts."""
+"""Keyed upserts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a helper table may have and still be broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven small; otherwise leave it to a shuffle join.
-
-    Counting costs one pass over a small helper table and keeps an unexpectedly
-    large one from being shipped to every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def upsert_by_key(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``target`` whose key is not in ``delta``, plus every ``delta`` row.

@@ -1,10 +1,11 @@
 """Global order statistics without a single-task window.
 
-A window without ``partitionBy`` pulls the whole table into one task.  Here the
-rows are range-partitioned on the order, materialised once (range bounds are
-sampled, so two evaluations could disagree), and each partition's local running
-sum is shifted by the total of the partitions before it.  Only one row per
-partition ever reaches a single task.
+A window without ``partitionBy`` pulls the whole table into one task, and one
+partitioned by a frequent key pulls that key's rows together.  Here rows keep
+the partitions they are in (or get range partitions, where the order matters),
+are written once, and each partition's local count or sum is shifted by the
+total of the partitions before it.  Only one row per partition (and group) is
+ever ordered together.
 """
 
 from __future__ import annotations
@@ -12,47 +13,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martworks.session import checkpoint_root
+from martworks.session import stored
 
-# Up to this many rows are ordered by one task; larger sets use range partitions.
-SMALL_SET_ROWS = 1_000_000
 _PART = "_range_part"
 _OFFSET = "_range_offset"
 
 
 def _num_parts(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def _before(order: str, *groups: str) -> Window:
+    return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def running_total(df: DataFrame, order_cols: list[str], weight: Column | str, out_col: str,
-                  num_partitions: int | None = None, small_set_rows: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: the inclusive running sum of ``weight`` in the global order of ``order_cols``.
 
     ``order_cols`` must identify rows uniquely, so the running sum is defined.
-    A set proven to hold at most ``small_set_rows`` rows is summed by one
-    ordered window; larger sets go through range partitions.
+    Range bounds are sampled, so the ranged rows are written once and read twice.
     """
     weight = F.col(weight) if isinstance(weight, str) else weight
-    limit = SMALL_SET_ROWS if small_set_rows is None else small_set_rows
-    if df.limit(limit + 1).count() <= limit:
-        frame = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out_col, F.sum(weight).over(frame))
-    checkpoint_root(df.sparkSession)
-    ranged = (df.withColumn("_range_weight", weight)
-              .repartitionByRange(_num_parts(df, num_partitions), *order_cols)
-              .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = stored(df.withColumn("_range_weight", weight)
+                    .repartitionByRange(_num_parts(df, num_partitions), *order_cols)
+                    .withColumn(_PART, F.spark_partition_id()), "ranged")
     per_part = ranged.groupBy(_PART).agg(F.sum("_range_weight").alias("_part_total"))
-    offsets = per_part.select(
-        _PART,
-        F.coalesce(
-            F.sum("_part_total").over(
-                Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias(_OFFSET),
-    )
+    offsets = per_part.select(_PART, F.coalesce(F.sum("_part_total").over(_before(_PART)), F.lit(0)).alias(_OFFSET))
     local = Window.partitionBy(_PART).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (ranged.join(F.broadcast(offsets), _PART)
@@ -61,18 +48,33 @@ def running_total(df: DataFrame, order_cols: list[str], weight: Column | str, ou
 
 
 def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str, start,
-                     num_partitions: int | None = None, small_set_rows: int = SMALL_SET_ROWS) -> DataFrame:
+                     num_partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the order of ``order_cols`` (unique), with no gaps.
 
     ``start`` may be an int or a scalar Column (for example a scalar subquery
-    holding the current largest id plus one).  A set proven to hold at most
-    ``small_set_rows`` rows is numbered by a single ordered window, which
-    saves the range sampling and checkpoint; anything larger is numbered
-    across range partitions with per-partition offsets.
+    holding the current largest id plus one).
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if df.limit(small_set_rows + 1).count() <= small_set_rows:
-        seq = F.row_number().over(Window.orderBy(*order_cols))
-        return df.withColumn(id_col, (start_col + seq - 1).cast("long"))
-    numbered = running_total(df, order_cols, F.lit(1).cast("long"), "_seq", num_partitions, small_set_rows)
+    numbered = running_total(df, order_cols, F.lit(1).cast("long"), "_seq", num_partitions)
     return numbered.withColumn(id_col, (start_col + F.col("_seq") - 1).cast("long")).drop("_seq")
+
+
+def number_within(df: DataFrame, groups: list[str], out_col: str) -> DataFrame:
+    """Number the rows of each group 0, 1, 2, ... in ``out_col``, in no particular order.
+
+    A group may hold any share of the rows: it is numbered where its rows lie,
+    one run per partition, and no task gathers more of it than one partition had.
+    Null group values form a group of their own.
+    """
+    placed = stored(df.withColumn(_PART, F.spark_partition_id())
+                    .withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    runs = placed.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = runs.select(_PART, *groups, F.coalesce(
+        F.sum("_rows").over(_before(_PART, *groups)), F.lit(0)).alias(_OFFSET)).alias("o")
+    local = F.row_number().over(Window.partitionBy(_PART, *groups).orderBy("_row"))
+    ranked = placed.withColumn("_seq", local).alias("r")
+    same = F.col(f"r.{_PART}") == F.col(f"o.{_PART}")
+    for g in groups:
+        same = same & F.col(f"r.{g}").eqNullSafe(F.col(f"o.{g}"))
+    return ranked.join(offsets, same).select(
+        *[F.col(f"r.{c}") for c in df.columns], (F.col(_OFFSET) + F.col("_seq") - 1).cast("long").alias(out_col))

@@ -43,7 +43,7 @@ def score_movements(movements: DataFrame, prior_rows: float = 5.0, threshold: fl
               .agg(F.count(F.lit(1)).alias("burst_rows")))
     w = F.lit(prior_rows)
     baseline = (F.col("k_s") - F.col("x") + w * F.col("c_med")) / (F.col("k_n") - 1 + w)
-    hot = heavy_keys(movements, ["client_id"], 0.01)
+    hot = heavy_keys(movements, ["client_id"])
     with_client = salted_join(m.join(F.broadcast(currency), "currency"), client, ["client_id", "currency"],
                               heavy=hot)
     scored = (salted_join(with_client, bursts, ["client_id", "ts"], "left", heavy=hot)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.timeparse import parse_transaction_ts
-from martworks.operators.joins import bounded_broadcast
-from martworks.operators.ordering import SMALL_SET_ROWS, running_total
+from martworks.operators.ordering import running_total
+from martworks.session import stored
 from martworks.plans.rates import rate_history
 from martworks.sources.tables import read_input, write_table
 
@@ -87,7 +87,7 @@ def bank_amounts_valued_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     history = rate_history(read_input(spark, source_dir, "rate_feed"), ["USD"])
     newest = history.select(F.max("rate_date")).scalar()
-    calendar = bounded_broadcast(rate_calendar(history).select(
+    calendar = (rate_calendar(history).select(
         F.col("day").alias("lookup_day"), F.col("rate_date").alias("asof_date"), F.col("value").alias("asof_value")))
     movements = read_input(spark, source_dir, "bank_movements").withColumn(
         "ts", parse_transaction_ts("transaction_date"))
@@ -132,29 +132,20 @@ def bank_burst_detection(spark: SparkSession, source_dir: str, min_rows: int = 2
             .filter(F.col("n_rows") >= min_rows))
 
 
-def exact_lower_medians(df: DataFrame, group_col: str, value_col: str,
-                        small_set_rows: int = SMALL_SET_ROWS) -> DataFrame:
+def exact_lower_medians(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
     """Per group, the smallest value m with at least half of the group's rows <= m.
 
-    Rows are first reduced to a histogram of distinct (group, value) counts.
-    A histogram proven to hold at most ``small_set_rows`` rows is accumulated
-    by a window per group; a larger one by a running count along
-    (group, value) over range partitions, so no group is ever gathered into
-    one task.
+    Rows are first reduced to a histogram of distinct (group, value) counts,
+    which is accumulated along (group, value) over range partitions, so no
+    group is ever gathered into one task.
     """
-    hist = df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("n"))
-    if hist.limit(small_set_rows + 1).count() <= small_set_rows:
-        upto = (Window.partitionBy(group_col).orderBy(value_col)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        ranked = (hist.withColumn("cum", F.sum("n").over(upto))
-                  .withColumn("group_rows", F.sum("n").over(Window.partitionBy(group_col))))
-    else:
-        sizes = hist.groupBy(group_col).agg(F.sum("n").alias("group_rows"))
-        cum = running_total(hist, [group_col, value_col], "n", "cum_all")
-        # cum_all runs across groups; subtract the rows of earlier groups.
-        firsts = cum.groupBy(group_col).agg(F.min(F.col("cum_all") - F.col("n")).alias("before"))
-        ranked = (cum.join(firsts, group_col).join(sizes, group_col)
-                  .withColumn("cum", F.col("cum_all") - F.col("before")))
+    hist = stored(df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("n")), "histogram")
+    sizes = hist.groupBy(group_col).agg(F.sum("n").alias("group_rows"))
+    cum = running_total(hist, [group_col, value_col], "n", "cum_all")
+    # cum_all runs across groups; subtract the rows of earlier groups.
+    firsts = cum.groupBy(group_col).agg(F.min(F.col("cum_all") - F.col("n")).alias("before"))
+    ranked = (cum.join(firsts, group_col).join(sizes, group_col)
+              .withColumn("cum", F.col("cum_all") - F.col("before")))
     return (ranked.filter(F.col("cum") * 2 >= F.col("group_rows"))
             .groupBy(group_col).agg(F.min(value_col).alias("median_" + value_col)))
 
@@ -237,7 +228,7 @@ def client_exposure_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     history = rate_history(read_input(spark, source_dir, "rate_feed"), ["USD"])
     newest = history.select(F.max("rate_date")).scalar()
-    calendar = bounded_broadcast(rate_calendar(history).select(
+    calendar = (rate_calendar(history).select(
         F.col("day").alias("lookup_day"), "rate_date", F.col("value").alias("rate")))
     usd = (client_daily_balances(spark, source_dir).filter(F.col("currency") == "USD")
            .withColumn("lookup_day", F.least(F.col("day"), newest)))

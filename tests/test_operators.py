@@ -6,48 +6,53 @@ import datetime as dt
 import random
 from collections import Counter
 
-import pytest
+from pyspark.sql import functions as F
 
 from martworks import schemas
 from martworks.operators.components import connected_components
-from martworks.operators.joins import bounded_broadcast, upsert_by_key
-from martworks.operators.ordering import assign_dense_ids, running_total
+from martworks.operators.joins import upsert_by_key
+from martworks.operators.ordering import assign_dense_ids, number_within, running_total
 from martworks.operators.scd2 import OPEN_FROM, OPEN_TO, scd2_merge
 from martworks.plans.bank import exact_lower_medians
 from martworks.plans.supplier_marts import dimension_quality, versions_as_of
 
 
-@pytest.mark.parametrize("small_set_rows", [0, 10_000])
-def test_dense_ids_are_consecutive_in_key_order(spark, small_set_rows):
+def test_dense_ids_are_consecutive_in_key_order(spark):
     keys = random.Random(7).sample(range(10**9), 500)
     df = spark.createDataFrame([(k,) for k in keys], "nk long").repartition(5)
-    got = assign_dense_ids(df, ["nk"], "sk", 11, num_partitions=4, small_set_rows=small_set_rows).collect()
+    got = assign_dense_ids(df, ["nk"], "sk", 11, num_partitions=4).collect()
     assert sorted((r.nk, r.sk) for r in got) == list(zip(sorted(keys), range(11, 511)))
 
 
 def test_running_total_across_range_partitions(spark):
     rows = [(g, v, (g * 7 + v) % 5) for g in range(3) for v in range(40)]
     df = spark.createDataFrame(rows, "g int, v int, w long")
-    for small in (0, 10_000):
-        got = {(r.g, r.v): r.cum for r in
-               running_total(df, ["g", "v"], "w", "cum", num_partitions=6, small_set_rows=small).collect()}
-        total = 0
-        for g, v, w in sorted(rows):
-            total += w
-            assert got[(g, v)] == total
+    got = {(r.g, r.v): r.cum for r in running_total(df, ["g", "v"], "w", "cum", num_partitions=6).collect()}
+    total = 0
+    for g, v, w in sorted(rows):
+        total += w
+        assert got[(g, v)] == total
+
+
+def test_numbers_within_groups_have_no_gaps(spark):
+    # made-up rows: group "a" holds most rows, one group is null
+    groups = ["a"] * 500 + ["b"] * 7 + [None] * 5
+    df = spark.createDataFrame([(g, i) for i, g in enumerate(groups)], "g string, i int").repartition(6)
+    got = number_within(df, ["g"], "n").collect()
+    assert len({r.i for r in got}) == len(groups)
+    for g in ("a", "b", None):
+        assert sorted(r.n for r in got if r.g == g) == list(range(groups.count(g)))
 
 
 def test_lower_median_is_exact(spark):
     rnd = random.Random(3)
     rows = [("A", rnd.randint(1, 50)) for _ in range(301)] + [("B", rnd.randint(1, 9)) for _ in range(40)] + [("C", 5)]
     df = spark.createDataFrame(rows, "currency string, amount long")
-    for small in (0, 10_000):
-        got = {r.currency: r.median_amount
-               for r in exact_lower_medians(df, "currency", "amount", small_set_rows=small).collect()}
-        for cur in "ABC":
-            vals = sorted(v for c, v in rows if c == cur)
-            expected = next(m for m in vals if 2 * sum(1 for x in vals if x <= m) >= len(vals))
-            assert got[cur] == expected
+    got = {r.currency: r.median_amount for r in exact_lower_medians(df, "currency", "amount").collect()}
+    for cur in "ABC":
+        vals = sorted(v for c, v in rows if c == cur)
+        expected = next(m for m in vals if 2 * sum(1 for x in vals if x <= m) >= len(vals))
+        assert got[cur] == expected
 
 
 def test_upsert_replaces_by_key(spark):
@@ -57,12 +62,6 @@ def test_upsert_replaces_by_key(spark):
         [(1, "a"), (2, None), (3, "c"), (4, "d")])
 
 
-def test_bounded_broadcast_only_below_bound(spark):
-    small = spark.range(5)
-    assert "broadcast" in bounded_broadcast(small, 10)._jdf.queryExecution().logical().toString().lower()
-    assert bounded_broadcast(small, 3) is small
-
-
 def _dim_rows(df):
     return sorted((r.id, r.name, r.date_effective_from, r.date_effective_to, r.is_active) for r in df.collect())
 
@@ -160,9 +159,9 @@ def test_salted_join_equals_plain_join(spark):
     big = spark.createDataFrame([(1, i) for i in range(300)] + [(k, k) for k in range(2, 10)] + [(1, 5)] * 20,
                                 "k long, v long")
     small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (11, "z")], "k long, w string")
-    assert [r.k for r in heavy_keys(big, ["k"], 0.1).collect()] == [1]
-    for how in ("inner", "left"):
-        got = Counter(tuple(r) for r in salted_join(big, small, ["k"], how, salts=7, share=0.1).collect())
+    assert {r.k for r in heavy_keys(big, ["k"]).collect() if r["_parts"] > 2} == {1}
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = Counter(tuple(r) for r in salted_join(big, small, ["k"], how).collect())
         want = Counter(tuple(r) for r in big.join(small, "k", how).collect())
         assert got == want, how
 
@@ -173,3 +172,30 @@ def test_connected_components_with_a_dominant_component(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert {n for n, c in got.items() if c == 1} == set(range(10, 410)) | {1, 3, 7}
     assert got[500] == got[501] == 500 and got[600] == 600
+
+
+def test_connected_components_of_long_chains(spark):
+    # made-up graph: one chain 1, 300, 299, ..., 2 and one in shuffled order
+    chain = [1, *range(300, 1, -1)]
+    other = random.Random(4).sample(range(1000, 1300), 300)
+    edges = [*zip(chain, chain[1:]), *zip(other, other[1:])]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {**{n: 1 for n in chain}, **{n: 1000 for n in other}}
+
+
+def test_salted_join_splits_a_dominant_key(spark):
+    # made-up products: one supplier holds 45% of the rows
+    from martworks.operators.skew import salted_join
+
+    products = spark.range(20_000).selectExpr("id", "if(id % 100 < 45, 7, id % 997 + 10) AS supplier_id")
+    suppliers = spark.range(7, 1100).selectExpr("id AS supplier_id", "concat('s', id) AS name")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        sizes = [r["count"] for r in salted_join(products, suppliers, ["supplier_id"]).groupBy(
+            F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 20_000 and max(sizes) <= 3 * 20_000 / 8

@@ -101,12 +101,12 @@ keys_small = st.lists(st.one_of(st.integers(0, 9), st.none()), max_size=12)
 
 
 @SETTINGS
-@given(keys_big, keys_small, st.sampled_from(["inner", "left"]), st.integers(1, 5))
-def test_salted_join_equals_plain_join(spark, big_keys, small_keys, how, salts):
+@given(keys_big, keys_small, st.sampled_from(["inner", "left", "left_anti"]))
+def test_salted_join_equals_plain_join(spark, big_keys, small_keys, how):
     from martworks.operators.skew import salted_join
 
     big = spark.createDataFrame([(k, i) for i, k in enumerate(big_keys)], "k long, v long")
     small = spark.createDataFrame([(k, f"s{i}") for i, k in enumerate(small_keys)], "k long, w string")
-    got = Counter(tuple(r) for r in salted_join(big, small, ["k"], how, salts=salts, share=0.1).collect())
+    got = Counter(tuple(r) for r in salted_join(big, small, ["k"], how).collect())
     want = Counter(tuple(r) for r in big.join(small, "k", how).collect())
     assert got == want

@@ -31,7 +31,7 @@ WEIGHTS = (5, 2, 1)
 # Most copies of one document, and so most of a source's target against its size.
 MOST_COPIES = 3
 # Documents that one task rounds together.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 _ROUNDED = "doc_id long, source string, size long, place int, draw long, bucket long, copies int, part double"
 
 

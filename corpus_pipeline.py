@@ -29,7 +29,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each text."""
-    return exact_dedup.exact_duplicates(docs, docs.columns).filter("kept").select(*docs.columns)
+    whole = docs.withColumn("_document", F.struct(*docs.columns))
+    return exact_dedup.exact_duplicates(whole, ["_document"]).filter("kept").select("_document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

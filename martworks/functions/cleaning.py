@@ -62,9 +62,14 @@ def address_rest(address) -> Column:
     return F.when(pos > 0, c.substr(pos + 1, F.length(c)))
 
 
+def strip_space(text) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def email_key(email) -> Column:
     """Matching key of an e-mail address: trimmed and lower-cased; empty gives null."""
-    k = F.lower(F.trim(_col(email)))
+    k = F.lower(strip_space(email))
     return F.when(k != "", k)
 
 

@@ -13,7 +13,7 @@ from martworks.functions.timeparse import parse_transaction_ts
 from martworks.operators.ordering import running_total
 from martworks.session import stored
 from martworks.plans.rates import rate_history
-from martworks.sources.tables import read_input, write_table
+from martworks.sources.tables import append_table, read_input
 
 
 
@@ -32,9 +32,7 @@ def etl_bank_transactions(spark: SparkSession, source_dir: str, target_path: str
     before its output is committed, so the table is left unchanged.
     """
     typed = type_bank_movements(read_input(spark, source_dir, "bank_movements"))
-    if target_path is not None:
-        write_table(typed, target_path, mode="append")
-    return typed
+    return append_table(typed, target_path)
 
 
 def _dated(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions import cleaning
 from martworks.operators.components import connected_components
-from martworks.sources.tables import read_input, write_table
+from martworks.sources.tables import append_table, read_input
 
 
 def clean_clients(records: DataFrame) -> DataFrame:
@@ -29,9 +29,7 @@ def clean_clients(records: DataFrame) -> DataFrame:
 def etl_clients(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
     """Load the raw client file, clean it, and append it to the clients table at ``target_path``."""
     clients = clean_clients(read_input(spark, source_dir, "client_records"))
-    if target_path is not None:
-        write_table(clients, target_path, mode="append")
-    return clients
+    return append_table(clients, target_path)
 
 
 def clean_client_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,14 +58,14 @@ def validate_client_records(spark: SparkSession, source_dir: str) -> DataFrame:
     missing or unrecognised phone, one-line address."""
     records = read_input(spark, source_dir, "client_records")
     email, phone, addr = F.col("client_email"), F.col("client_phone"), F.col("client_address")
-    email_t = F.trim(email)
+    email_t = cleaning.strip_space(email)
     email_missing = email.isNull() | (email_t == "")
     at_parts = F.split(email_t, "@", -1)
     email_malformed = ~email_missing & (
         (F.size(at_parts) != 2)
         | (F.get(at_parts, 0) == "") | (F.get(at_parts, 1) == "")
         | email_t.rlike(r"\s"))
-    phone_missing = phone.isNull() | (F.trim(phone) == "")
+    phone_missing = phone.isNull() | (cleaning.strip_space(phone) == "")
     phone_unmatched = ~phone_missing & (cleaning.normalize_phone(phone) == phone)
     one_line = addr.isNotNull() & (F.instr(addr, "\n") == 0)
 

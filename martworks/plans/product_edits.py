@@ -17,6 +17,8 @@ overwritten in place, and re-applying the same edits gives the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +83,7 @@ def _edit_job(spark: SparkSession, source_dir: str, actions: tuple[str, ...], ro
     edits = read_input(spark, source_dir, "product_edits")
     result = edit_products(wh.current("dds_products"), edits, wh.current("product_key_map"),
                            wh.current("supplier_key_map"), actions, start)
-    out_path = f"{wh.root}/edited_products/{'-'.join(actions)}"
+    out_path = f"{wh.root}/edited_products/{'-'.join(actions)}-{uuid.uuid4().hex[:12]}"
     write_table(result, out_path)
     return spark.read.schema(schemas.PRODUCTS).parquet(out_path)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks import schemas
+from martworks.session import fresh_folder
 from martworks.sources.tables import path_exists, read_input, read_table, write_table
 
 DEFAULT_CODES = ("USD",)
@@ -30,7 +31,10 @@ def parse_documents(feed: DataFrame) -> DataFrame:
     the first ten characters of a text ``Date`` (no time-zone shift), else null.
     ``entries``: ``Valute`` as a map when it is an object, else null.
     """
-    parsed = feed.select("doc_id", "landed_at", "file_name", F.try_parse_json("body").alias("v"))
+    # inside brackets, text after the document breaks the parse and a second document shows as a second element
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    parsed = feed.select("doc_id", "landed_at", "file_name", listed.alias("listed")).withColumn(
+        "v", F.when(F.try_variant_get("listed", "$[1]", "variant").isNull(), F.try_variant_get("listed", "$[0]", "variant")))
     v = F.col("v")
     date_v = F.try_variant_get(v, "$.Date", "variant")
     date_text = F.when(F.schema_of_variant(date_v) == "STRING", F.try_variant_get(v, "$.Date", "string"))
@@ -110,16 +114,18 @@ def etl_rates(spark: SparkSession, source_dir: str, codes: Sequence[str] = DEFAU
               history_path: str | None = None, rejects_path: str | None = None) -> DataFrame:
     """Landed rate documents to the rate history, one row per code and rate date.
 
-    With ``history_path`` the rows are appended without a second row for a
-    stored code and date; with ``rejects_path`` unusable documents are set
-    aside with their file name and reason.
+    The rows are appended to ``history_path`` without a second row for a stored
+    code and date, and unusable documents are set aside at ``rejects_path`` with
+    their file name and reason.  Both default to a fresh folder.
     """
     feed = read_input(spark, source_dir, "rate_feed")
     history = rate_history(feed, codes)
-    if rejects_path is not None:
-        write_table(reject_reasons(feed, codes), rejects_path, mode="append")
-    if history_path is not None:
+    write_table(reject_reasons(feed, codes), rejects_path or fresh_folder(spark, "rejected-rates"), mode="append")
+    if history_path is None:
+        history_path = fresh_folder(spark, "rate-history")
         append_rate_history(spark, history, history_path)
+        return read_table(spark, history_path, schemas.RATE_HISTORY)
+    append_rate_history(spark, history, history_path)
     return history
 
 

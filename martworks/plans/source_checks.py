@@ -99,7 +99,9 @@ def supplier_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame
     """Suppliers added, removed or changed between consecutive snapshots."""
     src = read_input(spark, source_dir, "supplier_snapshots").distinct()
     runs = _run_index(src)
-    rows = src.join(runs, "snapshot_at").select("id", "run", row_hash(src, schemas.SUPPLIERS.fieldNames()).alias("h"))
+    # one digest per supplier and run, also where a snapshot holds an id with different rows
+    rows = (src.join(runs, "snapshot_at").select("id", "run", row_hash(src, schemas.SUPPLIERS.fieldNames()).alias("h"))
+            .groupBy("id", "run").agg(F.concat_ws(",", F.array_sort(F.collect_set("h"))).alias("h")))
     later = rows.alias("b")
     earlier = rows.select("id", (F.col("run") + 1).alias("run"), "h").alias("a")
     joined = later.join(earlier, ["id", "run"], "full_outer")
@@ -115,13 +117,14 @@ def supplier_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product, each distinct price and quantity state and when it began.
 
-    Windows are partitioned by product id; a product has one row per
-    snapshot (rarely two differing ones, ordered by their values), so no
-    partition grows with the data volume.
+    Where a snapshot holds a product with different rows, the one changed last
+    counts (then the larger price and quantity).  Windows are partitioned by
+    product id with one row per snapshot, so no partition grows with the data.
     """
-    rows = read_input(spark, source_dir, "product_snapshots").select(
-        "id", "snapshot_at", "price", "quantity", "last_update").distinct()
-    w = Window.partitionBy("id").orderBy("snapshot_at", "price", "quantity", "last_update")
+    latest = F.max(F.struct("last_update", "price", "quantity")).alias("r")
+    rows = (read_input(spark, source_dir, "product_snapshots").groupBy("id", "snapshot_at").agg(latest)
+            .select("id", "snapshot_at", "r.price", "r.quantity", "r.last_update"))
+    w = Window.partitionBy("id").orderBy("snapshot_at")
     prev_price = F.lag("price").over(w)
     prev_qty = F.lag("quantity").over(w)
     seq = F.row_number().over(w)

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from martworks.functions.timeparse import parse_transaction_ts
 from martworks.operators.topk import top_k_per_group
-from martworks.sources.tables import read_input, write_table
+from martworks.sources.tables import append_table, read_input
 
 
 def etl_securities(spark: SparkSession, source_dir: str, target_path: str | None = None) -> DataFrame:
     """Load the securities master unchanged, appending it to the securities table."""
     securities = read_input(spark, source_dir, "instruments").select(
         "security_id", "security_name", "security_type", "market")
-    if target_path is not None:
-        write_table(securities, target_path, mode="append")
-    return securities
+    return append_table(securities, target_path)
 
 
 def type_trades(trades: DataFrame) -> DataFrame:
@@ -31,9 +29,7 @@ def etl_security_transactions(spark: SparkSession, source_dir: str, target_path:
     A date that fails to parse fails the write job before commit, leaving the table unchanged.
     """
     typed = type_trades(read_input(spark, source_dir, "trades"))
-    if target_path is not None:
-        write_table(typed, target_path, mode="append")
-    return typed
+    return append_table(typed, target_path)
 
 
 def _trade_value():

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from martworks.session import stored
 from martworks import schemas
 
 
@@ -40,3 +41,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def append_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Append ``rows`` to the table at ``path`` and return them; without a path, start a table in a fresh folder and read it."""
+    if path is None:
+        return stored(rows, "table")
+    write_table(rows, path, mode="append")
+    return rows

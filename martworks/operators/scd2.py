@@ -73,3 +73,19 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, run_ts: dt.datetime, key: st
     versions = F.array(F.when(in_dim, stored), F.when(changed | ~in_dim, opened))
     return joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull()))).select(
         *tracked, *VERSION_COLUMNS)
+
+
+def new_keys(snapshot: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Keys of ``snapshot`` without any version in ``dim``."""
+    return snapshot.select(key).join(dim.select(key), key, "left_anti").distinct()
+
+
+def gone_keys(snapshot: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Keys with an active version in ``dim`` that ``snapshot`` lacks."""
+    return dim.filter("is_active").select(key).join(snapshot.select(key), key, "left_anti").distinct()
+
+
+def changed_keys(snapshot: DataFrame, dim: DataFrame, key: str, hashed: list[str]) -> DataFrame:
+    """Keys whose row in ``snapshot`` differs in ``hashed`` from their active version in ``dim``."""
+    rows = snapshot.select(key, row_hash(snapshot, hashed).alias("_row"))
+    return dim.filter("is_active").select(key, "hash").join(rows, key).filter("hash != _row").select(key).distinct()

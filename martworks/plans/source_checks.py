@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martworks import schemas
 from martworks.functions.fingerprint import row_hash
+from martworks.operators.skew import salted_join
 from martworks.sources.tables import read_input
 from martworks.functions.timeparse import ntz_literal
 
@@ -31,7 +32,7 @@ def orphan_products(spark: SparkSession, source_dir: str) -> DataFrame:
     products = read_input(spark, source_dir, "product_snapshots").select("snapshot_at", "id", "supplier_id")
     suppliers = read_input(spark, source_dir, "supplier_snapshots").select(
         "snapshot_at", F.col("id").alias("supplier_id")).distinct()
-    return products.join(suppliers, ["snapshot_at", "supplier_id"], "left_anti").distinct().select(
+    return salted_join(products, suppliers, ["snapshot_at", "supplier_id"], "left_anti").distinct().select(
         "snapshot_at", "id", "supplier_id")
 
 
@@ -55,15 +56,19 @@ def source_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def rule_violations(rows: DataFrame, table: str) -> DataFrame:
-    """One row per source row and broken rule: a missing required value or over-long text."""
+def rule_violations(rows: DataFrame, table: str, whole_rows: bool = False) -> DataFrame:
+    """One row per source row and broken rule: a missing required value or over-long text.
+
+    With ``whole_rows`` each carries its source row as JSON in ``source_row``.
+    """
     checks = [F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.lit("null").alias("problem")))
               for c in REQUIRED[table]]
     checks += [F.when(F.length(c) > n, F.struct(F.lit(c).alias("column_name"), F.lit("too_long").alias("problem")))
                for c, n in MAX_LENGTH[table].items()]
     found = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return (rows.select(F.lit(table).alias("table_name"), "snapshot_at", "id", found.alias("v"))
-            .select("table_name", "snapshot_at", "id", F.inline("v")))
+    source_row = [F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("source_row")] if whole_rows else []
+    return (rows.select(F.lit(table).alias("table_name"), "snapshot_at", "id", found.alias("v"), *source_row)
+            .select("table_name", "snapshot_at", "id", F.inline("v"), *(["source_row"] if whole_rows else [])))
 
 
 def validate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,8 +77,8 @@ def validate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conform(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that satisfy the declared rules and the violations of the rest."""
-    bad = rule_violations(rows, table)
+    """Split rows into those that satisfy the declared rules and the rest, once per rule they break."""
+    bad = rule_violations(rows, table, whole_rows=True)
     ok = F.lit(True)
     for c in REQUIRED[table]:
         ok = ok & F.col(c).isNotNull()
@@ -156,22 +161,3 @@ def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     orphans = orphan_products(spark, source_dir).select(
         F.lit("products").alias("table_name"), "snapshot_at", "id", F.lit("unknown_supplier").alias("problem"))
     return parts[0].unionByName(parts[1]).unionByName(orphans)
-
-
-def _changes_of(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
-    return supplier_snapshot_changes(spark, source_dir).filter(F.col("change") == kind).drop("change")
-
-
-def added_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Supplier ids present in a snapshot but not in the one before (an anti-join per run)."""
-    return _changes_of(spark, source_dir, "added")
-
-
-def removed_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Supplier ids present in a snapshot but missing from the next one."""
-    return _changes_of(spark, source_dir, "removed")
-
-
-def changed_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Supplier ids whose row digest differs between consecutive snapshots."""
-    return _changes_of(spark, source_dir, "changed")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks import schemas
+from martworks.operators.skew import salted_join
 from martworks.plans.warehouse import warehouse_for
 from martworks.functions.timeparse import ntz_literal
 
@@ -29,8 +30,8 @@ def active_suppliers_mart(spark: SparkSession, source_dir: str, root: str | None
 
 
 def supplier_products(products: DataFrame, dim: DataFrame) -> DataFrame:
-    current = dim.filter(F.col("is_active")).select(F.col("id").alias("sid"), F.col("name").alias("supplier_name"))
-    return (products.join(current, products["supplier_id"] == current["sid"])
+    current = dim.filter(F.col("is_active")).select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
+    return (salted_join(products, current, ["supplier_id"])
             .select("id", "supplier_id", "supplier_name", F.col("name").alias("product_name"),
                     "price", "quantity", "last_update"))
 

@@ -14,7 +14,7 @@ Each run ``k`` (run time = the snapshot's ``snapshot_at``) does, in order:
   rejected and kept aside;
 * dds: the type-2 supplier dimension merges the integration snapshot; products
   newer than dds's own newest ``last_update`` are upserted;
-* the load log receives one row per table with the run time, last.
+* the load log receives one row per written table with the run time, last.
 
 Every table is written per run under ``<root>/<table>/run=<instant>``.  A
 run reads only the previous run's folders, so Parquet is never overwritten in
@@ -28,16 +28,18 @@ from __future__ import annotations
 import datetime as dt
 import os
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks import schemas
 from martworks.functions.timeparse import ntz_literal
 from martworks.operators.joins import upsert_by_key
 from martworks.operators.ordering import assign_dense_ids
-from martworks.operators.scd2 import scd2_merge
+from martworks.operators.scd2 import changed_keys, gone_keys, new_keys, scd2_merge
+from martworks.operators.skew import heavy_keys, salted_join
 from martworks.plans.source_checks import conform as conform_rows
 from martworks.session import fresh_folder
 from martworks.sources.tables import path_exists, read_input, read_table, write_table
@@ -61,8 +63,9 @@ TABLE_SCHEMAS = {
     "dds_products": schemas.PRODUCTS,
     "rejected_source_rows": schemas.struct(("table_name", schemas.STR), ("snapshot_at", schemas.TS),
                                            ("id", schemas.BIGINT), ("column_name", schemas.STR),
-                                           ("problem", schemas.STR)),
+                                           ("problem", schemas.STR), ("source_row", schemas.STR)),
 }
+REJECTED_SOURCE = "rejected_source_rows"    # written by conforming loads only
 LOG_TABLE = "load_log"
 # Append-only tables: each run writes only its new rows; the table is every run's rows so far.
 APPENDED = {"supplier_key_map", "product_key_map"}
@@ -152,13 +155,15 @@ def snapshot_at(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
 def check_source_keys(spark: SparkSession, source_dir: str, after: dt.datetime | None = None) -> None:
     """Fail when a snapshot holds one natural id with different rows (exact repeats are fine).
 
-    One aggregation per source table covers every run still to load.
+    One aggregation per source table covers every run still to load; rows are
+    told apart by a hash of their values and of which are null.
     """
     for name in ("supplier_snapshots", "product_snapshots"):
         src = read_input(spark, source_dir, name)
         if after is not None:
             src = src.filter(F.col("snapshot_at") > ntz_literal(after))
-        clash = (src.distinct().groupBy("snapshot_at", "id").count().filter(F.col("count") > 1)
+        row = F.xxhash64(*src.columns, *[F.col(c).isNull() for c in src.columns])
+        clash = (src.groupBy("snapshot_at", "id").agg(F.min(row).alias("a"), F.max(row).alias("b")).filter("a != b")
                  .select("snapshot_at", "id").limit(1).collect())
         if clash:
             raise SourceKeyError(f"{name}: id {clash[0][1]} has different rows in the snapshot of {clash[0][0]}")
@@ -172,7 +177,7 @@ def mark_of(df: DataFrame, column: str = "last_update") -> dt.datetime:
 
 def new_key_pairs(key_map: DataFrame, ids: DataFrame, sk: str, nk: str) -> DataFrame:
     """Pairs for natural ids without one: the next dense surrogate ids, in natural-id order."""
-    unseen = ids.select(F.col("id").alias(nk)).distinct().join(key_map.select(nk), nk, "left_anti")
+    unseen = ids.select(F.col("id").alias(nk)).filter(F.col(nk).isNotNull()).distinct().join(key_map.select(nk), nk, "left_anti")
     start = key_map.select(F.coalesce(F.max(sk), F.lit(0)) + 1).scalar()
     return assign_dense_ids(unseen, [nk], sk, start).select(sk, nk)
 
@@ -227,7 +232,7 @@ def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev
     write_table(upsert_by_key(wh.read("ods_products", prev), staging_products, ["id"]),
                 wh.path("ods_products", run_ts))
     ods_products = wh.read("ods_products", run_ts)
-    write_table(new_key_pairs(wh.read("product_key_map", prev), ods_products, "product_sk", "product_nk"),
+    write_table(new_key_pairs(wh.read("product_key_map", prev), staging_products, "product_sk", "product_nk"),
                 wh.path("product_key_map", run_ts))
     prod_map = wh.read("product_key_map", run_ts)
 
@@ -235,13 +240,14 @@ def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev
     sup_map = wh.read("supplier_key_map", run_ts)
     prev_integ = wh.read("integration_products", prev)
     batch = ods_products.filter(F.col("last_update") > ntz_literal(mark_of(prev_integ)))
-    translated = (batch.join(prod_map, batch["id"] == prod_map["product_nk"])
-                  .join(sup_map, batch["supplier_id"] == sup_map["supplier_nk"], "left"))
+    translated = salted_join(batch.join(prod_map, batch["id"] == prod_map["product_nk"]),
+                             sup_map.withColumnRenamed("supplier_nk", "supplier_id"), ["supplier_id"], "left",
+                             heavy=heavy_keys(batch, ["supplier_id"]), spread=["id"])
     accepted = translated.filter(F.col("supplier_sk").isNotNull()).select(
         F.col("product_sk").alias("id"), F.col("supplier_sk").alias("supplier_id"),
         "name", "price", "quantity", "last_update")
     rejected = translated.filter(F.col("supplier_sk").isNull()).select(
-        ts.alias("run_at"), *[batch[c] for c in schemas.PRODUCT_COLUMNS])
+        ts.alias("run_at"), *schemas.PRODUCT_COLUMNS)
     prev_dds = wh.read("dds_products", prev)
     with ThreadPoolExecutor(max_workers=3) as pool:
         dds_mark = pool.submit(mark_of, prev_dds)
@@ -264,7 +270,7 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
     product integration needs the supplier key map, so they are submitted
     from two threads and their Spark jobs share the cluster concurrently.
     With ``conform`` only source rows that satisfy the declared column rules
-    are loaded; the violations of the others are written aside.
+    are loaded; the others are written aside whole, once per broken rule.
     """
     spark = wh.spark
     sup_src = snapshot_at(read_input(spark, source_dir, "supplier_snapshots"), run_ts)
@@ -274,7 +280,7 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
         sup_src, sup_bad = conform_rows(sup_src.withColumn("snapshot_at", stamp), "suppliers")
         prod_src, prod_bad = conform_rows(prod_src.withColumn("snapshot_at", stamp), "products")
         sup_src, prod_src = sup_src.drop("snapshot_at"), prod_src.drop("snapshot_at")
-        write_table(sup_bad.unionByName(prod_bad), wh.path("rejected_source_rows", run_ts))
+        write_table(sup_bad.unionByName(prod_bad), wh.path(REJECTED_SOURCE, run_ts))
     key_map_ready = _KeyMapSignal()
     with ThreadPoolExecutor(max_workers=2) as pool:
         chains = [pool.submit(_supplier_chain, wh, sup_src, run_ts, prev, key_map_ready),
@@ -285,7 +291,8 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
     # the load log is written last: a run counts as done only once it is logged
     ts = ntz_literal(run_ts)
     log = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(t).alias("table_name"), ts.alias("update_dt")) for t in TABLE_SCHEMAS])))
+        F.struct(F.lit(t).alias("table_name"), ts.alias("update_dt"))
+        for t in TABLE_SCHEMAS if conform or t != REJECTED_SOURCE])))
     write_table(log, wh.path(LOG_TABLE), mode="append")
 
 
@@ -293,7 +300,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, root: str, conform: boo
     """Run every snapshot instant not yet logged under ``root``, in order; return the warehouse.
 
     ``conform`` loads only rows that satisfy the declared column rules and
-    keeps the violations in ``rejected_source_rows``.
+    keeps the others, with the rule they break, in ``rejected_source_rows``.
     """
     wh = Warehouse(spark, root)
     done = wh.logged_runs()
@@ -338,12 +345,59 @@ def ods_products(spark: SparkSession, source_dir: str, root: str | None = None)
     return warehouse_for(spark, source_dir, root).current("ods_products")
 
 
-def supplier_key_map(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return warehouse_for(spark, source_dir, root).current("supplier_key_map")
+def _numbered_keys(first_runs: DataFrame, sk: str, nk: str) -> DataFrame:
+    """Surrogate ids 1, 2, ... for natural ids in the order of their first run, then of the ids."""
+    return assign_dense_ids(first_runs.withColumnRenamed("id", nk), ["run_at", nk], sk, 1).select(sk, nk)
 
 
-def product_key_map(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return warehouse_for(spark, source_dir, root).current("product_key_map")
+def supplier_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surrogate ids of all suppliers, as the load assigns them run by run.
+
+    Ids alone decide them, so the map also exists for snapshots that the load refuses.
+    """
+    seen = read_input(spark, source_dir, "supplier_snapshots").filter("id IS NOT NULL AND snapshot_at IS NOT NULL")
+    return _numbered_keys(seen.groupBy("id").agg(F.min("snapshot_at").alias("run_at")), "supplier_sk", "supplier_nk")
+
+
+def product_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surrogate ids of all products ever extracted, as the load assigns them run by run.
+
+    A run extracts the rows changed after the run before it, so a product's
+    first run may come later than its first snapshot.
+    """
+    products = read_input(spark, source_dir, "product_snapshots").filter("id IS NOT NULL")
+    runs = read_input(spark, source_dir, "supplier_snapshots").select("snapshot_at").union(
+        products.select("snapshot_at")).distinct()
+    mark = F.coalesce(F.lag("snapshot_at").over(Window.orderBy("snapshot_at")), ntz_literal(LOW_MARK))
+    extracted = products.join(F.broadcast(runs.select("snapshot_at", mark.alias("mark"))), "snapshot_at").filter(
+        F.col("last_update") > F.col("mark"))      # one row per run is broadcast
+    return _numbered_keys(extracted.groupBy("id").agg(F.min("snapshot_at").alias("run_at")), "product_sk", "product_nk")
+
+
+def _per_run(wh: Warehouse, compare: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """``compare(snapshot, dimension before it)`` of every run, tagged with the run time."""
+    found = wh.spark.createDataFrame([], schemas.struct(("run_at", schemas.TS), ("id", schemas.BIGINT)))
+    runs = wh.logged_runs()
+    for before, run_ts in zip([None, *runs], runs):
+        keys = compare(wh.read("integration_suppliers", run_ts), wh.read("dds_suppliers", before))
+        found = found.unionByName(keys.select(ntz_literal(run_ts).alias("run_at"), "id"))
+    return found
+
+
+def new_suppliers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per run, surrogate ids that the dimension had no version of; a returning supplier isn't new."""
+    return _per_run(warehouse_for(spark, source_dir, root), lambda snap, dim: new_keys(snap, dim, "id"))
+
+
+def gone_suppliers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per run, surrogate ids active in the dimension but missing from the snapshot."""
+    return _per_run(warehouse_for(spark, source_dir, root), lambda snap, dim: gone_keys(snap, dim, "id"))
+
+
+def changed_suppliers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per run, surrogate ids whose snapshot row differs from their active version."""
+    return _per_run(warehouse_for(spark, source_dir, root),
+                    lambda snap, dim: changed_keys(snap, dim, "id", SUPPLIER_HASHED))
 
 
 def integration_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -377,8 +431,9 @@ def load_log(spark: SparkSession, source_dir: str, root: str | None = None) -> D
 
 
 def logged_watermarks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Per table, the latest logged load time (the mark the next incremental extract starts from)."""
-    return load_log(spark, source_dir, root).groupBy("table_name").agg(
+    """Per table, the latest logged load time, or 1900-01-01 if it was never loaded."""
+    tables = spark.createDataFrame([(t,) for t in TABLE_SCHEMAS], "table_name string")
+    return tables.join(load_log(spark, source_dir, root), "table_name", "left").groupBy("table_name").agg(
         F.coalesce(F.max("update_dt"), ntz_literal(LOW_MARK)).alias("watermark"))
 
 

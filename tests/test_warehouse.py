@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from martworks.plans import product_edits, supplier_marts, warehouse
+from martworks import schemas
+from martworks.plans import product_edits, source_checks, supplier_marts, warehouse
 from martworks.plans.warehouse import SourceKeyError, load_warehouse
 from tests.conftest import data_dir
 from tests.warehouse_model import apply_edits, run_warehouse
@@ -107,7 +110,6 @@ def test_conflicting_source_rows_fail_the_load(spark, scratch):
     ts = dt.datetime(2025, 2, 1, 2, 0)
     rows = [(7, "A", None, None, None, None, None, None, None, None, ts, ts),
             (7, "B", None, None, None, None, None, None, None, None, ts, ts)]
-    from martworks import schemas
     spark.createDataFrame(rows, schemas.SUPPLIER_SNAPSHOTS).write.parquet(f"{scratch}/supplier_snapshots.parquet")
     spark.createDataFrame([], schemas.PRODUCT_SNAPSHOTS).write.parquet(f"{scratch}/product_snapshots.parquet")
     with pytest.raises(SourceKeyError):
@@ -131,7 +133,6 @@ def test_product_edits_match_sequential_application(loaded, spark, actions, job)
 
 def test_conform_sets_aside_rule_breaking_rows(spark, scratch):
     # made-up snapshot: supplier 17 has a phone longer than the declared 50 characters
-    from martworks import schemas
     ts = dt.datetime(2025, 2, 1, 2, 0)
     sup = [(7, "A", None, "555", None, None, None, None, None, None, ts, ts),
            (17, "B", None, "5" * 60, None, None, None, None, None, None, ts, ts)]
@@ -141,6 +142,7 @@ def test_conform_sets_aside_rule_breaking_rows(spark, scratch):
     wh = load_warehouse(spark, scratch, f"{scratch}/wh", conform=True)
     assert [r.id for r in wh.current("ods_suppliers").collect()] == [7]
     bad = wh.current("rejected_source_rows").collect()
+    assert json.loads(bad[0].source_row)["phone"] == "5" * 60
     assert [(r.table_name, r.id, r.column_name, r.problem) for r in bad] == [("suppliers", 17, "phone", "too_long")]
     assert [r.supplier_id for r in wh.current("rejected_products").collect()] == [17]
 
@@ -214,3 +216,69 @@ def test_failed_supplier_chain_stops_the_run(spark, scratch, monkeypatch):
         load_warehouse(spark, source, f"{scratch}/wh")
     monkeypatch.undo()
     assert warehouse.Warehouse(spark, f"{scratch}/wh").logged_runs() == []
+
+
+def test_key_maps_from_snapshots_equal_the_loaded_ones(loaded, spark):
+    source, wh, _ = loaded
+    for name, job in [("supplier_key_map", warehouse.supplier_key_map), ("product_key_map", warehouse.product_key_map)]:
+        assert _bag(_rows(job(spark, source)), wh.current(name).columns) == _bag(_rows(wh.current(name)), wh.current(name).columns)
+
+
+RUNS = [dt.datetime(2025, m, 1, 2) for m in (2, 4, 6, 8)]
+
+
+@pytest.fixture
+def small_source(spark, scratch):
+    """Made-up snapshots: supplier 7 stays, 17 leaves and returns, 27 arrives late; product 3 is an orphan at first."""
+    def supplier(i, name, run):
+        return (i, name, *[None] * 8, RUNS[0], RUNS[run])
+    sup = [supplier(7, "a", 0), supplier(17, "b", 0), supplier(7, "a", 1), supplier(7, "x", 2), supplier(17, "b", 2),
+           supplier(27, "c", 2), supplier(7, "x", 3), supplier(17, "b", 3), supplier(27, "c", 3)]
+    prod = [(3, 27, "gear", 1.0, 1, RUNS[0], RUNS[0]), (5, 7, "plug", 2.0, 2, RUNS[1], RUNS[1])]
+    spark.createDataFrame(sup, schemas.SUPPLIER_SNAPSHOTS).write.parquet(f"{scratch}/supplier_snapshots.parquet")
+    spark.createDataFrame(prod, schemas.PRODUCT_SNAPSHOTS).write.parquet(f"{scratch}/product_snapshots.parquet")
+    return scratch
+
+
+def test_keys_are_compared_with_the_stored_dimension(spark, small_source):
+    root = f"{small_source}/wh"
+    keys = {job.__name__: sorted(map(tuple, job(spark, small_source, root=root).collect()))
+            for job in (warehouse.new_suppliers, warehouse.gone_suppliers, warehouse.changed_suppliers)}
+    assert keys["new_suppliers"] == [(RUNS[0], 1), (RUNS[0], 2), (RUNS[2], 3)]     # 17 (id 2) returned: not new
+    assert keys["gone_suppliers"] == [(RUNS[1], 2)]
+    assert keys["changed_suppliers"] == [(RUNS[2], 1)]
+
+
+def test_log_and_watermarks(spark, small_source):
+    root = f"{small_source}/wh"
+    logged = {r.table_name for r in warehouse.load_log(spark, small_source, root=root).collect()}
+    assert "rejected_source_rows" not in logged and "dds_products" in logged
+    marks = {r.table_name: r.watermark for r in warehouse.logged_watermarks(spark, small_source, root=root).collect()}
+    assert marks["rejected_source_rows"] == dt.datetime(1900, 1, 1) and marks["dds_products"] == RUNS[-1]
+    targets = sorted(map(tuple, warehouse.target_watermarks(spark, small_source, root=root).collect()))
+    # product 3 is refused while its supplier is unknown
+    assert targets == [("dds_products", RUNS[1], 2), ("integration_products", RUNS[1], 2), ("ods_products", RUNS[1], 5)]
+
+
+def test_key_violations_names_both_problems(spark, small_source):
+    got = [(r.table_name, r.snapshot_at, r.id, r.problem) for r in source_checks.key_violations(spark, small_source).collect()]
+    assert got == [("products", RUNS[0], 3, "unknown_supplier")]
+
+
+def test_a_frequent_supplier_is_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        products = spark.range(20000).selectExpr(
+            "id", "IF(id % 100 < 45, 0L, id % 997) AS supplier_id", "'n' AS name", "1.0D AS price", "1 AS quantity",
+            "TIMESTAMP_NTZ'2025-02-01' AS last_update")
+        dim = spark.range(997).selectExpr("id", "'s' AS name", "true AS is_active")
+        parts = supplier_marts.supplier_products(products, dim).groupBy(F.spark_partition_id()).count().collect()
+        rows = [r["count"] for r in parts]
+        assert sum(rows) == 20000
+        assert max(rows) <= 3 * 20000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

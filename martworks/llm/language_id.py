@@ -113,20 +113,37 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["lang", "place", "counts"])
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on the whole sample, in an order that doesn't depend on how it arrived."""
+    sample = pa.Table.from_batches(batches, pa.schema([("lang", pa.string()), ("place", pa.int64()), ("counts", pa.binary())]))
+    sample = sample.sort_by([("place", "ascending"), ("lang", "ascending"), ("counts", "ascending")])
+    counts = np.empty((len(sample), BUCKETS), np.float32)
+    for row, text in zip(counts, sample["counts"]):
+        row[:] = np.frombuffer(text.as_buffer(), "<i4")
+    model = train(counts, sample["lang"].to_pylist())
+    fields = ([model.languages], [model.weights.tobytes()], [model.bias.tobytes()], [model.reject_below])
+    kinds = (pa.list_(pa.string()), pa.binary(), pa.binary(), pa.float64())
+    yield pa.RecordBatch.from_arrays([pa.array(f, k) for f, k in zip(fields, kinds)],
+                                     ["languages", "weights", "bias", "reject_below"])
+
+
 def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``sample`` documents, as many per language, drawn by a hash of the id.
 
-    Rows without a label or without a letter in the text teach nothing.
+    Rows without a label or without a letter in the text teach nothing.  One task trains on
+    the sample, whose size is bounded; only the weights come to the driver.
     """
     labelled = docs.filter(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("doc_id", "lang")
     each = max(1, sample // max(1, labelled.select("lang").distinct().count()))
     chosen = top_k_per_group(labelled.distinct(), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], each, "place")
     rows = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
-    found = (rows.filter(has_letter(F.col("text"))).select("lang", "place", "text")
-             .mapInArrow(_counted, "lang string, place long, counts binary").collect())
-    found.sort(key=lambda r: (r["place"], r["lang"], bytes(r["counts"])))
-    counts = np.array([np.frombuffer(r["counts"], "<i4") for r in found], np.float32).reshape(len(found), BUCKETS)
-    return train(counts, [r["lang"] for r in found])
+    fitted = (rows.filter(has_letter(F.col("text"))).select("lang", "place", "text")
+              .mapInArrow(_counted, "lang string, place long, counts binary").repartition(1)
+              .mapInArrow(_fitted, "languages array<string>, weights binary, bias binary, reject_below double").first())
+    if fitted is None or not fitted.languages:
+        return train(np.zeros((0, BUCKETS), np.float32), [])
+    weights = np.frombuffer(fitted.weights).reshape(BUCKETS, len(fitted.languages))
+    return LanguageModel(list(fitted.languages), weights, np.frombuffer(fitted.bias), fitted.reject_below)
 
 
 def has_letter(text: Column) -> Column:

@@ -22,13 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm.tables import read_documents
-from martworks.llm.words import small_batches
+from martworks.llm.words import WordMemory, small_batches
 from martworks.operators.topk import top_k_per_group
 
 BUCKETS, WIDTH, LONGEST_RUN = 8192, 16, 3
 # Labelled documents that training reads in all, shared evenly among the languages.
 SAMPLE = 2400
 UNKNOWN = "und"
+# How often a text has the runs of a bucket; a short text has few buckets.
+_COUNT = np.dtype([("bucket", "<u2"), ("n", "<u4")])
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -69,13 +71,17 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def train(counts: np.ndarray, labels: list[str], epochs: int = 40, rate: float = 0.2, seed: int = 7) -> LanguageModel:
-    """Fit embeddings and softmax by gradient descent; every fifth text calibrates instead."""
+    """Fit embeddings and softmax by gradient descent; every fifth text calibrates instead.
+
+    ``counts`` has a row per text and is scaled in place, as it may fill much of a task's memory.
+    """
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 0.0)
     target = np.eye(len(languages), dtype=np.float32)[[languages.index(x) for x in labels]]
     # average of the runs; the factor keeps the steps of rare and frequent runs in range
-    x = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1).astype(np.float32) * np.float32(30)
+    x = counts
+    x *= np.float32(30) / np.maximum(x.sum(axis=1, keepdims=True), 1)
     random = np.random.default_rng(seed)
     embed = random.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     out, bias = random.normal(0, 0.1, (WIDTH, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32)
@@ -108,18 +114,24 @@ def train(counts: np.ndarray, labels: list[str], epochs: int = 40, rate: float =
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        counts = [run_counts(t).astype("<i4").tobytes() for t in batch.column("text").to_pylist()]
+        counts = []
+        for found in map(run_counts, batch.column("text").to_pylist()):
+            few = np.zeros(np.count_nonzero(found), _COUNT)
+            few["bucket"], few["n"] = np.flatnonzero(found), found[found > 0]
+            counts.append(few.tobytes())
         yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("place"), pa.array(counts, pa.binary())],
                                          ["lang", "place", "counts"])
 
 
 def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Train on the whole sample, in an order that doesn't depend on how it arrived."""
+    WordMemory.forget()
     sample = pa.Table.from_batches(batches, pa.schema([("lang", pa.string()), ("place", pa.int64()), ("counts", pa.binary())]))
     sample = sample.sort_by([("place", "ascending"), ("lang", "ascending"), ("counts", "ascending")])
-    counts = np.empty((len(sample), BUCKETS), np.float32)
+    counts = np.zeros((len(sample), BUCKETS), np.float32)
     for row, text in zip(counts, sample["counts"]):
-        row[:] = np.frombuffer(text.as_buffer(), "<i4")
+        few = np.frombuffer(text.as_buffer(), _COUNT)
+        row[few["bucket"]] = few["n"]
     model = train(counts, sample["lang"].to_pylist())
     fields = ([model.languages], [model.weights.tobytes()], [model.bias.tobytes()], [model.reject_below])
     kinds = (pa.list_(pa.string()), pa.binary(), pa.binary(), pa.float64())
@@ -152,6 +164,7 @@ def has_letter(text: Column) -> Column:
 
 def _answers(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        WordMemory.forget()
         for batch in small_batches(batches):
             texts, letters = batch.column("text").to_pylist(), batch.column("letters").to_pylist()
             found = [model.predict(t) if known else (UNKNOWN, 0.0) for t, known in zip(texts, letters)]

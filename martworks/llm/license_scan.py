@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from martworks.llm.language_id import softmax
 from martworks.llm.tables import read_documents
-from martworks.llm.words import REMEMBERED_WORDS, U64, mix, small_batches
+from martworks.llm.words import U64, WordMemory, mix, small_batches
 
 # Usual notices of each licence family.
 NOTICES = {
@@ -62,7 +62,7 @@ SAMPLE = 2000
 LEAST_SHARED = 0.5
 
 
-class _Bare(dict):
+class _Bare(WordMemory):
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh3_64_intdigest(word.strip(b".,;:()[]\"'"))
         return value
@@ -73,11 +73,9 @@ _BARE = _Bare()
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words and of all pairs of neighbours, each with the number of its line."""
-    if len(_BARE) > REMEMBERED_WORDS:
-        _BARE.clear()
     lines = [line.split() for line in text.encode().lower().split(b"\n")]
     tokens = [w for line in lines for w in line]
-    words = np.fromiter(map(_BARE.__getitem__, tokens), U64, len(tokens))
+    words = np.fromiter(map(_BARE.ready().__getitem__, tokens), U64, len(tokens))
     at = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
     same = at[1:] == at[:-1]
     return words, at, mix(words[:-1] * U64(3) + words[1:])[same], at[1:][same]

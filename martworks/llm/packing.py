@@ -24,18 +24,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martworks.llm.tables import read_documents
-from martworks.llm.words import small_batches
+from martworks.llm.words import WordMemory, small_batches
 from martworks.operators.ordering import number_within
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Words whose ids a task remembers; it starts afresh when they are more.
-REMEMBERED_WORDS = 600_000
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACES = "length long, low long, high long, times long, first_sequence long, first_offset long"
 
 
-class WordIds(dict):
+class WordIds(WordMemory):
     """Token ids of words between ASCII white space, as bytes of 32-bit numbers.
 
     The tokenizer never joins characters across white space, ignores case and
@@ -44,6 +42,7 @@ class WordIds(dict):
     """
 
     MARKS = b".,;:!?*#$%&"
+    most = 600_000
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
@@ -59,8 +58,7 @@ class WordIds(dict):
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Make sure that all words of ``texts`` are known."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
+        self.ready()
         parts = {}
         for word in set().union(*texts).difference(self):
             stem = word.rstrip(self.MARKS)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm.tables import read_documents
-from martworks.llm.words import REMEMBERED_WORDS, U64, mix, small_batches
+from martworks.llm.words import U64, WordMemory, mix, small_batches
 from martworks.operators.skew import salted_join
 from martworks.session import stored
 
@@ -33,7 +33,7 @@ _LINE_END = b"\x00"
 _TOKENS = re.compile(rb"\n|[^\x20\x09-\x0D]+")
 
 
-class _Marked(dict):
+class _Marked(WordMemory):
     """Word hashes whose lowest bits tell whether the word ends a sentence (1) or is a line end (2)."""
 
     def __missing__(self, word: bytes) -> int:
@@ -47,10 +47,8 @@ _MARKED = _Marked()
 
 def sentences(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
     """Per sentence the number of its first word and a hash of its words, and the number of words in all."""
-    if len(_MARKED) > REMEMBERED_WORDS:
-        _MARKED.clear()
     tokens = (text or "").encode().lower().replace(b"\n", b" \x00 ").split()
-    marks = np.fromiter(map(_MARKED.__getitem__, tokens), U64, len(tokens))
+    marks = np.fromiter(map(_MARKED.ready().__getitem__, tokens), U64, len(tokens))
     line_end = (marks & U64(2)).astype(bool)
     words, line = marks[~line_end], np.cumsum(line_end)[~line_end]
     if not len(words):

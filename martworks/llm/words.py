@@ -8,12 +8,38 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-# Words whose hashes a task remembers; it starts afresh when they are more.
-REMEMBERED_WORDS = 500_000
 U64 = np.uint64
 
 
-class _Hashes(dict):
+class WordMemory(dict):
+    """What a worker process remembers of the words it has met, kept from task to task.
+
+    A process fills one memory at a time: the next operator's empties the last one's, so a
+    process that serves many jobs holds no more than one of them needs.  A memory of more
+    than ``most`` words starts afresh.
+    """
+
+    most = 500_000
+    _filled: WordMemory | None = None
+
+    def ready(self) -> WordMemory:
+        """This memory, with room for the words of another text."""
+        if WordMemory._filled is not self:
+            WordMemory.forget()
+            WordMemory._filled = self
+        elif len(self) > self.most:
+            self.clear()
+        return self
+
+    @staticmethod
+    def forget() -> None:
+        """Free the memory that is filled, if any."""
+        if WordMemory._filled is not None:
+            WordMemory._filled.clear()
+            WordMemory._filled = None
+
+
+class _Hashes(WordMemory):
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -31,10 +57,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """Hashes of the words of ``text`` in order: runs of characters other than ASCII white space, A-Z in lower case."""
-    if len(_HASHES) > REMEMBERED_WORDS:
-        _HASHES.clear()
     words = (text or "").encode().lower().split()
-    return np.fromiter(map(_HASHES.__getitem__, words), U64, len(words))
+    return np.fromiter(map(_HASHES.ready().__getitem__, words), U64, len(words))
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:

@@ -1,12 +1,15 @@
 """Removal of passages that occur elsewhere, by sliding spans of sentences.
 
 Texts are cut into sentences at full stops, exclamation and question marks and line
-ends; sentences of more than ``MOST_WORDS`` words count as several.  Every run of
-``SPAN`` consecutive sentences is hashed, whatever its case and white space, and
-equal runs meet across the whole corpus.  The first occurrence (smallest document id,
-then position) stays; sentences covered by a later one are removed.
-
-Runs travel as numbers, never as text, and a run shared by very many documents is
+ends.  From every sentence on, a span reaches to the end of the third sentence, or over
+``ENOUGH_WORDS`` words if those are fewer.  Inside long sentences spans also start at the
+word with the smallest hash among any ``WINDOW`` neighbours: equal words are cut alike,
+whatever stands before them, so any 50 words in a row hold a whole span.  Spans are
+hashed, whatever their case and white space, and equal spans meet across the whole
+corpus.  The first occurrence (smallest document id, then position) stays; words
+covered by a later one are removed.
+
+Spans travel as numbers, never as text, and a span shared by very many documents is
 counted in each task first and split over several tasks when its documents are found.
 """
 
@@ -26,9 +29,11 @@ from martworks.llm.words import U64, WordMemory, mix, small_batches
 from martworks.operators.skew import salted_join
 from martworks.session import stored
 
-SPAN, MOST_WORDS = 3, 20
-# Shorter runs ("No. Yes. No.") occur by chance and aren't compared.
+SPAN, ENOUGH_WORDS, WINDOW = 3, 26, 25
+# Shorter runs ("No. Yes. No.") occur by chance; a span runs on over further sentences until it has as many words.
 LEAST_WORDS = 10
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 2**64)
 _LINE_END = b"\x00"
 _TOKENS = re.compile(rb"\n|[^\x20\x09-\x0D]+")
 
@@ -45,60 +50,83 @@ class _Marked(WordMemory):
 _MARKED = _Marked()
 
 
-def sentences(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
-    """Per sentence the number of its first word and a hash of its words, and the number of words in all."""
+def sentences(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words, and the number of each sentence's first word, followed by the number of words."""
     tokens = (text or "").encode().lower().replace(b"\n", b" \x00 ").split()
     marks = np.fromiter(map(_MARKED.ready().__getitem__, tokens), U64, len(tokens))
     line_end = (marks & U64(2)).astype(bool)
     words, line = marks[~line_end], np.cumsum(line_end)[~line_end]
-    if not len(words):
-        return np.zeros(0, np.int64), words, 0
-    at = np.arange(len(words))
-    begins = np.ones(len(words), bool)
-    begins[1:] = (words[:-1] & U64(1)).astype(bool) | (line[1:] != line[:-1])
-    begins |= (at - np.maximum.accumulate(np.where(begins, at, 0))) % MOST_WORDS == 0
-    starts = np.flatnonzero(begins)
-    place = (at - starts[np.cumsum(begins) - 1]).astype(U64)
-    return starts, mix(np.add.reduceat(mix(words + place * U64(0x9E3779B97F4A7C15)), starts)), len(words)
+    opens = np.ones(len(words) + 1, bool)
+    opens[1:-1] = (words[:-1] & U64(1)).astype(bool) | (line[1:] != line[:-1])
+    return mix(words), np.flatnonzero(opens)
+
+
+def _inner_starts(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Words with the smallest hash among ``WINDOW`` neighbours of one sentence."""
+    found = [np.zeros(0, np.int64)]
+    for i in np.flatnonzero(np.diff(edges) >= WINDOW):
+        windows = np.lib.stride_tricks.sliding_window_view(words[edges[i]:edges[i + 1]], WINDOW)
+        found.append(edges[i] + np.unique(np.arange(len(windows)) + windows.argmin(axis=1)))
+    return np.concatenate(found)
+
+
+def _reach(starts: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where spans from ``starts`` on end; past the last of ``edges`` if the text is too short."""
+    ends = np.append(edges, np.full(SPAN, edges[-1] + ENOUGH_WORDS + 1))
+    third = np.searchsorted(edges, starts, "right") + SPAN - 1
+    return np.minimum(ends[np.minimum(third, len(ends) - 1)], starts + ENOUGH_WORDS)
+
+
+def spans(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of every span, as numbers of words.
+
+    Where no span ends with a sentence, one more reaches back from there: a repeated
+    passage goes up to its last word.
+    """
+    begins = np.union1d(edges[:-1], _inner_starts(words, edges))
+    ends = _reach(begins, edges)
+    closes = np.setdiff1d(edges[1:], ends)
+    backs = -_reach(-closes, -edges[::-1])
+    begins, ends = np.append(begins, backs), np.append(ends, closes)
+    whole = (begins >= 0) & (ends <= len(words)) & (ends - begins >= LEAST_WORDS)
+    return begins[whole], ends[whole]
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        ids, places, spans = [], [], []
+        ids, places, hashes = [], [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            starts, hashes, words = sentences(text)
-            count = len(starts) - SPAN + 1
-            if count < 1:
-                continue
-            span = np.zeros(count, U64)
-            for i in range(SPAN):
-                span = mix(span * U64(0x9E3779B97F4A7C15) + hashes[i:count + i])
-            ends = np.append(starts, words)[SPAN:]
-            long = np.flatnonzero(ends - starts[:count] >= LEAST_WORDS)
-            ids.append(np.full(len(long), doc_id, np.int64))
-            places.append(long.astype(np.int32))
-            spans.append(span[long].view(np.int64))
+            words, edges = sentences(text)
+            begins, ends = spans(words, edges)
+            # words weighted by powers of an odd number: the difference of two sums, weighed back, tells a span's words
+            weights, backs = (np.cumprod(np.full(len(words) + 1, x, U64)) for x in (_STEP, _BACK))
+            sums = np.append(U64(0), np.cumsum(words * weights[:-1]))
+            ids.append(np.full(len(begins), doc_id, np.int64))
+            places.append(np.arange(len(begins), dtype=np.int32))
+            hashes.append(mix((sums[ends] - sums[begins]) * backs[begins] + (ends - begins).astype(U64)).view(np.int64))
         if ids:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, places, spans)],
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, places, hashes)],
                                              ["doc_id", "place", "span"])
 
 
-def cut_sentences(text: str, places: list[int]) -> tuple[str, int]:
-    """``text`` without the sentences that the spans at ``places`` cover, and how many those are."""
-    starts, _, _ = sentences(text)
+def cut_passages(text: str, places: list[int]) -> tuple[str, int]:
+    """``text`` without the words that its spans number ``places`` cover, and how many sentences lost words."""
+    words, edges = sentences(text)
     raw = text.encode()
-    begins = [m.start() for m in _TOKENS.finditer(raw) if m[0] not in (b"\n", _LINE_END)]
-    covered = np.zeros(len(starts), bool)
-    for i in range(SPAN):
-        covered[np.array(places) + i] = True
-    edges = [begins[s] for s in starts] + [len(raw)]
-    kept = [raw[:edges[0]]] + [raw[edges[i]:edges[i + 1]] for i in np.flatnonzero(~covered)]
-    return b"".join(kept).decode(), int(covered.sum())
+    at = [m.start() for m in _TOKENS.finditer(raw) if m[0] not in (b"\n", _LINE_END)] + [len(raw)]
+    begins, ends = (x[places] for x in spans(words, edges))
+    depth = np.zeros(len(words) + 1, np.int64)
+    np.add.at(depth, begins, 1)
+    np.add.at(depth, ends, -1)
+    covered = np.cumsum(depth)[:-1] > 0
+    turns = np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()
+    kept = [raw[:at[turns[0]]]] + [raw[at[i]:at[j]] for i, j in zip(turns[1::2], [*turns[2::2], len(words)])]
+    return b"".join(kept).decode(), int(np.logical_or.reduceat(covered, edges[:-1]).sum())
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        found = [cut_sentences(t, p) if p else (t, 0)
+        found = [cut_passages(t, p) if p else (t, 0)
                  for t, p in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist())]
         texts, removed = zip(*found)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64()),
@@ -109,7 +137,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Each document without the passages that occur earlier in the corpus or in itself.
 
     Returns per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``text``,
-    ``n_removed`` (sentences removed) and ``copied_from`` (ids of the documents
+    ``n_removed`` (sentences removed, whole or in part) and ``copied_from`` (ids of the documents
     that hold the first occurrences; empty for an untouched text).
 
     Null texts stay null.  Rows that repeat an id are one document and not copies of

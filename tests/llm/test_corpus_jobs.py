@@ -124,6 +124,22 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert [got[i].text for i in (4, 5, 6, None)] == [None, rows[4][1], rows[5][1], passage]
 
 
+def test_long_sentences_are_cut_alike_wherever_they_start(spark):
+    rnd = random.Random(3)
+    for size in [50] * 30 + [400]:
+        passage = words(rnd, size)
+        a, b = (f"{words(rnd, rnd.randint(1, 30))} {passage} {words(rnd, rnd.randint(1, 30))}" for _ in "ab")
+        spans = []
+        for text in (a, b):
+            hashes, edges = substring_dedup.sentences(text)
+            spans.append({tuple(hashes[i:j]) for i, j in zip(*substring_dedup.spans(hashes, edges))})
+        assert spans[0] & spans[1]
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame([(1, a), (2, b)], "doc_id long, text string"))
+    first, second = got.orderBy("doc_id").collect()
+    assert (first.text, first.n_removed) == (a, 0) and second.copied_from == [1]
+    assert len(second.text.split()) <= len(b.split()) - 400 + 48 and second.n_removed == 1
+
+
 def test_licence_lines_are_named(spark, docs):
     # made-up documents around well-known notices
     lines = {"mit": "Released under the MIT License.", "apache": "Licensed under the Apache License, Version 2.0.",

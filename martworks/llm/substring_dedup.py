@@ -73,7 +73,7 @@ def _inner_starts(words: np.ndarray, edges: np.ndarray) -> np.ndarray:
 def _reach(starts: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Where spans from ``starts`` on end; past the last of ``edges`` if the text is too short."""
     ends = np.append(edges, np.full(SPAN, edges[-1] + ENOUGH_WORDS + 1))
-    third = np.searchsorted(edges, starts, "right") + SPAN - 1
+    third = np.maximum(np.searchsorted(edges, starts, "right") + SPAN - 1, np.searchsorted(edges, starts + LEAST_WORDS))
     return np.minimum(ends[np.minimum(third, len(ends) - 1)], starts + ENOUGH_WORDS)
 
 
@@ -88,7 +88,7 @@ def spans(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     closes = np.setdiff1d(edges[1:], ends)
     backs = -_reach(-closes, -edges[::-1])
     begins, ends = np.append(begins, backs), np.append(ends, closes)
-    whole = (begins >= 0) & (ends <= len(words)) & (ends - begins >= LEAST_WORDS)
+    whole = (begins >= 0) & (ends <= len(words))
     return begins[whole], ends[whole]
 
 

@@ -140,6 +140,16 @@ def test_long_sentences_are_cut_alike_wherever_they_start(spark):
     assert len(second.text.split()) <= len(b.split()) - 400 + 48 and second.n_removed == 1
 
 
+def test_repeats_of_short_sentences_go_whole(spark):
+    rnd = random.Random(4)
+    menu = "\n".join(words(rnd, rnd.randint(1, 3)) for _ in range(60))
+    rows = [(1, menu), (2, menu), (3, words(rnd, 30) + ".\n" + menu + "\n" + words(rnd, 30))]
+    got = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == menu and (got[2].text, got[2].n_removed) == ("", 60)
+    assert got[3].text.split() == rows[2][1].replace(menu, "").split()
+
+
 def test_licence_lines_are_named(spark, docs):
     # made-up documents around well-known notices
     lines = {"mit": "Released under the MIT License.", "apache": "Licensed under the Apache License, Version 2.0.",

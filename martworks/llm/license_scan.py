@@ -6,6 +6,9 @@ other words, against lines drawn from the corpus.  A family stands only if its s
 passes a limit calibrated on notices set aside and the line shares enough word pairs
 with one of the family's texts; a line that looks like a notice otherwise is ``unknown``.
 
+Long lines are also scored in overlapping windows of words, so that text around a notice
+doesn't count against it; the widest window with a certain answer speaks for its line.
+
 Only lines that share a pair of words with some notice are scored: the model has no
 evidence for any other.
 """
@@ -60,6 +63,8 @@ NONE, UNKNOWN = "none", "unknown"
 SAMPLE = 2000
 # Share of the shorter text's word pairs that a line and a notice of its family must have in common.
 LEAST_SHARED = 0.5
+# Words in a window; one starts every quarter of that.
+WINDOWS = (32, 16, 8)
 
 
 class _Bare(WordMemory):
@@ -81,6 +86,19 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return words, at, mix(words[:-1] * U64(3) + words[1:])[same], at[1:][same]
 
 
+def windows(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line, begin and end of the windows of lines from ``starts`` to ``ends``: whole lines, then ever narrower ones."""
+    at, begins, stops = [np.arange(len(starts))], [starts], [ends]
+    for size in WINDOWS:
+        step = size // 4
+        count = np.maximum(0, -(-(ends - starts - size) // step) + 1) * (ends - starts > size)
+        line = np.repeat(np.arange(len(starts)), count)
+        nth = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
+        begin = np.minimum(starts[line] + nth * step, ends[line] - size)
+        at, begins, stops = [*at, line], [*begins, begin], [*stops, begin + size]
+    return np.concatenate(at), np.concatenate(begins), np.concatenate(stops)
+
+
 @dataclass
 class LicenseModel:
     """Known features (sorted hashes), their weights per class, and the least score of a certain answer."""
@@ -105,29 +123,40 @@ class LicenseModel:
         lines = np.unique(pair_line[known])
         if not len(lines):
             return []
-        chosen = np.isin(word_line, lines)
-        known_words, word_at = self.evidence(words[chosen])
-        logits = np.tile(self.bias, (len(lines), 1))
-        for line, at in ((pair_line[known], pair_at), (word_line[chosen][known_words], word_at)):
-            np.add.at(logits, np.searchsorted(lines, line), self.weights[at])
+        first = np.flatnonzero(word_line[1:] == word_line[:-1])      # of each pair's words
+        line, begins, ends = windows(np.searchsorted(word_line, lines), np.searchsorted(word_line, lines, "right"))
+        pair_from, pair_to = np.searchsorted(first[known], begins), np.searchsorted(first[known], ends - 1)
+        # every notice has four pairs or more, so one shared pair confirms none
+        chosen = (pair_to - pair_from > 1) | (np.arange(len(line)) < len(lines))
+        line, begins, ends, pair_from, pair_to = (x[chosen] for x in (line, begins, ends, pair_from, pair_to))
+        known_words, word_at = self.evidence(words)
+        hits = np.append(0, np.cumsum(known_words))
+        word_sums, pair_sums = (np.cumsum(np.vstack([0 * self.bias, self.weights[at]]), axis=0) for at in (word_at, pair_at))
+        logits = self.bias + word_sums[hits[ends]] - word_sums[hits[begins]] + pair_sums[pair_to] - pair_sums[pair_from]
         # words that no notice has speak against one
-        total = np.bincount(np.searchsorted(lines, word_line[chosen]), minlength=len(lines))
-        hits = np.bincount(np.searchsorted(lines, word_line[chosen][known_words]), minlength=len(lines))
-        logits[:, 0] += 0.5 * (total - hits)
-        chances, found = softmax(logits), []
+        logits[:, 0] += 0.5 * (ends - begins - hits[ends] + hits[begins])
+        chances, found = softmax(logits), {}
         for i in np.flatnonzero(chances.argmax(axis=1) > 0):
-            best = int(chances[i, 1:].argmax()) + 1
-            own = np.unique(pairs[pair_line == lines[i]])
+            best, at = int(chances[i, 1:].argmax()) + 1, int(lines[line[i]])
+            own = np.unique(pairs[np.searchsorted(first, begins[i]):np.searchsorted(first, ends[i] - 1)])
             shared = max(len(np.intersect1d(own, p)) / max(1, min(len(own), len(p))) for p in self.pairs[self.classes[best]])
-            sure = chances[i, best] >= self.least_score and shared >= LEAST_SHARED
-            found.append((int(lines[i]), self.classes[best] if sure else UNKNOWN, float(chances[i, best]), float(shared)))
-        return found
+            sure = bool(chances[i, best] >= self.least_score and shared >= LEAST_SHARED)
+            # a certain answer goes before others, then the wider window, then the higher score
+            rank = (sure, int(ends[i] - begins[i]), float(chances[i, best]))
+            if at not in found or rank > found[at][0]:
+                found[at] = rank, (at, self.classes[best] if sure else UNKNOWN, float(chances[i, best]), float(shared))
+        return [found[at][1] for at in sorted(found)]
 
 
 def fit_notices(other_lines: list[str], epochs: int = 30, seed: int = 7) -> LicenseModel:
     """Train on variants of ``NOTICES`` against ``other_lines`` and calibrate on every fifth example."""
     random = np.random.default_rng(seed)
     examples = [(line, NONE) for line in other_lines]
+    for words in map(str.split, other_lines):
+        for size in WINDOWS:
+            if len(words) > size:
+                start = int(random.integers(len(words) - size))
+                examples.append((" ".join(words[start:start + size]), NONE))
     for family, notices in NOTICES.items():
         for notice in notices:
             for _ in range(40):

@@ -163,6 +163,17 @@ def test_licence_lines_are_named(spark, docs):
     assert all(r.family == "unknown" for r in found if r.doc_id >= 8)
 
 
+def test_licence_notices_are_found_inside_long_paragraphs(spark, docs):
+    # made-up running text around well-known notices
+    rnd = random.Random(6)
+    notices = {"cc-by": "This work is licensed under CC BY 4.0.", "mit": "released under the MIT license",
+               "lgpl": "licensed under the GNU Lesser General Public License version 3"}
+    rows = [(i, f"{words(rnd, 200 + i)} {notice} {words(rnd, 300)}") for i, notice in enumerate(notices.values())]
+    found = license_scan.scan_licenses(spark.createDataFrame([*rows, (8, words(rnd, 500))], "doc_id long, text string"),
+                                       license_scan.fit_licenses(docs)).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == [(i, 0, f) for i, f in enumerate(notices)]
+
+
 def test_fingerprints_follow_edits(docs, rows):
     got = fingerprints.compare_edits(docs, fingerprints.fit_lexicon(docs)).collect()
     assert len(got) == len(rows)

@@ -2,11 +2,13 @@
 
 Terms that are neither too rare nor too common in the corpus carry a document's
 identity.  Each of ``SUBSETS`` random parts of that lexicon picks a document's terms
-in it, and a hash of those terms, sorted, is one part of the fingerprint.  An edit
+in it, and a hash of those terms, sorted, is one part of the fingerprint.  Where the
+lexicon has none of them, as with the words that a large group of near copies shares,
+all of the document's terms in that part stand in.  An edit
 changes only the parts whose terms it touches, so the share of equal parts tells
 how alike two texts are.
 
-The lexicon's size is bounded: a term in it occurs in a thousandth of all documents,
+The lexicon's size is bounded: a term in it occurs in a thousandth of all distinct texts,
 so there are at most a thousand times as many as a document has distinct terms.
 """
 
@@ -17,25 +19,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm.tables import read_documents
 from martworks.llm.words import U64, mix, small_batches, word_hashes
 
-# Share of all documents that hold a term of the lexicon.
+# Share of all distinct texts that hold a term of the lexicon.
 RAREST, COMMONEST = 0.001, 0.1
 # Each subset holds one 128th of all terms; those of the other half serve none.
 SUBSETS, SLICE_BITS = 64, 7
 _TERMS_AT_ONCE = 4_000_000
+# Marks of repeated texts: 64 bits for each of so many leading bits of a text's hash.
+MARK_BITS = 18
 
 
 def _terms(text: str | None) -> np.ndarray:
-    return np.unique(word_hashes(text))
-
-
-def _usable(terms: np.ndarray) -> np.ndarray:
+    terms = np.unique(word_hashes(text))
     return terms[terms >> U64(64 - SLICE_BITS) < SUBSETS]
 
 
@@ -47,7 +47,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, size = [], 0
     for batch in batches:
         for text in batch.column("text"):
-            parts.append(_usable(_terms(text.as_py())))
+            parts.append(_terms(text.as_py()))
             size += len(parts[-1])
             if size > _TERMS_AT_ONCE:
                 yield counted(parts)
@@ -56,10 +56,25 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(parts)
 
 
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Every text once, and their number.
+
+    Only texts whose hash falls on a marked bit are compared with others; the bits of all
+    texts that occur more than once are marked, so no other text has to travel.
+    """
+    texts = docs.select(F.coalesce("text", F.lit("")).cast("string").alias("text")).withColumn("same", F.xxhash64("text"))
+    counts = texts.groupBy("same").agg(F.count(F.lit(1)).alias("n"))
+    place = F.shiftrightunsigned("same", 64 - MARK_BITS).alias("place")
+    marks = counts.filter("n > 1").groupBy(place).agg(F.expr("bit_or(shiftleft(1L, CAST(same & 63 AS INT)))").alias("marks"))
+    marked = texts.withColumn("place", place).join(F.broadcast(marks), "place", "left").withColumn(
+        "again", F.coalesce(F.getbit("marks", F.col("same").bitwiseAND(63)), F.lit(0)) == 1)
+    return marked.filter("NOT again").select("text").unionAll(marked.filter("again").select("text").distinct()), counts.count()
+
+
 def fit_lexicon(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the terms within the frequency band, counted over all documents."""
-    total = docs.count()
-    found = (docs.select("text").mapInArrow(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    """Sorted hashes of the terms within the frequency band, counted over all distinct texts."""
+    texts, total = _distinct_texts(docs)
+    found = (texts.mapInArrow(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
              .filter(F.col("n").between(max(2, RAREST * total), max(2, COMMONEST * total))).select("term").toArrow())
     return np.sort(found.column("term").to_numpy().astype(np.int64).view(U64))
 
@@ -67,27 +82,26 @@ def fit_lexicon(docs: DataFrame) -> np.ndarray:
 def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
     """Four hexadecimal digits per subset, 0000 where it has none of the text's terms.
 
-    A text without any term of the lexicon gets ``=`` and a hash of all its terms.
+    A subset with none of the text's lexicon terms takes all of the text's terms in it.
     """
     terms = _terms(text)
-    usable = _usable(terms)
+    subset = (terms >> U64(64 - SLICE_BITS)).astype(np.int64)
+    known = np.zeros(len(terms), bool)
     if len(lexicon):
-        usable = usable[lexicon[np.minimum(np.searchsorted(lexicon, usable), len(lexicon) - 1)] == usable]
-    if not len(lexicon) or not len(usable):
-        return "=" + xxhash.xxh3_64_hexdigest(terms.tobytes())
-    subset = usable >> U64(64 - SLICE_BITS)
-    starts = np.flatnonzero(np.diff(subset, prepend=U64(2**SLICE_BITS)))
+        known = lexicon[np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)] == terms
+    used = known | (np.bincount(subset[known], minlength=SUBSETS) == 0)[subset]
+    terms, subset = terms[used], subset[used]
     parts = np.zeros(SUBSETS, ">u2")
-    parts[subset[starts]] = mix(np.add.reduceat(mix(usable), starts)) % U64(65535) + U64(1)
+    if len(terms):
+        starts = np.flatnonzero(np.diff(subset, prepend=-1))
+        parts[subset[starts]] = mix(np.add.reduceat(mix(terms), starts)) % U64(65535) + U64(1)
     return parts.tobytes().hex()
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of equal parts among those that either fingerprint has."""
-    if a[0] == "=" or b[0] == "=":
-        return float(a == b)
+    """Share of equal parts among those that either fingerprint has; two empty texts are alike."""
     x, y = (np.frombuffer(bytes.fromhex(f), ">u2") for f in (a, b))
-    return float(((x == y) & (x > 0)).sum() / ((x > 0) | (y > 0)).sum())
+    return float(((x == y) & (x > 0)).sum() / ((x > 0) | (y > 0)).sum()) if a != b else 1.0
 
 
 def fingerprints(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:

@@ -192,6 +192,20 @@ def test_fingerprints_follow_edits(docs, rows):
     assert all(len(m) == 1 for m in marks.values())
 
 
+def test_fingerprints_of_a_large_group_of_copies_stay_alike(spark):
+    rnd = random.Random(8)
+    base = words(rnd, 200)
+    others = [words(rnd, 100) for _ in range(60)]
+    near = [f"{base} {words(rnd, 3)}" for _ in range(40)]
+    lexicon = fingerprints.fit_lexicon(spark.createDataFrame([(t,) for t in others + near], "text string"))
+    marks = [fingerprints.fingerprint(t, lexicon) for t in near]
+    assert all(fingerprints.likeness(marks[0], m) > 0.8 for m in marks)
+    assert fingerprints.likeness(marks[0], fingerprints.fingerprint(others[0], lexicon)) < 0.2
+    copies = spark.createDataFrame([(t,) for t in others + [others[0]] * 50 + [None]], "text string")
+    once = spark.createDataFrame([(t,) for t in others + [""]], "text string")
+    assert fingerprints.fit_lexicon(copies).tolist() == fingerprints.fit_lexicon(once).tolist()
+
+
 def test_token_pieces_and_packing(docs, rows):
     file = packing.default_tokenizer()
     plain = Tokenizer.from_file(file)

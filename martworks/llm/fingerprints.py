@@ -27,16 +27,15 @@ from martworks.llm.words import U64, mix, small_batches, word_hashes
 
 # Share of all distinct texts that hold a term of the lexicon.
 RAREST, COMMONEST = 0.001, 0.1
-# Each subset holds one 128th of all terms; those of the other half serve none.
-SUBSETS, SLICE_BITS = 64, 7
+# Each subset holds one 128th of all terms.
+SUBSETS, SLICE_BITS = 128, 7
 _TERMS_AT_ONCE = 4_000_000
 # Marks of repeated texts: 64 bits for each of so many leading bits of a text's hash.
 MARK_BITS = 18
 
 
 def _terms(text: str | None) -> np.ndarray:
-    terms = np.unique(word_hashes(text))
-    return terms[terms >> U64(64 - SLICE_BITS) < SUBSETS]
+    return np.unique(word_hashes(text))
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -206,6 +206,14 @@ def test_fingerprints_of_a_large_group_of_copies_stay_alike(spark):
     assert fingerprints.fit_lexicon(copies).tolist() == fingerprints.fit_lexicon(once).tolist()
 
 
+def test_every_word_counts_in_a_fingerprint():
+    text = sorted(set(words(random.Random(1), 80).split()))
+    lexicon = np.unique(fingerprints.word_hashes(" ".join(text)))
+    whole = fingerprints.fingerprint(" ".join(text), lexicon)
+    for i in range(len(text)):
+        assert fingerprints.fingerprint(" ".join(text[:i] + text[i + 1:]), lexicon) != whole
+
+
 def test_token_pieces_and_packing(docs, rows):
     file = packing.default_tokenizer()
     plain = Tokenizer.from_file(file)

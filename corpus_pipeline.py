@@ -28,9 +28,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, also where several rows share its id or have none."""
     whole = docs.withColumn("_document", F.struct(*docs.columns))
-    return exact_dedup.exact_duplicates(whole, ["_document"]).filter("kept").select("_document.*")
+    return exact_dedup.exact_duplicates(whole, ["_document"]).filter("kept").dropDuplicates(["text_sha256"]).select("_document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -316,6 +316,12 @@ def test_empty_tables(spark, empty):
     assert sharding.balanced_shards(empty.selectExpr("doc_id", "1L AS size", "'' AS same"), "same", "size", 4).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    rows = [(1, "kana"), (1, "KANA"), (1, "lovel"), (2, "kana"), (None, "dor"), (None, "dor"), (3, "shi")]
+    kept = corpus_pipeline.distinct_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in kept) == [("dor", None), ("kana", 1), ("lovel", 1), ("shi", 3)]
+
+
 def test_pipeline_stages_hand_documents_on(spark, docs):
     kept = docs
     for name, stage in corpus_pipeline.STAGES:

@@ -22,8 +22,14 @@ def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language is recognised; ``lang`` stays as it was."""
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
+    """Documents whose language is recognised; ``lang`` stays as it was.
+
+    Where no document has a label there is no language to recognise: every text with a letter passes.
+    """
+    model = language_id.fit_languages(docs)
+    if not model.languages:
+        return _without(docs, docs.filter(~language_id.has_letter(F.col("text"))))
+    found = language_id.identify_languages(docs, model)
     return _without(docs, found.filter("rejected"))
 
 

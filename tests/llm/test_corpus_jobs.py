@@ -322,6 +322,12 @@ def test_pipeline_keeps_one_row_of_each_text(spark):
     assert sorted((r.text.lower(), r.doc_id) for r in kept) == [("dor", None), ("kana", 1), ("lovel", 1), ("shi", 3)]
 
 
+def test_pipeline_passes_texts_without_any_labels(spark):
+    rows = [(1, "kana lovel", None), (2, "12 !?", None), (3, None, None), (4, "dor", None)]
+    unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, unlabelled, "").collect()) == [1, 4]
+
+
 def test_pipeline_stages_hand_documents_on(spark, docs):
     kept = docs
     for name, stage in corpus_pipeline.STAGES:

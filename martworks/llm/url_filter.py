@@ -42,8 +42,9 @@ def url_path(url: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """Host and path without a closing slash: what ``http`` and ``https`` addresses that redirect to each other share."""
-    return F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", ""))
+    """Host, path without a closing slash, and query: what ``http`` and ``https`` addresses that redirect to each other share."""
+    query = _group(url, r"(?s)^.*?://[^?#]*(\?[^#]+)")
+    return F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", ""), query)
 
 
 def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:

@@ -305,6 +305,16 @@ def test_url_verdicts_reach_aliases(spark):
                    10: ("notexample.com", "/en/", "com/", "allow")}
 
 
+def test_url_verdicts_tell_queries_apart(spark):
+    # made-up pages: only the first query's page names a blocked page as its own address
+    canonical = '<link rel="canonical" href="http://x.net/fr/1?a=1">'
+    rows = [(1, "http://x.org/page?id=1", canonical), (2, "http://x.org/page?id=2", None), (3, "https://x.org/page/?id=1#f", None),
+            (4, "http://x.net/fr/1?a=1", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, url_filter.RULES).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "block"}
+
+
 def test_empty_tables(spark, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
     assert exact_dedup.exact_duplicates(empty).count() == 0

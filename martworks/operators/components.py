@@ -8,7 +8,7 @@ grows with the logarithm of the longest chain, not with its length.
 
 Each step is a grouped ``min`` (combined before the shuffle) and a join back to
 the edges.  A node with a large share of all edges is split over several tasks
-(``salted_join``).  Every round is written to the shared checkpoint folder, so
+(``counted_join``).  Every round is written to the shared checkpoint folder, so
 lineage stays one round long.
 """
 
@@ -17,29 +17,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.operators.skew import heavy_keys, salted_join
-from martworks.session import stored
+from martworks.operators.skew import counted_join
+from martworks.session import stored, stored_with
 
 
 def _link_to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Replace each ``(node, neighbour)`` edge by one from the neighbour to the node's smallest neighbour or itself."""
-    lowest = edges.groupBy("node").agg(F.min("other").alias("low"), F.count(F.lit(1)).alias("_rows"))
-    heavy = heavy_keys(edges, ["node"], lowest.select("node", "_rows"))
-    low = lowest.select("node", F.least("node", "low").alias("low"))
+    low = stored(edges.groupBy("node").agg(F.least("node", F.min("other")).alias("low"), F.count(F.lit(1)).alias("_rows")), "lowest")
     moved = edges.filter(F.col("other") > F.col("node")) if larger_only else edges
-    linked = salted_join(moved, low, ["node"], heavy=heavy).select(F.col("other").alias("node"),
-                                                                   F.col("low").alias("other"))
+    linked = counted_join(moved, low.drop("_rows"), ["node"], low.select("node", "_rows")).select(
+        F.col("other").alias("node"), F.col("low").alias("other"))
     if not larger_only:
-        linked = linked.unionByName(low.withColumnRenamed("low", "other"))
+        linked = linked.unionByName(low.select("node", F.col("low").alias("other")))
     return linked.filter(F.col("node") != F.col("other")).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Number of edges and an order-free digest of them."""
-    digest = F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))
-    return tuple(edges.agg(F.count(F.lit(1)), digest).first())
-
-
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Return ``(node, component)`` where ``component`` is the smallest node id of the node's component.
 
@@ -53,9 +45,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     before = None
     while True:
         both = stars.unionByName(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        stars = stored(_link_to_smallest(_link_to_smallest(both, larger_only=True), larger_only=False), "stars")
-        after = _state(stars)
-        if after == before or after[0] == 0:
+        stars, after = stored_with(
+            _link_to_smallest(_link_to_smallest(both, larger_only=True), larger_only=False), "stars",
+            edges=F.count(F.lit(1)), digest=F.sum(F.xxhash64("node", "other").cast("decimal(38,0)")))
+        if after == before or not after["edges"]:
             break
         before = after
     return nodes.join(stars, "node", "left").select("node", F.coalesce("other", "node").alias("component"))

@@ -60,3 +60,17 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
          .withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts"), F.lit(1)) - 1)))
          .drop("_parts"))
     return b.join(s, keys + ["_part"], how).drop("_part")
+
+
+def counted_join(big: DataFrame, small: DataFrame, keys: list[str], counts: DataFrame, how: str = "inner",
+                 spread: list[Column | str] | None = None) -> DataFrame:
+    """``salted_join`` that looks up the heavy keys at once, from ``counts`` (``keys`` and ``_rows``), best a stored table.
+
+    The join's plan then holds at most a short list of keys instead of the count
+    that found them, and none where no key is heavy.  Use it in jobs that chain many joins.
+    """
+    found = heavy_keys(big, keys, counts)
+    heavy = found.collect()     # at most PARTS_PER_TASK per shuffle partition
+    if not heavy:
+        return big.join(small, keys, how)
+    return salted_join(big, small, keys, how, heavy=big.sparkSession.createDataFrame(heavy, found.schema), spread=spread)

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Settings the jobs are tuned for.  AQE coalesces small shuffle partitions and
 # splits skewed join partitions at run time; NTZ timestamps make every job
@@ -75,3 +76,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stored_with(df: DataFrame, name: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stored``, and aggregates over the rows taken while they are written."""
+    seen = Observation()
+    table = stored(df.observe(seen, *[m.alias(k) for k, m in measures.items()]), name)
+    return table, seen.get

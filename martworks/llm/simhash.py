@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from martworks.llm.tables import read_documents
 from martworks.llm.words import small_batches
 from martworks.operators.components import connected_components
-from martworks.operators.skew import heavy_keys, salted_join
+from martworks.operators.skew import counted_join
 from martworks.session import stored
 
 SHINGLE_WORDS = 4
@@ -89,7 +89,8 @@ def _ball(number: Column, bits: int) -> Column:
 def _links(prints: DataFrame) -> DataFrame:
     """Pairs of fingerprints that hold together all those linked by at most ``DISTANCE`` differing bits."""
     low = F.lit(2**32 - 1).cast("long")
-    halves = prints.select("fingerprint", F.posexplode(F.array(
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))    # each row becomes many
+    halves = prints.repartition(tasks, "fingerprint").select("fingerprint", F.posexplode(F.array(
         F.shiftrightunsigned("fingerprint", 32), F.col("fingerprint").bitwiseAND(low)))).select(
         "fingerprint", F.col("pos").alias("side"), F.col("col").alias("half"))
     frequent = halves.groupBy("side", "half").count().filter(F.col("count") > FREQUENT)
@@ -132,8 +133,7 @@ def similar_fingerprints(docs: DataFrame) -> DataFrame:
     grouped = prints.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = grouped.groupBy("component").agg(F.min("leader").alias("component_id"))
     of_print = stored(grouped.join(smallest, "component").select("fingerprint", "component_id", "_rows"), "groups")
-    heavy = heavy_keys(of_print, ["fingerprint"], of_print.select("fingerprint", "_rows"))
-    return salted_join(marked, of_print.drop("_rows"), ["fingerprint"], heavy=heavy, spread=["doc_id"]).select(
+    return counted_join(marked, of_print.drop("_rows"), ["fingerprint"], of_print.select("fingerprint", "_rows"), spread=["doc_id"]).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

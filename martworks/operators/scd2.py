@@ -1,29 +1,27 @@
-"""Type-2 slowly changing dimension merge.
+"""Type-2 slowly changing dimension, kept as the list of its changes.
 
-One snapshot of the source is merged into the versioned dimension.  Versions
-hold ``[date_effective_from, date_effective_to)`` intervals, an ``is_active``
-flag and a digest of the compared columns.
+Each run compares a snapshot of the source with the dimension and adds one row for
+each key that it finds new, changed or deleted:
 
 =====================  ===============  ======================================
-key in the dimension   in the snapshot  result
+key in the dimension   in the snapshot  added
 =====================  ===============  ======================================
-absent                 yes              new version 1900-01-01 .. 9999-01-01
-active, same digest    yes              unchanged
-active, other digest   yes              close at the snapshot's change time;
-                                        open a version from that time
-active                 no               close at the run time
-closed versions only   either           unchanged (a returning key stays closed)
+absent                 yes              ``new``, from 1900-01-01
+active, same digest    yes              nothing
+active, other digest   yes              ``changed``, from the snapshot's change time
+active                 no               ``deleted``, at the run time
+closed versions only   either           nothing (a returning key stays closed)
 =====================  ===============  ======================================
 
-The merge is a single full outer join on the key; no key's history is
-gathered anywhere.  Merging the same snapshot twice changes nothing.
+A version lasts until the key's next change.  So closing a version rewrites
+nothing, and a run on an unchanged snapshot writes no rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.fingerprint import row_hash
@@ -34,58 +32,43 @@ OPEN_TO = dt.datetime(9999, 1, 1)
 VERSION_COLUMNS = ["date_effective_from", "date_effective_to", "is_active", "hash"]
 
 
-def scd2_merge(dim: DataFrame, snapshot: DataFrame, run_ts: dt.datetime, key: str,
-               tracked: list[str], hashed: list[str], changed_at: str = "last_update") -> DataFrame:
-    """Return the dimension after merging ``snapshot`` taken at ``run_ts``.
+def snapshot_changes(changes: DataFrame, snapshot: DataFrame, run_ts: dt.datetime, key: str, tracked: list[str],
+                     hashed: list[str], changed_at: str = "last_update") -> DataFrame:
+    """The changes that ``snapshot``, taken at ``run_ts``, adds to the earlier ``changes``.
 
     ``tracked`` are the dimension's business columns (the key first);
-    ``hashed`` the snapshot columns whose change makes a new version.  A
-    changed row's version starts at its ``changed_at`` value.
-
-    Every stored version is joined (full outer, on the key) with its key's
-    snapshot row; each joined row then yields the stored version, updated if
-    it is the active one, and possibly one new version.  One shuffle of each
-    side, and the output comes out partitioned by key.
+    ``hashed`` the snapshot columns whose change makes a new version.  Returns
+    ``tracked``, ``run_at``, ``change``, ``starts_at`` and ``hash``; a deleted
+    key has no business values.
     """
-    others = [c for c in tracked if c != key]
-    snap = snapshot.select(*tracked, F.col(changed_at).alias("_changed_at"),
-                           row_hash(snapshot, hashed).alias("hash"))
-    joined = dim.alias("d").join(snap.alias("s"), F.col(f"d.{key}") == F.col(f"s.{key}"), "full_outer")
-    in_dim = F.col(f"d.{key}").isNotNull()
-    in_snap = F.col(f"s.{key}").isNotNull()
-    active = in_dim & F.coalesce(F.col("d.is_active"), F.lit(False))
-    changed = active & in_snap & (F.col("d.hash") != F.col("s.hash"))
-    gone = active & ~in_snap
+    # the earlier changes meet the snapshot as one narrow row per key
+    last = changes.groupBy(key).agg(F.max_by(F.struct("change", "hash"), "run_at").alias("last"))
+    snap = snapshot.select(*tracked, F.col(changed_at).alias("_changed_at"), row_hash(snapshot, hashed).alias("hash"),
+                           F.lit(True).alias("_there"))
+    joined = snap.join(last, key, "full_outer")
+    active = F.col("last.change") != "deleted"
+    change = (F.when(F.col("last").isNull(), "new")
+              .when(active & F.col("_there").isNull(), "deleted")
+              .when(active & (F.col("last.hash") != F.col("hash")), "changed"))
     run = ntz_literal(run_ts)
-    stored = F.struct(
-        *[F.col(f"d.{c}").alias(c) for c in tracked],
-        F.col("d.date_effective_from").alias("date_effective_from"),
-        F.when(changed, F.col("s._changed_at")).when(gone, run)
-         .otherwise(F.col("d.date_effective_to")).alias("date_effective_to"),
-        F.when(changed | gone, F.lit(False)).otherwise(F.col("d.is_active")).alias("is_active"),
-        F.col("d.hash").alias("hash"))
-    opened = F.struct(
-        *[F.col(f"s.{c}").alias(c) for c in tracked],
-        F.when(in_dim, F.col("s._changed_at")).otherwise(ntz_literal(OPEN_FROM)).alias("date_effective_from"),
-        ntz_literal(OPEN_TO).alias("date_effective_to"),
-        F.lit(True).alias("is_active"),
-        F.col("s.hash").alias("hash"))
-    versions = F.array(F.when(in_dim, stored), F.when(changed | ~in_dim, opened))
-    return joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull()))).select(
-        *tracked, *VERSION_COLUMNS)
-
-
-def new_keys(snapshot: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Keys of ``snapshot`` without any version in ``dim``."""
-    return snapshot.select(key).join(dim.select(key), key, "left_anti").distinct()
-
-
-def gone_keys(snapshot: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Keys with an active version in ``dim`` that ``snapshot`` lacks."""
-    return dim.filter("is_active").select(key).join(snapshot.select(key), key, "left_anti").distinct()
-
-
-def changed_keys(snapshot: DataFrame, dim: DataFrame, key: str, hashed: list[str]) -> DataFrame:
-    """Keys whose row in ``snapshot`` differs in ``hashed`` from their active version in ``dim``."""
-    rows = snapshot.select(key, row_hash(snapshot, hashed).alias("_row"))
-    return dim.filter("is_active").select(key, "hash").join(rows, key).filter("hash != _row").select(key).distinct()
+    starts_at = F.when(change == "new", ntz_literal(OPEN_FROM)).when(change == "deleted", run).otherwise(F.col("_changed_at"))
+    return joined.select(*tracked, run.alias("run_at"), change.alias("change"), starts_at.alias("starts_at"), "hash").filter(
+        "change IS NOT NULL")
+
+
+def versions(changes: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """The dimension: one row per version, valid in ``[date_effective_from, date_effective_to)``."""
+    following = F.lead(F.struct("starts_at")).over(Window.partitionBy(key).orderBy("run_at"))
+    last = F.col("_next").isNull()
+    return changes.withColumn("_next", following).filter("change != 'deleted'").select(
+        *tracked, F.col("starts_at").alias("date_effective_from"),
+        F.when(last, ntz_literal(OPEN_TO)).otherwise(F.col("_next.starts_at")).alias("date_effective_to"), last.alias("is_active"), "hash")
+
+
+def versions_sql(changes: str, key: str, tracked: list[str]) -> str:
+    """``versions`` as a query over the query ``changes``."""
+    return f"""
+        SELECT {", ".join(tracked)}, starts_at AS date_effective_from,
+               if(next IS NULL, TIMESTAMP_NTZ'{OPEN_TO}', next.starts_at) AS date_effective_to, next IS NULL AS is_active, hash
+        FROM (SELECT *, lead(struct(starts_at)) OVER (PARTITION BY {key} ORDER BY run_at) AS next FROM ({changes}))
+        WHERE change != 'deleted'"""

@@ -16,11 +16,12 @@ Each run ``k`` (run time = the snapshot's ``snapshot_at``) does, in order:
   newer than dds's own newest ``last_update`` are upserted;
 * the load log receives one row per written table with the run time, last.
 
-Every table is written per run under ``<root>/<table>/run=<instant>``.  A
-run reads only the previous run's folders, so Parquet is never overwritten in
-place and lineage never spans runs.  A stopped load restarts after the last
-logged run and rewrites the unfinished run's folders, giving the same tables.
-Only scalar marks and the list of run instants reach the Spark driver.
+Every table is kept run by run (``martworks.sources.run_tables``): a run writes the
+rows that it changes, reads what earlier runs wrote, and counts as done once it is
+logged.  The supplier dimension is stored as its list of changes
+(``martworks.operators.scd2``).  A stopped load restarts after the last logged run
+and gives the same tables.  Only scalar marks and the list of run instants reach
+the Spark driver.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import threading
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,107 +36,55 @@ from pyspark.sql import functions as F
 
 from martworks import schemas
 from martworks.functions.timeparse import ntz_literal
-from martworks.operators.joins import upsert_by_key
 from martworks.operators.ordering import assign_dense_ids
-from martworks.operators.scd2 import changed_keys, gone_keys, new_keys, scd2_merge
+from martworks.operators.scd2 import OPEN_FROM, snapshot_changes, versions
 from martworks.operators.skew import heavy_keys, salted_join
 from martworks.plans.source_checks import conform as conform_rows
-from martworks.session import fresh_folder
-from martworks.sources.tables import path_exists, read_input, read_table, write_table
+from martworks.session import fresh_folder, stored
+from martworks.sources.run_tables import APPENDED, COMPACT_EVERY, UPSERTED, RunTables, Stored, newest_rows
+from martworks.sources.tables import read_input
 
 LOW_MARK = dt.datetime(1900, 1, 1)
 SUPPLIER_TRACKED = schemas.SUPPLIER_COLUMNS
 SUPPLIER_HASHED = schemas.SUPPLIER_COLUMNS + ["last_update"]
 
 STAGING_PRODUCTS = schemas.struct(("run_at", schemas.TS), *[(f.name, f.dataType) for f in schemas.PRODUCTS.fields])
-TABLE_SCHEMAS = {
-    "staging_suppliers": schemas.SUPPLIERS,
-    "staging_products": STAGING_PRODUCTS,
-    "ods_suppliers": schemas.SUPPLIERS,
-    "ods_products": schemas.PRODUCTS,
-    "supplier_key_map": schemas.SUPPLIER_KEY_MAP,
-    "product_key_map": schemas.PRODUCT_KEY_MAP,
-    "integration_suppliers": schemas.SUPPLIERS,
-    "integration_products": schemas.PRODUCTS,
-    "rejected_products": STAGING_PRODUCTS,
-    "dds_suppliers": schemas.SUPPLIER_DIMENSION,
-    "dds_products": schemas.PRODUCTS,
-    "rejected_source_rows": schemas.struct(("table_name", schemas.STR), ("snapshot_at", schemas.TS),
-                                           ("id", schemas.BIGINT), ("column_name", schemas.STR),
-                                           ("problem", schemas.STR), ("source_row", schemas.STR)),
-}
+SUPPLIER_CHANGES = schemas.struct(*[(c, schemas.BIGINT if c == "id" else schemas.STR) for c in SUPPLIER_TRACKED], ("run_at", schemas.TS),
+                                  ("change", schemas.STR), ("starts_at", schemas.TS), ("hash", schemas.STR))
+DIMENSION, DIMENSION_CHANGES = "dds_suppliers", "dds_supplier_changes"
 REJECTED_SOURCE = "rejected_source_rows"    # written by conforming loads only
-LOG_TABLE = "load_log"
-# Append-only tables: each run writes only its new rows; the table is every run's rows so far.
-APPENDED = {"supplier_key_map", "product_key_map"}
+TABLES = {
+    "staging_suppliers": Stored(schemas.SUPPLIERS),
+    "staging_products": Stored(STAGING_PRODUCTS),
+    "ods_suppliers": Stored(schemas.SUPPLIERS),
+    "ods_products": Stored(schemas.PRODUCTS, UPSERTED),
+    "supplier_key_map": Stored(schemas.SUPPLIER_KEY_MAP, APPENDED),
+    "product_key_map": Stored(schemas.PRODUCT_KEY_MAP, APPENDED),
+    "integration_suppliers": Stored(schemas.SUPPLIERS),
+    "integration_products": Stored(schemas.PRODUCTS, UPSERTED),
+    "rejected_products": Stored(STAGING_PRODUCTS),
+    DIMENSION_CHANGES: Stored(SUPPLIER_CHANGES, APPENDED),
+    "dds_products": Stored(schemas.PRODUCTS, UPSERTED),
+    REJECTED_SOURCE: Stored(schemas.struct(
+        ("table_name", schemas.STR), ("snapshot_at", schemas.TS), ("id", schemas.BIGINT), ("column_name", schemas.STR),
+        ("problem", schemas.STR), ("source_row", schemas.STR))),
+}
 
 
 class SourceKeyError(ValueError):
     """A source snapshot holds one natural id with different rows."""
 
 
-def run_folder(run_ts: dt.datetime) -> str:
-    return "run=" + run_ts.strftime("%Y%m%dT%H%M%S%f")
-
-
-class Warehouse:
-    """Paths and readers of one warehouse root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, table: str, run_ts: dt.datetime | None = None) -> str:
-        base = f"{self.root}/{table}"
-        return base if run_ts is None else f"{base}/{run_folder(run_ts)}"
+class Warehouse(RunTables):
+    """The warehouse tables under one root; ``dds_suppliers`` is read as versions."""
 
-    def runs_written(self, table: str) -> list[str]:
-        """Run folders present for ``table``, ascending."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        return sorted(st.getPath().getName() for st in fs.listStatus(hpath)
-                      if st.getPath().getName().startswith("run="))
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
+        super().__init__(spark, root, TABLES, compact_every)
 
     def read(self, table: str, run_ts: dt.datetime | None) -> DataFrame:
-        """The table as it stood after run ``run_ts``; empty before the first run.
-
-        Append-only tables are the union of every run folder up to ``run_ts``.
-        """
-        schema = TABLE_SCHEMAS[table]
-        if run_ts is None:
-            return self.spark.createDataFrame([], schema)
-        if table in APPENDED:
-            upto = run_folder(run_ts)
-            folders = [f for f in self.runs_written(table) if f <= upto]
-            if not folders:
-                return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(*[f"{self.path(table)}/{f}" for f in folders])
-        return read_table(self.spark, self.path(table, run_ts), schema)
-
-    def history(self, table: str) -> DataFrame:
-        """Every run's version of a table (for per-run tables such as staging and rejects)."""
-        schema = TABLE_SCHEMAS[table]
-        if not path_exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.option("basePath", self.path(table)).schema(schema)
-                .parquet(self.path(table) + "/run=*"))
-
-    def logged_runs(self) -> list[dt.datetime]:
-        """Run times recorded in the load log, ascending."""
-        if not path_exists(self.spark, self.path(LOG_TABLE)):
-            return []
-        log = read_table(self.spark, self.path(LOG_TABLE), schemas.LOAD_LOG)
-        return [r[0] for r in log.select("update_dt").distinct().orderBy("update_dt").collect()]
-
-    def last_run(self) -> dt.datetime | None:
-        runs = self.logged_runs()
-        return runs[-1] if runs else None
-
-    def current(self, table: str) -> DataFrame:
-        return self.read(table, self.last_run())
+        if table == DIMENSION:
+            return versions(super().read(DIMENSION_CHANGES, run_ts), "id", SUPPLIER_TRACKED)
+        return super().read(table, run_ts)
 
 
 def run_instants(spark: SparkSession, source_dir: str) -> list[dt.datetime]:
@@ -203,11 +151,11 @@ def _supplier_chain(wh: Warehouse, sup_src: DataFrame, run_ts: dt.datetime, prev
                     key_map_ready: _KeyMapSignal) -> None:
     """staging -> ods -> key map -> integration -> type-2 dimension, for suppliers."""
     try:
-        write_table(sup_src.select(*schemas.SUPPLIERS.fieldNames()), wh.path("staging_suppliers", run_ts))
-        write_table(wh.read("staging_suppliers", run_ts), wh.path("ods_suppliers", run_ts))
+        wh.write("staging_suppliers", sup_src, run_ts, prev)
+        wh.write("ods_suppliers", wh.read("staging_suppliers", run_ts), run_ts, prev)
         ods_suppliers = wh.read("ods_suppliers", run_ts)
-        write_table(new_key_pairs(wh.read("supplier_key_map", prev), ods_suppliers, "supplier_sk", "supplier_nk"),
-                    wh.path("supplier_key_map", run_ts))
+        wh.write("supplier_key_map", new_key_pairs(wh.read("supplier_key_map", prev), ods_suppliers, "supplier_sk", "supplier_nk"),
+                 run_ts, prev)
     except BaseException:
         key_map_ready.done(failed=True)
         raise
@@ -215,51 +163,47 @@ def _supplier_chain(wh: Warehouse, sup_src: DataFrame, run_ts: dt.datetime, prev
     sup_map = wh.read("supplier_key_map", run_ts)
     integ_sup = (ods_suppliers.join(sup_map, ods_suppliers["id"] == sup_map["supplier_nk"])
                  .select(F.col("supplier_sk").alias("id"), *[c for c in schemas.SUPPLIERS.fieldNames() if c != "id"]))
-    write_table(integ_sup, wh.path("integration_suppliers", run_ts))
-    dim = scd2_merge(wh.read("dds_suppliers", prev), wh.read("integration_suppliers", run_ts), run_ts, "id",
-                     SUPPLIER_TRACKED, SUPPLIER_HASHED)
-    write_table(dim, wh.path("dds_suppliers", run_ts))
+    wh.write("integration_suppliers", integ_sup, run_ts, prev)
+    wh.write(DIMENSION_CHANGES, snapshot_changes(wh.read(DIMENSION_CHANGES, prev), wh.read("integration_suppliers", run_ts), run_ts,
+                                                 "id", SUPPLIER_TRACKED, SUPPLIER_HASHED), run_ts, prev)
+
+
+def changed_after(changes: DataFrame, mark: dt.datetime) -> DataFrame:
+    """The newest rows of an upserted table, from its stored ``changes``, whose ``last_update`` is after ``mark``.
+
+    Only ids that have such a row are looked up in the rest of the table; they
+    are written first, so that Spark knows how few they are.
+    """
+    late = F.col("last_update") > ntz_literal(mark)
+    ids = stored(changes.filter(late).select("id").distinct(), "changed-ids")
+    return newest_rows(changes.join(ids, "id", "left_semi")).filter(late)
 
 
 def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev: dt.datetime | None,
                    key_map_ready: _KeyMapSignal) -> None:
     """staging delta -> ods upsert -> key map -> integration upsert (after the supplier key map) -> dds."""
     ts = ntz_literal(run_ts)
-    mark = prev or LOW_MARK
-    delta = prod_src.filter(F.col("last_update") > ntz_literal(mark))
-    write_table(delta.select(ts.alias("run_at"), *schemas.PRODUCT_COLUMNS), wh.path("staging_products", run_ts))
+    delta = prod_src.filter(F.col("last_update") > ntz_literal(prev or LOW_MARK))
+    wh.write("staging_products", delta.withColumn("run_at", ts), run_ts, prev)
     staging_products = wh.read("staging_products", run_ts).drop("run_at")
-    write_table(upsert_by_key(wh.read("ods_products", prev), staging_products, ["id"]),
-                wh.path("ods_products", run_ts))
-    ods_products = wh.read("ods_products", run_ts)
-    write_table(new_key_pairs(wh.read("product_key_map", prev), staging_products, "product_sk", "product_nk"),
-                wh.path("product_key_map", run_ts))
-    prod_map = wh.read("product_key_map", run_ts)
+    wh.write("ods_products", staging_products, run_ts, prev)
+    wh.write("product_key_map", new_key_pairs(wh.read("product_key_map", prev), staging_products, "product_sk", "product_nk"),
+             run_ts, prev)
 
+    # a stored row is only replaced by a later one, so the newest of all rows ever written is the table's own mark
+    integ_mark, dds_mark = (mark_of(wh.changes(t, prev)) for t in ("integration_products", "dds_products"))
+    batch = changed_after(wh.changes("ods_products", run_ts), integ_mark)
     key_map_ready.wait()
-    sup_map = wh.read("supplier_key_map", run_ts)
-    prev_integ = wh.read("integration_products", prev)
-    batch = ods_products.filter(F.col("last_update") > ntz_literal(mark_of(prev_integ)))
-    translated = salted_join(batch.join(prod_map, batch["id"] == prod_map["product_nk"]),
-                             sup_map.withColumnRenamed("supplier_nk", "supplier_id"), ["supplier_id"], "left",
-                             heavy=heavy_keys(batch, ["supplier_id"]), spread=["id"])
-    accepted = translated.filter(F.col("supplier_sk").isNotNull()).select(
-        F.col("product_sk").alias("id"), F.col("supplier_sk").alias("supplier_id"),
-        "name", "price", "quantity", "last_update")
-    rejected = translated.filter(F.col("supplier_sk").isNull()).select(
-        ts.alias("run_at"), *schemas.PRODUCT_COLUMNS)
-    prev_dds = wh.read("dds_products", prev)
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        dds_mark = pool.submit(mark_of, prev_dds)
-        writes = [pool.submit(write_table, rejected, wh.path("rejected_products", run_ts)),
-                  pool.submit(write_table, upsert_by_key(prev_integ, accepted, ["id"]),
-                              wh.path("integration_products", run_ts))]
-        for w in writes:
-            w.result()
-        mark = dds_mark.result()
-    integ_prod = wh.read("integration_products", run_ts)
-    fresh = integ_prod.filter(F.col("last_update") > ntz_literal(mark))
-    write_table(upsert_by_key(prev_dds, fresh, ["id"]), wh.path("dds_products", run_ts))
+    translated = salted_join(batch.join(wh.read("product_key_map", run_ts).withColumnRenamed("product_nk", "id"), "id"),
+                             wh.read("supplier_key_map", run_ts).withColumnRenamed("supplier_nk", "supplier_id"), ["supplier_id"],
+                             "left", heavy=heavy_keys(batch, ["supplier_id"]), spread=["id"])
+    translated = stored(translated, "translated")
+    wh.write("rejected_products", translated.filter("supplier_sk IS NULL").withColumn("run_at", ts), run_ts, prev)
+    accepted = translated.filter("supplier_sk IS NOT NULL").select(
+        F.col("product_sk").alias("id"), F.col("supplier_sk").alias("supplier_id"), "name", "price", "quantity", "last_update")
+    wh.write("integration_products", accepted, run_ts, prev)
+    late = F.col("last_update") > ntz_literal(dds_mark)
+    wh.write("dds_products", newest_rows(wh.changes("integration_products", run_ts).filter(late)), run_ts, prev)
 
 
 def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datetime | None,
@@ -273,6 +217,7 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
     are loaded; the others are written aside whole, once per broken rule.
     """
     spark = wh.spark
+    wh.start_run(run_ts, prev)
     sup_src = snapshot_at(read_input(spark, source_dir, "supplier_snapshots"), run_ts)
     prod_src = snapshot_at(read_input(spark, source_dir, "product_snapshots"), run_ts)
     if conform:
@@ -280,31 +225,25 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
         sup_src, sup_bad = conform_rows(sup_src.withColumn("snapshot_at", stamp), "suppliers")
         prod_src, prod_bad = conform_rows(prod_src.withColumn("snapshot_at", stamp), "products")
         sup_src, prod_src = sup_src.drop("snapshot_at"), prod_src.drop("snapshot_at")
-        write_table(sup_bad.unionByName(prod_bad), wh.path(REJECTED_SOURCE, run_ts))
+        wh.write(REJECTED_SOURCE, sup_bad.unionByName(prod_bad), run_ts, prev)
     key_map_ready = _KeyMapSignal()
     with ThreadPoolExecutor(max_workers=2) as pool:
         chains = [pool.submit(_supplier_chain, wh, sup_src, run_ts, prev, key_map_ready),
                   pool.submit(_product_chain, wh, prod_src, run_ts, prev, key_map_ready)]
         for chain in chains:
             chain.result()
-
-    # the load log is written last: a run counts as done only once it is logged
-    ts = ntz_literal(run_ts)
-    log = spark.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(t).alias("table_name"), ts.alias("update_dt"))
-        for t in TABLE_SCHEMAS if conform or t != REJECTED_SOURCE])))
-    write_table(log, wh.path(LOG_TABLE), mode="append")
+    wh.finish_run(run_ts, [t for t in TABLES if conform or t != REJECTED_SOURCE])
 
 
-def load_warehouse(spark: SparkSession, source_dir: str, root: str, conform: bool = False) -> Warehouse:
+def load_warehouse(spark: SparkSession, source_dir: str, root: str, conform: bool = False,
+                   compact_every: int = COMPACT_EVERY) -> Warehouse:
     """Run every snapshot instant not yet logged under ``root``, in order; return the warehouse.
 
     ``conform`` loads only rows that satisfy the declared column rules and
     keeps the others, with the rule they break, in ``rejected_source_rows``.
     """
-    wh = Warehouse(spark, root)
-    done = wh.logged_runs()
-    prev = done[-1] if done else None
+    wh = Warehouse(spark, root, compact_every)
+    prev = wh.last_run()
     pending = [r for r in run_instants(spark, source_dir) if prev is None or r > prev]
     if pending:
         check_source_keys(spark, source_dir, prev)
@@ -374,30 +313,42 @@ def product_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return _numbered_keys(extracted.groupBy("id").agg(F.min("snapshot_at").alias("run_at")), "product_sk", "product_nk")
 
 
-def _per_run(wh: Warehouse, compare: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """``compare(snapshot, dimension before it)`` of every run, tagged with the run time."""
-    found = wh.spark.createDataFrame([], schemas.struct(("run_at", schemas.TS), ("id", schemas.BIGINT)))
-    runs = wh.logged_runs()
-    for before, run_ts in zip([None, *runs], runs):
-        keys = compare(wh.read("integration_suppliers", run_ts), wh.read("dds_suppliers", before))
-        found = found.unionByName(keys.select(ntz_literal(run_ts).alias("run_at"), "id"))
-    return found
+def supplier_load_changes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Suppliers that each run found new, changed or deleted when it compared the source with the stored dimension.
+
+    The dimension is stored as these changes, so they are read and not worked out again.
+    """
+    wh = warehouse_for(spark, source_dir, root)
+    return wh.current(DIMENSION_CHANGES).join(wh.current("supplier_key_map").withColumnRenamed("supplier_sk", "id"), "id").select(
+        "run_at", F.col("supplier_nk").alias("natural_id"), "id", "change")
+
+
+def _found(spark: SparkSession, source_dir: str, root: str | None, change: str) -> DataFrame:
+    return supplier_load_changes(spark, source_dir, root).filter(F.col("change") == change).select("run_at", "id")
 
 
 def new_suppliers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Per run, surrogate ids that the dimension had no version of; a returning supplier isn't new."""
-    return _per_run(warehouse_for(spark, source_dir, root), lambda snap, dim: new_keys(snap, dim, "id"))
+    return _found(spark, source_dir, root, "new")
 
 
 def gone_suppliers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Per run, surrogate ids active in the dimension but missing from the snapshot."""
-    return _per_run(warehouse_for(spark, source_dir, root), lambda snap, dim: gone_keys(snap, dim, "id"))
+    return _found(spark, source_dir, root, "deleted")
 
 
 def changed_suppliers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Per run, surrogate ids whose snapshot row differs from their active version."""
-    return _per_run(warehouse_for(spark, source_dir, root),
-                    lambda snap, dim: changed_keys(snap, dim, "id", SUPPLIER_HASHED))
+    return _found(spark, source_dir, root, "changed")
+
+
+def supplier_change_frequency(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Versions that opened per supplier and quarter; a supplier's first load is no change."""
+    wh = warehouse_for(spark, source_dir, root)
+    opened = wh.current(DIMENSION).filter(F.col("date_effective_from") != ntz_literal(OPEN_FROM))
+    counted = opened.groupBy("id", F.trunc("date_effective_from", "quarter").alias("quarter")).agg(F.count(F.lit(1)).alias("versions"))
+    return counted.join(wh.current("supplier_key_map").withColumnRenamed("supplier_sk", "id"), "id").select(
+        F.col("supplier_nk").alias("natural_id"), "id", "quarter", "versions")
 
 
 def integration_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -409,7 +360,7 @@ def integration_suppliers(spark: SparkSession, source_dir: str, root: str | None
 
 
 def scd2_supplier_dimension(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return warehouse_for(spark, source_dir, root).current("dds_suppliers")
+    return warehouse_for(spark, source_dir, root).current(DIMENSION)
 
 
 def incremental_product_extract(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -426,13 +377,12 @@ def rejected_orphan_products(spark: SparkSession, source_dir: str, root: str | N
 
 def load_log(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The load log: one row per table and completed run time."""
-    wh = warehouse_for(spark, source_dir, root)
-    return read_table(spark, wh.path(LOG_TABLE), schemas.LOAD_LOG)
+    return warehouse_for(spark, source_dir, root).load_log()
 
 
 def logged_watermarks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Per table, the latest logged load time, or 1900-01-01 if it was never loaded."""
-    tables = spark.createDataFrame([(t,) for t in TABLE_SCHEMAS], "table_name string")
+    tables = spark.createDataFrame([(t,) for t in TABLES], "table_name string")
     return tables.join(load_log(spark, source_dir, root), "table_name", "left").groupBy("table_name").agg(
         F.coalesce(F.max("update_dt"), ntz_literal(LOW_MARK)).alias("watermark"))
 

@@ -12,9 +12,10 @@ from martworks import schemas
 from martworks.operators.components import connected_components
 from martworks.operators.joins import upsert_by_key
 from martworks.operators.ordering import assign_dense_ids, number_within, running_total
-from martworks.operators.scd2 import OPEN_FROM, OPEN_TO, scd2_merge
+from martworks.operators.scd2 import OPEN_FROM, OPEN_TO, snapshot_changes, versions
 from martworks.plans.bank import exact_lower_medians
 from martworks.plans.supplier_marts import dimension_quality, versions_as_of
+from martworks.plans.warehouse import SUPPLIER_CHANGES
 
 
 def test_dense_ids_are_consecutive_in_key_order(spark):
@@ -62,11 +63,17 @@ def test_upsert_replaces_by_key(spark):
         [(1, "a"), (2, None), (3, "c"), (4, "d")])
 
 
-def _dim_rows(df):
-    return sorted((r.id, r.name, r.date_effective_from, r.date_effective_to, r.is_active) for r in df.collect())
+def _dim_rows(changes):
+    dim = versions(changes, "id", schemas.SUPPLIER_COLUMNS)
+    return sorted((r.id, r.name, r.date_effective_from, r.date_effective_to, r.is_active) for r in dim.collect())
 
 
-T1, T2, T3 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1)
+def _merge(changes, snapshot, run):
+    cols = schemas.SUPPLIER_COLUMNS
+    return changes.unionByName(snapshot_changes(changes, snapshot, run, "id", cols, cols + ["last_update"]))
+
+
+T1, T2, T3, T4 = (dt.datetime(2025, m, 1) for m in (1, 2, 3, 4))
 
 
 def _snap(spark, rows):
@@ -76,13 +83,11 @@ def _snap(spark, rows):
 
 
 def test_scd2_transitions(spark):
-    cols = schemas.SUPPLIER_COLUMNS
-    hashed = cols + ["last_update"]
-    empty = spark.createDataFrame([], schemas.SUPPLIER_DIMENSION)
-    d1 = scd2_merge(empty, _snap(spark, [(1, "a", T1), (2, "b", T1), (3, "c", T1), (4, "d", T1)]), T1, "id", cols, hashed)
+    empty = spark.createDataFrame([], SUPPLIER_CHANGES)
+    d1 = _merge(empty, _snap(spark, [(1, "a", T1), (2, "b", T1), (3, "c", T1), (4, "d", T1)]), T1)
     # 1 unchanged, 2 renamed, 3 removed, 4 touched only, 5 new
     s2 = _snap(spark, [(1, "a", T1), (2, "B", T2), (4, "d", T2), (5, "e", T2)])
-    d2 = scd2_merge(d1, s2, T2, "id", cols, hashed)
+    d2 = _merge(d1, s2, T2)
     assert _dim_rows(d2) == sorted([
         (1, "a", OPEN_FROM, OPEN_TO, True),
         (2, "b", OPEN_FROM, T2, False), (2, "B", T2, OPEN_TO, True),
@@ -91,23 +96,22 @@ def test_scd2_transitions(spark):
         (5, "e", OPEN_FROM, OPEN_TO, True)])
     # 3 returns: stays closed; rerun of the same snapshot changes nothing
     s3 = _snap(spark, [(1, "a", T1), (2, "B", T2), (3, "c", T3), (4, "d", T2), (5, "e", T2)])
-    d3 = scd2_merge(d2, s3, T3, "id", cols, hashed)
+    d3 = _merge(d2, s3, T3)
     assert _dim_rows(d3) == _dim_rows(d2)
-    assert _dim_rows(scd2_merge(d3, s3, T3, "id", cols, hashed)) == _dim_rows(d3)
+    assert _dim_rows(_merge(d3, s3, T4)) == _dim_rows(d3)
     # empty snapshot closes every active version at the run time
-    d4 = scd2_merge(d3, _snap(spark, []), T3, "id", cols, hashed)
-    assert not any(r.is_active for r in d4.collect())
-    quality = {r.id: r for r in dimension_quality(d2).collect()}
+    d4 = _merge(d3, _snap(spark, []), T4)
+    assert not any(active for *_, active in _dim_rows(d4))
+    quality = {r.id: r for r in dimension_quality(versions(d2, "id", schemas.SUPPLIER_COLUMNS)).collect()}
     assert quality[2].versions == 2 and quality[2].active == 1 and quality[2].overlaps == 0
 
 
 def test_null_and_empty_email_differ(spark):
-    cols = schemas.SUPPLIER_COLUMNS
     base = [(1, "a", None, None, None, None, None, None, None, None, T1)]
     changed = [(1, "a", None, None, "", None, None, None, None, None, T1)]
-    empty = spark.createDataFrame([], schemas.SUPPLIER_DIMENSION)
-    d1 = scd2_merge(empty, spark.createDataFrame(base, schemas.SUPPLIERS), T1, "id", cols, cols + ["last_update"])
-    d2 = scd2_merge(d1, spark.createDataFrame(changed, schemas.SUPPLIERS), T2, "id", cols, cols + ["last_update"])
+    empty = spark.createDataFrame([], SUPPLIER_CHANGES)
+    d1 = _merge(empty, spark.createDataFrame(base, schemas.SUPPLIERS), T1)
+    d2 = _merge(d1, spark.createDataFrame(changed, schemas.SUPPLIERS), T2)
     assert d2.count() == 2
 
 

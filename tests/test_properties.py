@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from martworks import schemas
 from martworks.functions import cleaning
-from martworks.operators.scd2 import scd2_merge
+from martworks.operators.scd2 import snapshot_changes, versions
+from martworks.plans.warehouse import SUPPLIER_CHANGES
 from tests.warehouse_model import run_warehouse
 
 TITLES = set(cleaning.TITLE_TOKENS)
@@ -69,7 +70,7 @@ rows_per_run = st.dictionaries(st.integers(1, 6), st.tuples(st.sampled_from(["a"
 
 @SETTINGS
 @given(st.lists(rows_per_run, min_size=1, max_size=3))
-def test_scd2_merge_matches_model(spark, snapshots):
+def test_supplier_versions_match_model(spark, snapshots):
     sup_rows = []
     for run, snap in zip(RUNS, snapshots):
         for sid, (name, email, day) in snap.items():
@@ -78,15 +79,16 @@ def test_scd2_merge_matches_model(spark, snapshots):
                                  country=None, region=None, city=None, street_address=None, last_update=lu,
                                  snapshot_at=run))
     model = run_warehouse(sup_rows, [])["dds_suppliers"]
-    dim = spark.createDataFrame([], schemas.SUPPLIER_DIMENSION)
+    changes = []
     cols = schemas.SUPPLIER_COLUMNS
     for run, snap in zip(RUNS, snapshots):
         if not snap:
             continue  # a run is known only from its rows
         rows = [tuple(r[c] for c in cols + ["last_update"]) for r in sup_rows if r["snapshot_at"] == run]
         snapshot = spark.createDataFrame(rows, schemas.SUPPLIERS)
-        dim = spark.createDataFrame(scd2_merge(dim, snapshot, run, "id", cols, cols + ["last_update"]).collect(),
-                                    schemas.SUPPLIER_DIMENSION)
+        changes += snapshot_changes(spark.createDataFrame(changes, SUPPLIER_CHANGES), snapshot, run, "id", cols,
+                                    cols + ["last_update"]).collect()
+    dim = versions(spark.createDataFrame(changes, SUPPLIER_CHANGES), "id", cols)
     keys = ["id", "name", "email", "date_effective_from", "date_effective_to", "is_active"]
     # natural ids double as surrogate ids here: both number suppliers from 1 in order of first appearance
     order = {}

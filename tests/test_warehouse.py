@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martworks import schemas
 from martworks.plans import product_edits, source_checks, supplier_marts, warehouse
 from martworks.plans.warehouse import SourceKeyError, load_warehouse
+from martworks.sources import run_tables
 from tests.conftest import data_dir
 from tests.warehouse_model import apply_edits, run_warehouse
 
@@ -195,23 +196,23 @@ def test_marts_and_dimension_queries_match_model(loaded, spark):
 def test_run_versions_do_not_accumulate_files(loaded, spark):
     _, wh, _ = loaded
     limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for table in ["ods_products", "integration_products", "dds_products", "dds_suppliers"]:
-        for folder in wh.runs_written(table):
-            path = f"{wh.path(table)}/{folder}"
+    for table in ["ods_products", "integration_products", "dds_products", warehouse.DIMENSION_CHANGES]:
+        for run in wh.logged_runs():
+            path = wh.path(table, run)
             files = [f for f in os.listdir(path) if f.endswith(".parquet")]
             assert len(files) <= limit, (table, folder, len(files))
 
 
 def test_failed_supplier_chain_stops_the_run(spark, scratch, monkeypatch):
     source = data_dir("sf0.001")
-    real_write = warehouse.write_table
+    real_write = run_tables.write_table
 
     def failing_write(df, path, mode="overwrite"):
         if "/staging_suppliers/" in path:
             raise OSError("made-up storage failure")
         real_write(df, path, mode)
 
-    monkeypatch.setattr(warehouse, "write_table", failing_write)
+    monkeypatch.setattr(run_tables, "write_table", failing_write)
     with pytest.raises(OSError):
         load_warehouse(spark, source, f"{scratch}/wh")
     monkeypatch.undo()

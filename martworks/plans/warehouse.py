@@ -217,7 +217,7 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
     are loaded; the others are written aside whole, once per broken rule.
     """
     spark = wh.spark
-    wh.start_run(run_ts, prev)
+    wh.start_run(prev)
     sup_src = snapshot_at(read_input(spark, source_dir, "supplier_snapshots"), run_ts)
     prod_src = snapshot_at(read_input(spark, source_dir, "product_snapshots"), run_ts)
     if conform:

@@ -4,7 +4,7 @@ A load writes each of its tables once per run, into ``<root>/<table>/run=<instan
 
 * a ``WHOLE`` table holds all its rows in each run's folder;
 * an ``APPENDED`` table is the rows of all runs together;
-* an ``UPSERTED`` table is the newest row of each ``id`` over all runs.
+* an ``UPSERTED`` table is the newest row of each key over all runs.
 
 So a small change writes few rows, no file is ever overwritten by a later run, and
 every table can be read as it stood after any run.  The first run and every
@@ -37,20 +37,21 @@ RUN_LOG = schemas.struct(*[(f.name, f.dataType) for f in schemas.LOAD_LOG.fields
 
 
 class Stored(NamedTuple):
-    """A table's columns and what a run's folder holds of it."""
+    """A table's columns, what a run's folder holds of it, and the columns that name a row of an upserted table."""
 
     schema: T.StructType
     kind: str = WHOLE
+    keys: tuple[str, ...] = ("id",)
 
 
 def run_name(run_ts: dt.datetime) -> str:
     return run_ts.strftime("%Y%m%dT%H%M%S%f")
 
 
-def newest_rows(changes: DataFrame) -> DataFrame:
-    """Of several rows with one ``id`` the one written last, by ``run``."""
-    others = [c for c in changes.columns if c not in ("id", "run")]
-    return changes.groupBy("id").agg(F.max_by(F.struct(*others), "run").alias("r")).select("id", "r.*")
+def newest_rows(changes: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Of several rows with one key the one written last, by ``run``."""
+    others = [c for c in changes.columns if c not in (*keys, "run")]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*others), "run").alias("r")).select(*keys, "r.*")
 
 
 class RunTables:
@@ -61,9 +62,11 @@ class RunTables:
         self.root = root.rstrip("/")
         self.tables = tables
         self.compact_every = compact_every
-        log = self._log_rows()
-        # per run, the run from which appended and upserted tables count
-        self._since = {r.update_dt: r.since for r in log.groupBy("update_dt").agg(F.min("since").alias("since")).collect()}
+        self._in_full = True
+        # per table and run, the run from which the table's rows count: logged runs, and what the present one has written
+        self._since: dict[str, dict[dt.datetime, str]] = {}
+        for row in self._log_rows().collect():
+            self._since.setdefault(row.table_name, {})[row.update_dt] = row.since
 
     def _log_rows(self) -> DataFrame:
         if not path_exists(self.spark, self.path(LOG_TABLE)):
@@ -84,27 +87,37 @@ class RunTables:
     def last_run(self) -> dt.datetime | None:
         return max(self.logged_runs(), default=None)
 
-    def start_run(self, run_ts: dt.datetime, prev: dt.datetime | None) -> None:
-        """Settle whether this run, which follows ``prev``, writes its tables in full."""
-        runs = sum(r <= prev for r in self._since) if prev else 0
-        self._since[run_ts] = self._since[prev] if runs % self.compact_every else run_name(run_ts)
+    def loaded(self, table: str, run_ts: dt.datetime) -> bool:
+        """Whether run ``run_ts`` has written ``table``."""
+        return run_ts in self._since.get(table, {})
+
+    def start_run(self, prev: dt.datetime | None) -> None:
+        """Settle whether the run that follows ``prev`` writes its tables in full."""
+        runs = {r for of_table in self._since.values() for r in of_table if prev and r <= prev}
+        self._in_full = len(runs) % self.compact_every == 0
+
+    def _extent(self, table: str, run_ts: dt.datetime | None) -> tuple[str, str] | None:
+        """The first and the last run whose rows make up ``table`` after ``run_ts``."""
+        last = max((r for r in self._since.get(table, {}) if run_ts and r <= run_ts), default=None)
+        return last and (self._since[table][last], run_name(last))
+
+    def _all_rows(self, table: str) -> DataFrame:
+        schema = T.StructType([*self.tables[table].schema.fields, T.StructField("run", T.StringType())])
+        if table not in self._since:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def changes(self, table: str, run_ts: dt.datetime | None) -> DataFrame:
         """The stored rows that make up ``table`` after ``run_ts``, with the ``run`` that wrote each."""
-        schema, kind = self.tables[table]
-        schema = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
-        if run_ts is None or not path_exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], schema)
-        since = run_name(run_ts) if kind == WHOLE else self._since[run_ts]
-        rows = self.spark.read.schema(schema).parquet(self.path(table))
-        return rows.filter(F.col("run").between(since, run_name(run_ts)))
+        extent = self._extent(table, run_ts)
+        return self._all_rows(table).filter(F.col("run").between(*extent) if extent else F.lit(False))
 
     def read(self, table: str, run_ts: dt.datetime | None) -> DataFrame:
         """The table as it stood after run ``run_ts``; empty before the first run."""
-        rows = self.changes(table, run_ts)
-        schema, kind = self.tables[table]
-        if kind == UPSERTED and run_ts is not None and self._since[run_ts] != run_name(run_ts):
-            rows = newest_rows(rows)
+        rows, extent = self.changes(table, run_ts), self._extent(table, run_ts)
+        schema, kind, keys = self.tables[table]
+        if kind == UPSERTED and extent and extent[0] != extent[1]:
+            rows = newest_rows(rows, keys)
         return rows.select(*schema.fieldNames())
 
     def current(self, table: str) -> DataFrame:
@@ -112,38 +125,37 @@ class RunTables:
 
     def history(self, table: str) -> DataFrame:
         """The rows that each finished run wrote of a whole table."""
-        schema, last = self.tables[table].schema, self.last_run()
-        if last is None or not path_exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(self.path(table))
-        return rows.filter(F.col("run") <= run_name(last)).drop("run")
+        last = self.last_run()
+        return self._all_rows(table).filter(F.col("run") <= run_name(last) if last else F.lit(False)).drop("run")
 
     def write(self, table: str, rows: DataFrame, run_ts: dt.datetime, prev: dt.datetime | None) -> None:
-        """Write what run ``run_ts`` changes of ``table``: all its rows, new rows, or new rows of some ids."""
-        schema, kind = self.tables[table]
-        rows = rows.select(*schema.fieldNames())
-        if kind != WHOLE and prev and self._since[run_ts] == run_name(run_ts):
-            rows = self.changes(table, prev).unionByName(rows.withColumn("run", F.lit(run_name(run_ts))))
-            rows = newest_rows(rows) if kind == UPSERTED else rows.drop("run")
+        """Write what run ``run_ts`` changes of ``table``: all its rows, new rows, or new rows of some keys."""
+        schema, kind, keys = self.tables[table]
+        rows, run = rows.select(*schema.fieldNames()), run_name(run_ts)
+        earlier = self._extent(table, prev)
+        in_full = kind == WHOLE or self._in_full or not earlier
+        if kind != WHOLE and in_full and earlier:
+            rows = self.changes(table, prev).unionByName(rows.withColumn("run", F.lit(run)))
+            rows = newest_rows(rows, keys) if kind == UPSERTED else rows.drop("run")
         write_table(rows, self.path(table, run_ts))
+        self._since.setdefault(table, {})[run_ts] = run if in_full else earlier[0]
 
     def finish_run(self, run_ts: dt.datetime, tables: list[str]) -> None:
-        """Log ``tables`` as loaded by this run, which makes its rows visible."""
-        run = run_name(run_ts)
-        entries = [F.struct(F.lit(t).alias("table_name"), ntz_literal(run_ts).alias("update_dt"), F.lit(run).alias("run"),
-                            F.lit(run if self.tables[t].kind == WHOLE else self._since[run_ts]).alias("since")) for t in tables]
+        """Log ``tables`` as loaded by this run, which makes their rows visible."""
+        entries = [F.struct(F.lit(t).alias("table_name"), ntz_literal(run_ts).alias("update_dt"), F.lit(run_name(run_ts)).alias("run"),
+                            F.lit(self._since[t][run_ts]).alias("since")) for t in tables]
         write_table(self.spark.range(1).select(F.inline(F.array(*entries))), self.path(LOG_TABLE), mode="append")
 
     def current_sql(self, table: str) -> str:
         """A query for the table as it stands whenever the query runs; every table must have been written once."""
-        schema, kind = self.tables[table]
+        schema, kind, keys = self.tables[table]
         log = f"FROM parquet.`{self.path(LOG_TABLE)}` WHERE table_name = '{table}'"
         rows = (f"parquet.`{self.path(table)}` WHERE run >= (SELECT max(since) {log}) AND run <= (SELECT max(run) {log})")
         columns = ", ".join(schema.fieldNames())
         if kind != UPSERTED:
             return f"SELECT {columns} FROM {rows}"
-        others = ", ".join(c for c in schema.fieldNames() if c != "id")
-        return f"SELECT id, r.* FROM (SELECT id, max_by(struct({others}), run) AS r FROM {rows} GROUP BY id)"
+        key, others = ", ".join(keys), ", ".join(c for c in schema.fieldNames() if c not in keys)
+        return f"SELECT {columns} FROM (SELECT {key}, r.* FROM (SELECT {key}, max_by(struct({others}), run) AS r FROM {rows} GROUP BY {key}))"
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:

@@ -9,24 +9,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks import schemas
-from martworks.operators.skew import salted_join
-from martworks.plans.warehouse import warehouse_for
 from martworks.functions.timeparse import ntz_literal
+from martworks.operators.scd2 import versions_sql
+from martworks.operators.skew import salted_join
+from martworks.plans.warehouse import DIMENSION_CHANGES, SUPPLIER_TRACKED, Warehouse, warehouse_for
+from martworks.sources.run_tables import define_view
 
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1)
 
 
+def define_marts(wh: Warehouse, suppliers: str | None = "suppliers_list", products: str | None = "supplier_products") -> None:
+    """Define the marts as views over the stored tables; each shows whatever has been loaded when it is read."""
+    active = (f"SELECT {', '.join(schemas.SUPPLIER_COLUMNS)} "
+              f"FROM ({versions_sql(wh.current_sql(DIMENSION_CHANGES), 'id', SUPPLIER_TRACKED)}) WHERE is_active")
+    if suppliers:
+        define_view(wh.spark, suppliers, active)
+    if products:
+        define_view(wh.spark, products, f"""
+            SELECT p.id, p.supplier_id, s.name AS supplier_name, p.name AS product_name, p.price, p.quantity, p.last_update
+            FROM ({wh.current_sql("dds_products")}) p JOIN ({active}) s ON p.supplier_id = s.id""")
+
+
 def active_suppliers(dim: DataFrame) -> DataFrame:
     return dim.filter(F.col("is_active")).select(*schemas.SUPPLIER_COLUMNS)
 
 
 def active_suppliers_mart(spark: SparkSession, source_dir: str, root: str | None = None,
                           view_name: str | None = "suppliers_list") -> DataFrame:
-    """Current suppliers: the ten business columns of every active version, as a view."""
-    mart = active_suppliers(warehouse_for(spark, source_dir, root).current("dds_suppliers"))
-    if view_name:
-        mart.createOrReplaceTempView(view_name)
-    return mart
+    """Current suppliers: the ten business columns of every active version, also as a view that shows later loads."""
+    wh = warehouse_for(spark, source_dir, root)
+    define_marts(wh, view_name, None)
+    return active_suppliers(wh.current("dds_suppliers"))
 
 
 def supplier_products(products: DataFrame, dim: DataFrame) -> DataFrame:
@@ -38,12 +51,13 @@ def supplier_products(products: DataFrame, dim: DataFrame) -> DataFrame:
 
 def supplier_products_mart(spark: SparkSession, source_dir: str, root: str | None = None,
                            view_name: str | None = "supplier_products") -> DataFrame:
-    """dds products with their supplier's current name; inactive or unknown suppliers drop out."""
+    """dds products with their supplier's current name; inactive or unknown suppliers drop out.
+
+    Also a view that shows later loads.
+    """
     wh = warehouse_for(spark, source_dir, root)
-    mart = supplier_products(wh.current("dds_products"), wh.current("dds_suppliers"))
-    if view_name:
-        mart.createOrReplaceTempView(view_name)
-    return mart
+    define_marts(wh, None, view_name)
+    return supplier_products(wh.current("dds_products"), wh.current("dds_suppliers"))
 
 
 def versions_as_of(dim: DataFrame, at: dt.datetime) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,6 +146,29 @@ class RunTables:
                             F.lit(self._since[t][run_ts]).alias("since")) for t in tables]
         write_table(self.spark.range(1).select(F.inline(F.array(*entries))), self.path(LOG_TABLE), mode="append")
 
+    def run_numbers(self) -> DataFrame:
+        """The finished runs, numbered from 0: ``run_at``, ``run`` and ``number``."""
+        runs = [(r.strftime("%Y-%m-%d %H:%M:%S.%f"), run_name(r), i) for i, r in enumerate(self.logged_runs())]
+        rows = self.spark.createDataFrame(runs, "run_at string, run string, number int")
+        return rows.withColumn("run_at", F.col("run_at").cast("timestamp_ntz"))
+
+    def spans(self, table: str) -> DataFrame:
+        """Every stored row with the numbers of the runs after which it is in the table: ``from_run`` up to, not including, ``to_run``.
+
+        One pass over the stored rows shows the table after each run, however many there are.
+        """
+        schema, kind, keys = self.tables[table]
+        runs = self.logged_runs()
+        full = [i for i, r in enumerate(runs) if self._since.get(table, {}).get(r) == run_name(r)]
+        ends = [(run_name(r), i, i + 1 if kind == WHOLE else min((f for f in full if f > i), default=len(runs)))
+                for i, r in enumerate(runs)]
+        # one row per run
+        rows = self._all_rows(table).join(F.broadcast(self.spark.createDataFrame(ends, "run string, from_run int, to_run int")), "run")
+        if kind == UPSERTED:
+            following = F.lead("from_run").over(Window.partitionBy(*keys).orderBy("from_run"))
+            rows = rows.withColumn("to_run", F.coalesce(following, F.lit(len(runs))))
+        return rows.drop("run")
+
     def current_sql(self, table: str) -> str:
         """A query for the table as it stands whenever the query runs; every table must have been written once."""
         schema, kind, keys = self.tables[table]

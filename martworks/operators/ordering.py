@@ -47,6 +47,46 @@ def running_total(df: DataFrame, order_cols: list[str], weight: Column | str, ou
             .drop(_PART, _OFFSET, "_range_weight"))
 
 
+_WHOLE = {"sum": F.sum, "max": F.max, "last": lambda c: F.last(c, ignorenulls=True)}
+
+
+def running(df: DataFrame, groups: list[str], order_cols: list[str], num_partitions: int | None = None,
+            **measures: tuple[str, Column]) -> DataFrame:
+    """Add aggregates over the rows of each group up to and including the row, in the order of ``order_cols``.
+
+    Each measure is ``("sum" | "max" | "last", column)``; ``last`` is the latest value
+    that is not null.  A group of any size is spread over tasks: it is ordered
+    in range partitions, and what it has gathered before a partition is added there.
+    Rows that ``order_cols`` doesn't tell apart may take either order.
+    """
+    ranged = stored(df.select("*", *[c.alias(f"_in_{n}") for n, (_, c) in measures.items()])
+                    .repartitionByRange(_num_parts(df, num_partitions), *groups, *order_cols)
+                    .withColumn(_PART, F.spark_partition_id()), "ranged")
+    place = F.struct(*order_cols)
+    whole = {n: F.max_by(f"_in_{n}", F.when(F.col(f"_in_{n}").isNotNull(), place)) if kind == "last" else _WHOLE[kind](f"_in_{n}")
+             for n, (kind, _) in measures.items()}
+    earlier = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # only groups cut by a partition's start have anything to add: one per partition at most
+    carried = (ranged.groupBy(_PART, *groups).agg(*[c.alias(f"_in_{n}") for n, c in whole.items()])
+               .select(_PART, *groups, F.count(F.lit(1)).over(earlier).alias("_earlier"),
+                       *[_WHOLE[kind](f"_in_{n}").over(earlier).alias(f"_before_{n}") for n, (kind, _) in measures.items()])
+               .filter("_earlier > 0").drop("_earlier"))
+    local = Window.partitionBy(_PART, *groups).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    here = ranged.select("*", *[_WHOLE[kind](f"_in_{n}").over(local).alias(f"_here_{n}") for n, (kind, _) in measures.items()])
+    same = F.col(f"h.{_PART}") == F.col(f"c.{_PART}")
+    for g in groups:
+        same = same & F.col(f"h.{g}").eqNullSafe(F.col(f"c.{g}"))
+
+    def joined(name: str, kind: str) -> Column:
+        now, before = F.col(f"h._here_{name}"), F.col(f"c._before_{name}")
+        if kind == "sum":
+            return F.coalesce(now + before, now, before)
+        return F.greatest(now, before) if kind == "max" else F.coalesce(now, before)
+
+    return here.alias("h").join(F.broadcast(carried.alias("c")), same, "left").select(
+        *[F.col(f"h.{c}") for c in df.columns], *[joined(n, kind).alias(n) for n, (kind, _) in measures.items()])
+
+
 def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str, start,
                      num_partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the order of ``order_cols`` (unique), with no gaps.

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martworks import schemas
 from martworks.functions.fingerprint import row_hash
 from martworks.operators.skew import salted_join
+from martworks.session import fresh_folder
 from martworks.sources.tables import read_input
 from martworks.functions.timeparse import ntz_literal
 
@@ -71,20 +73,36 @@ def rule_violations(rows: DataFrame, table: str, whole_rows: bool = False) -> Da
             .select("table_name", "snapshot_at", "id", F.inline("v"), *(["source_row"] if whole_rows else [])))
 
 
-def validate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    parts = [rule_violations(read_input(spark, source_dir, name), table) for table, name in SOURCES.items()]
-    return parts[0].unionByName(parts[1])
-
-
-def conform(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that satisfy the declared rules and the rest, once per rule they break."""
-    bad = rule_violations(rows, table, whole_rows=True)
+def _conforms(table: str) -> Column:
+    """Whether a source row satisfies all declared rules of its table."""
     ok = F.lit(True)
     for c in REQUIRED[table]:
         ok = ok & F.col(c).isNotNull()
     for c, n in MAX_LENGTH[table].items():
         ok = ok & F.coalesce(F.length(c) <= n, F.lit(True))
-    return rows.filter(ok), bad
+    return ok
+
+
+def validate_source_rows(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the source rows that satisfy the declared rules, keep the others aside, and list what is wrong with these.
+
+    One pass per source writes both tables: ``<root>/<table>/conforms=true`` holds the
+    loaded rows and ``conforms=false`` the rest, whole and unchanged.  ``root`` is a
+    new folder; without one the tables are in a fresh folder.
+    """
+    root = root or fresh_folder(spark, "validated")
+    parts = []
+    for table, name in SOURCES.items():
+        rows = read_input(spark, source_dir, name)
+        rows.withColumn("conforms", _conforms(table)).write.partitionBy("conforms").parquet(f"{root}/{table}")
+        schema = T.StructType([*rows.schema.fields, T.StructField("conforms", T.BooleanType())])
+        parts.append(rule_violations(spark.read.schema(schema).parquet(f"{root}/{table}").filter("NOT conforms").drop("conforms"), table))
+    return parts[0].unionByName(parts[1])
+
+
+def conform(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that satisfy the declared rules and the rest, once per rule they break."""
+    return rows.filter(_conforms(table)), rule_violations(rows, table, whole_rows=True)
 
 
 def supplier_row_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martworks import schemas
 from martworks.functions.timeparse import ntz_literal
+from martworks.operators.ordering import running
 from martworks.operators.scd2 import versions_sql
 from martworks.operators.skew import salted_join
 from martworks.plans.warehouse import DIMENSION_CHANGES, SUPPLIER_TRACKED, Warehouse, warehouse_for
@@ -123,3 +124,27 @@ def dimension_quality(dim: DataFrame) -> DataFrame:
 
 def supplier_dimension_quality(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     return dimension_quality(warehouse_for(spark, source_dir, root).current("dds_suppliers"))
+
+
+def cheapest_purchases(offers: DataFrame, need: int) -> DataFrame:
+    """Buy ``need`` units of every product from its cheapest offers.
+
+    ``offers`` has the columns of the supplier products mart.  Offers are taken
+    in the order of their running quantity, so a product with any number of offers
+    is spread over tasks; at most ``need`` of them are bought from.
+    """
+    usable = (F.col("quantity") > 0) & (F.col("price") >= 0) & ~F.isnan("price") & (F.col("price") != float("inf"))
+    named = offers.filter(usable).select(F.lower(F.regexp_replace("product_name", r"^\s+|\s+$", "")).alias("product"), "id", "supplier_id",
+                                         "supplier_name", "price", F.col("quantity").cast("long").alias("quantity"))
+    before = F.col("offered") - F.col("quantity")
+    units = F.least("quantity", F.lit(need) - before)
+    bought = running(named, ["product"], ["price", "id"], offered=("sum", F.col("quantity"))).withColumn("units", units).filter("units > 0")
+    shortage = F.lit(need) - F.sum("units").over(Window.partitionBy("product"))
+    return bought.select("product", "id", "supplier_id", "supplier_name", "price", "units", (F.col("units") * F.col("price")).alias("cost"),
+                         shortage.alias("shortage"))
+
+
+def purchase_plan(spark: SparkSession, source_dir: str, need: int = 1000, root: str | None = None) -> DataFrame:
+    """Which suppliers to buy ``need`` units of every product from at the lowest cost, and what they can't deliver."""
+    wh = warehouse_for(spark, source_dir, root)
+    return cheapest_purchases(supplier_products(wh.current("dds_products"), wh.current("dds_suppliers")), need)

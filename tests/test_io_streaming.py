@@ -32,23 +32,24 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
                for line in open(f"{scratch}/csv/{f}", encoding="utf-8").readlines()[:1])
 
 
-def _split_input(spark, scratch, name, parts):
+def _split_input(spark, scratch, name, parts, only=None):
     """Copy one landed table into ``parts`` Parquet files in a folder, as files would arrive."""
     table = pq.read_table(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
     folder = f"{scratch}/in"
-    os.makedirs(f"{folder}/{name}.parquet")
+    os.makedirs(f"{folder}/{name}.parquet", exist_ok=True)
     step = -(-table.num_rows // parts)
-    for i in range(parts):
+    for i in range(parts) if only is None else only:
         pq.write_table(table.slice(i * step, step), f"{folder}/{name}.parquet/part-{i}.parquet")
     return folder
 
 
 def test_bank_ingest_resumes_without_loss_or_repeat(spark, scratch):
-    folder = _split_input(spark, scratch, "bank_movements", 4)
+    folder = _split_input(spark, scratch, "bank_movements", 4, only=[0, 1])
     table, ck = f"{scratch}/table", f"{scratch}/ck"
     first = ingest.streaming_bank_ingest(spark, folder, table, ck, max_files=1)
-    assert first.count() > 0
-    # a second start with the same checkpoint finds nothing new; then new files arrive
+    assert _bag(first) == _bag(bank.etl_bank_transactions(spark, folder))
+    # more files land before the second start
+    _split_input(spark, scratch, "bank_movements", 4, only=[2, 3])
     again = ingest.streaming_bank_ingest(spark, folder, table, ck, max_files=1)
     expected = _bag(bank.etl_bank_transactions(spark, folder))
     assert _bag(again) == expected
@@ -62,10 +63,11 @@ def test_trade_ingest_equals_batch(spark, scratch):
 
 
 def test_rate_stream_restart_keeps_one_row_per_code_and_date(spark, scratch):
-    folder = _split_input(spark, scratch, "rate_feed", 4)
+    folder = _split_input(spark, scratch, "rate_feed", 4, only=[1, 3])
     root = f"{scratch}/rates"
     query = marts.start_rate_stream(spark, folder, root, max_files=1)
     query.awaitTermination()
+    _split_input(spark, scratch, "rate_feed", 4, only=[0, 2])
     resumed = marts.streaming_rate_ingest(spark, folder, root=root)
     assert _bag(resumed) == _bag(rates.etl_rates(spark, folder))
 

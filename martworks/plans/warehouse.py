@@ -29,7 +29,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +46,7 @@ from martworks.session import fresh_folder, stored
 from martworks.sources.run_tables import APPENDED, COMPACT_EVERY, UPSERTED, RunTables, Stored, newest_rows
 from martworks.sources.tables import read_input
 
+T = TypeVar("T")
 LOW_MARK = dt.datetime(1900, 1, 1)
 SUPPLIER_TRACKED = schemas.SUPPLIER_COLUMNS
 SUPPLIER_HASHED = schemas.SUPPLIER_COLUMNS + ["last_update"]
@@ -130,6 +133,12 @@ def new_key_pairs(key_map: DataFrame, ids: DataFrame, sk: str, nk: str) -> DataF
     return assign_dense_ids(unseen, [nk], sk, start).select(sk, nk)
 
 
+def together(*steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that their Spark jobs share the cluster, and return their results."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
 class _KeyMapSignal:
     """Tells the product chain that the run's supplier key map is written, or that it never will be."""
 
@@ -152,15 +161,15 @@ def _supplier_chain(wh: Warehouse, sup_src: DataFrame, run_ts: dt.datetime, prev
     """staging -> ods -> key map -> integration -> type-2 dimension, for suppliers."""
     try:
         wh.write("staging_suppliers", sup_src, run_ts, prev)
-        wh.write("ods_suppliers", wh.read("staging_suppliers", run_ts), run_ts, prev)
-        ods_suppliers = wh.read("ods_suppliers", run_ts)
-        wh.write("supplier_key_map", new_key_pairs(wh.read("supplier_key_map", prev), ods_suppliers, "supplier_sk", "supplier_nk"),
-                 run_ts, prev)
+        staging_suppliers = wh.read("staging_suppliers", run_ts)
+        pairs = lambda: new_key_pairs(wh.read("supplier_key_map", prev), staging_suppliers, "supplier_sk", "supplier_nk")
+        together(lambda: wh.write("ods_suppliers", staging_suppliers, run_ts, prev),
+                 lambda: wh.write("supplier_key_map", pairs(), run_ts, prev))
     except BaseException:
         key_map_ready.done(failed=True)
         raise
     key_map_ready.done()
-    sup_map = wh.read("supplier_key_map", run_ts)
+    ods_suppliers, sup_map = wh.read("ods_suppliers", run_ts), wh.read("supplier_key_map", run_ts)
     integ_sup = (ods_suppliers.join(sup_map, ods_suppliers["id"] == sup_map["supplier_nk"])
                  .select(F.col("supplier_sk").alias("id"), *[c for c in schemas.SUPPLIERS.fieldNames() if c != "id"]))
     wh.write("integration_suppliers", integ_sup, run_ts, prev)
@@ -184,26 +193,33 @@ def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev
     """staging delta -> ods upsert -> key map -> integration upsert (after the supplier key map) -> dds."""
     ts = ntz_literal(run_ts)
     delta = prod_src.filter(F.col("last_update") > ntz_literal(prev or LOW_MARK))
-    wh.write("staging_products", delta.withColumn("run_at", ts), run_ts, prev)
+    # a stored row is only replaced by a later one, so the newest of all rows ever written is the table's own mark
+    integ_mark, dds_mark, _ = together(lambda: mark_of(wh.changes("integration_products", prev)), lambda: mark_of(wh.changes("dds_products", prev)),
+                                       lambda: wh.write("staging_products", delta.withColumn("run_at", ts), run_ts, prev))
     staging_products = wh.read("staging_products", run_ts).drop("run_at")
-    wh.write("ods_products", staging_products, run_ts, prev)
-    wh.write("product_key_map", new_key_pairs(wh.read("product_key_map", prev), staging_products, "product_sk", "product_nk"),
-             run_ts, prev)
 
-    # a stored row is only replaced by a later one, so the newest of all rows ever written is the table's own mark
-    integ_mark, dds_mark = (mark_of(wh.changes(t, prev)) for t in ("integration_products", "dds_products"))
-    batch = changed_after(wh.changes("ods_products", run_ts), integ_mark)
-    key_map_ready.wait()
+    def changed_ods_rows() -> DataFrame:
+        wh.write("ods_products", staging_products, run_ts, prev)
+        return changed_after(wh.changes("ods_products", run_ts), integ_mark)
+
+    def new_products() -> None:
+        pairs = new_key_pairs(wh.read("product_key_map", prev), staging_products, "product_sk", "product_nk")
+        wh.write("product_key_map", pairs, run_ts, prev)
+
+    batch, _, _ = together(changed_ods_rows, new_products, key_map_ready.wait)
     translated = salted_join(batch.join(wh.read("product_key_map", run_ts).withColumnRenamed("product_nk", "id"), "id"),
                              wh.read("supplier_key_map", run_ts).withColumnRenamed("supplier_nk", "supplier_id"), ["supplier_id"],
                              "left", heavy=heavy_keys(batch, ["supplier_id"]), spread=["id"])
     translated = stored(translated, "translated")
-    wh.write("rejected_products", translated.filter("supplier_sk IS NULL").withColumn("run_at", ts), run_ts, prev)
     accepted = translated.filter("supplier_sk IS NOT NULL").select(
         F.col("product_sk").alias("id"), F.col("supplier_sk").alias("supplier_id"), "name", "price", "quantity", "last_update")
-    wh.write("integration_products", accepted, run_ts, prev)
-    late = F.col("last_update") > ntz_literal(dds_mark)
-    wh.write("dds_products", newest_rows(wh.changes("integration_products", run_ts).filter(late)), run_ts, prev)
+
+    def integrate() -> None:
+        wh.write("integration_products", accepted, run_ts, prev)
+        late = wh.changes("integration_products", run_ts).filter(F.col("last_update") > ntz_literal(dds_mark))
+        wh.write("dds_products", newest_rows(late), run_ts, prev)
+
+    together(integrate, lambda: wh.write("rejected_products", translated.filter("supplier_sk IS NULL").withColumn("run_at", ts), run_ts, prev))
 
 
 def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datetime | None,
@@ -227,11 +243,8 @@ def load_run(wh: Warehouse, source_dir: str, run_ts: dt.datetime, prev: dt.datet
         sup_src, prod_src = sup_src.drop("snapshot_at"), prod_src.drop("snapshot_at")
         wh.write(REJECTED_SOURCE, sup_bad.unionByName(prod_bad), run_ts, prev)
     key_map_ready = _KeyMapSignal()
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        chains = [pool.submit(_supplier_chain, wh, sup_src, run_ts, prev, key_map_ready),
-                  pool.submit(_product_chain, wh, prod_src, run_ts, prev, key_map_ready)]
-        for chain in chains:
-            chain.result()
+    together(lambda: _supplier_chain(wh, sup_src, run_ts, prev, key_map_ready),
+             lambda: _product_chain(wh, prod_src, run_ts, prev, key_map_ready))
     wh.finish_run(run_ts, [t for t in TABLES if conform or t != REJECTED_SOURCE])
 
 

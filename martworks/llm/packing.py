@@ -14,8 +14,10 @@ where they lie, and a piece's number leads to its place.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +44,7 @@ class WordIds(WordMemory):
     """
 
     MARKS = b".,;:!?*#$%&"
-    most = 600_000
+    most = 1_200_000
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
@@ -54,13 +56,13 @@ class WordIds(WordMemory):
         for i in range(0, len(new), 4096):
             block = new[i:i + 4096]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in block], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(block, encoded))
+            self.update((w, array("I", e.ids).tobytes()) for w, e in zip(block, encoded))
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Make sure that all words of ``texts`` are known."""
         self.ready()
         parts = {}
-        for word in set().union(*texts).difference(self):
+        for word in set(filterfalse(self.__contains__, chain.from_iterable(texts))):
             stem = word.rstrip(self.MARKS)
             parts[word] = (stem, word[len(stem):]) if stem != word and stem[-1:].isalnum() else (word,)
         self._encode({p for pair in parts.values() for p in pair})

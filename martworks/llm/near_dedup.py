@@ -13,7 +13,10 @@ All pairs of a bucket are never listed.  First each document is compared with th
 hub of one of its buckets (members drawn at random once for all buckets), which
 joins a group of copies of any size with one comparison per document.  Then only members
 that are outside their bucket's largest component meet the members of other
-components, so every candidate link between components is checked.
+components, so every candidate link between components is checked.  Where such a
+component is large, blocks of its members and of the documents that meet it are
+compared inside tasks, which return one link per document and block: a document
+needs no more than one to join the component.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from martworks.llm.tables import read_documents
 from martworks.llm.words import U64, mix, shingles, small_batches
 from martworks.operators.components import connected_components
-from martworks.operators.skew import heavy_keys, salted_join
+from martworks.operators.skew import counted_join
 from martworks.session import stored
 
 # A pair of similarity 0.8 shares no band with a chance of 5 in 100,000.
@@ -38,6 +41,8 @@ PERMUTATIONS = 128          # the last three serve the estimate only
 BITS = 4                    # low bits kept of each minimum
 # A pair is compared in full unless its estimate lies this many standard errors below the threshold.
 ERRORS = 5
+# Components of this many documents are compared in blocks of at most about so many.
+LARGE, BLOCK = 8, 512
 _SKETCH = "doc_id long, n_shingles long, set_hash binary, bands array<long>, planes array<long>"
 
 
@@ -111,11 +116,54 @@ def _linked(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach ``percent`` similarity."""
     # the frequent end first, while rows are short; then the end that few pairs share
-    with_b = salted_join(pairs, texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), ["b"])
+    counts = pairs.groupBy("b").agg(F.count(F.lit(1)).alias("_rows"))
+    with_b = counted_join(pairs, texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), ["b"], counts)
     both = with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_linked(width, percent), "a long, b long")
 
 
+def _joining(width: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For each document of the first block a link with a member of the second, if there is one."""
+    def compare(docs: pa.Table, members: pa.Table) -> pa.Table:
+        sets = [shingles(t, width) for t in members.column("text").to_pylist()] if docs.num_rows else []
+        sizes, links = np.array([len(x) for x in sets]), []
+        if sets:
+            found, member = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(found, kind="stable")
+            found, member = found[order], member[order]
+            ids = members.column("doc_id").to_pylist()
+            for doc_id, text in zip(docs.column("doc_id").to_pylist(), docs.column("text").to_pylist()):
+                mine = shingles(text, width)
+                low, high = np.searchsorted(found, mine), np.searchsorted(found, mine, "right")
+                runs = high - low                       # the members that have each shingle lie together
+                at = np.arange(runs.sum()) + np.repeat(low - np.cumsum(runs) + runs, runs)
+                shared = np.bincount(member[at], minlength=len(sets))
+                linked = np.flatnonzero(100 * shared >= percent * (len(mine) + sizes - shared))
+                if len(linked):
+                    links.append((doc_id, ids[linked[0]]))
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return compare
+
+
+def _links_to_large(placed: DataFrame, counts: DataFrame, large: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join documents outside their bucket's largest component to the large components they meet in it."""
+    others = counts.join(large, "component").select("bucket", F.col("component").alias("other"))
+    meetings = stored(placed.filter("component != largest").join(others, "bucket").filter("component != other")
+                      .select("doc_id", F.col("other").alias("component")).distinct(), "meetings")
+    blocks = lambda rows, name: rows.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+    members = placed.select("doc_id", "component").distinct().join(large.select("component"), "component")
+    shape = stored(blocks(meetings, "rows").join(blocks(members, "columns"), "component"), "blocks")
+    deal = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    keys = ["component", "row", "column"]
+    left = meetings.join(shape, "component").select("doc_id", "component", deal("rows").alias("row"), every("columns").alias("column"))
+    right = members.join(shape, "component").select("doc_id", "component", deal("columns").alias("column"), every("rows").alias("row"))
+    own = lambda rows: rows.join(texts, "doc_id").select(*[F.col(c).alias(c) for c in (*keys, "doc_id", "text")])
+    return own(left).groupBy(*keys).cogroup(own(right).groupBy(*keys)).applyInArrow(
+        _joining(width, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by shingle sets that are at least ``percent`` similar.
 
@@ -134,8 +182,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # equal sets: the smallest id stands for all
     equal = stored(sketches.filter("set_hash IS NOT NULL").groupBy("set_hash").agg(
         F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("_rows")).filter("_rows > 1"), "equal-sets")
-    heavy = heavy_keys(equal, ["set_hash"], equal.select("set_hash", "_rows"))
-    led = salted_join(sketches, equal.drop("_rows"), ["set_hash"], "left", heavy=heavy, spread=["doc_id"]).withColumn(
+    led = counted_join(sketches, equal.drop("_rows"), ["set_hash"], equal.select("set_hash", "_rows"), "left", ["doc_id"]).withColumn(
         "leader", F.coalesce("leader", "doc_id"))
 
     # members of shared buckets
@@ -150,8 +197,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # each document and one hub of its buckets: of those that look similar enough, the one that most others choose too
     least = percent / 100 - ERRORS * (percent / 100 * (1 - percent / 100) / PERMUTATIONS) ** 0.5
     hub_planes = planes.select(F.col("doc_id").alias("hub"), F.col("planes").alias("hub_planes"))
-    tried = salted_join(members.filter("doc_id != hub").select("doc_id", "hub", "planes").dropDuplicates(["doc_id", "hub"]),
-                        hub_planes, ["hub"]).withColumn("likeness", estimated_similarity(F.col("planes"), F.col("hub_planes")))
+    choices = stored(members.filter("doc_id != hub").select("doc_id", "hub", "planes").dropDuplicates(["doc_id", "hub"]), "choices")
+    tried = counted_join(choices, hub_planes, ["hub"], choices.groupBy("hub").agg(F.count(F.lit(1)).alias("_rows"))).withColumn("likeness", estimated_similarity(F.col("planes"), F.col("hub_planes")))
     nearest = tried.filter(F.col("likeness") >= least).groupBy(F.col("doc_id").alias("a")).agg(
         F.max_by("hub", F.struct(F.least("likeness", F.lit(percent / 100 + 0.05)), -F.xxhash64("hub") / 2)).alias("b"))
     nearest = stored(nearest, "nearest")
@@ -167,16 +214,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     mixed = counts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                          F.count(F.lit(1)).alias("components")).filter("components > 1")
     placed = stored(placed.join(mixed.drop("components"), "bucket"), "placed")
+    large = stored(placed.select("doc_id", "component").distinct().groupBy("component").count()
+                   .filter(F.col("count") >= LARGE).select("component", F.lit(True).alias("large")), "large")
+    joining = stored(_links_to_large(placed, counts, large, suspect_texts, width, percent), "links")
+    placed = placed.join(large, "component", "left").withColumn("large", F.col("large").isNotNull())
     s, m = placed.filter("component != largest").alias("s"), placed.alias("m")
-    across = (s.join(m, F.expr("s.bucket = m.bucket AND s.component != m.component "
-                               "AND (m.component = m.largest OR s.doc_id < m.doc_id)"))
+    across = (s.join(m, F.expr("s.bucket = m.bucket AND s.component != m.component AND NOT m.large "
+                               "AND (m.component = m.largest OR s.doc_id < m.doc_id AND NOT s.large)"))
               .filter(estimated_similarity(F.col("s.planes"), F.col("m.planes")) >= least)
               .select(F.col("s.doc_id").alias("a"), F.col("m.doc_id").alias("b")).distinct())
     done = nearest.unionByName(nearest.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = stored(_confirmed(across.join(done, ["a", "b"], "left_anti"), suspect_texts, width, percent), "links")
-    components = connected_components(links.unionByName(more), "a", "b").select(F.col("node").alias("leader"), F.col("component").alias("component_id"))
-    heavy = heavy_keys(equal, ["leader"], equal.groupBy("leader").agg(F.sum("_rows").alias("_rows")))
-    found = salted_join(led.select("doc_id", "n_shingles", "leader"), components, ["leader"], "left", heavy=heavy)
+    across = stored(across.join(done, ["a", "b"], "left_anti"), "across")
+    more = stored(_confirmed(across, suspect_texts, width, percent), "links")
+    components = connected_components(links.unionByName(joining).unionByName(more), "a", "b").select(F.col("node").alias("leader"), F.col("component").alias("component_id"))
+    components = stored(components, "components")
+    found = counted_join(led.select("doc_id", "n_shingles", "leader"), components, ["leader"],
+                         equal.groupBy("leader").agg(F.sum("_rows").alias("_rows")), "left")
     component = F.coalesce("component_id", "leader")
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.col("doc_id").eqNullSafe(component).alias("kept"))

@@ -217,11 +217,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     large = stored(placed.select("doc_id", "component").distinct().groupBy("component").count()
                    .filter(F.col("count") >= LARGE).select("component", F.lit(True).alias("large")), "large")
     joining = stored(_links_to_large(placed, counts, large, suspect_texts, width, percent), "links")
+    # pairs of small components: listed in the first bucket they share only
     placed = placed.join(large, "component", "left").withColumn("large", F.col("large").isNotNull())
-    s, m = placed.filter("component != largest").alias("s"), placed.alias("m")
-    across = (s.join(m, F.expr("s.bucket = m.bucket AND s.component != m.component AND NOT m.large "
+    own = (placed.filter("NOT large OR component != largest").groupBy("doc_id", "planes", "component", "large")
+           .agg(F.sort_array(F.collect_set(F.struct("bucket", "largest"))).alias("buckets"))
+           .select("*", F.posexplode("buckets").alias("place", "at"))
+           .select("doc_id", "planes", "component", "large", "at.*",
+                   F.slice(F.col("buckets.bucket"), F.lit(1), F.col("place")).alias("earlier")))
+    s, m = own.filter("component != largest").alias("s"), own.filter("NOT large").alias("m")
+    across = (s.join(m, F.expr("s.bucket = m.bucket AND s.component != m.component "
                                "AND (m.component = m.largest OR s.doc_id < m.doc_id AND NOT s.large)"))
               .filter(estimated_similarity(F.col("s.planes"), F.col("m.planes")) >= least)
+              .filter(~F.arrays_overlap("s.earlier", "m.earlier"))
               .select(F.col("s.doc_id").alias("a"), F.col("m.doc_id").alias("b")).distinct())
     done = nearest.unionByName(nearest.select(F.col("b").alias("a"), F.col("a").alias("b")))
     across = stored(across.join(done, ["a", "b"], "left_anti"), "across")

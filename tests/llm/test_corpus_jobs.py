@@ -73,6 +73,28 @@ def test_near_duplicates_match_all_pairs(docs, rows, width):
         i: (len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+def test_near_duplicates_match_all_pairs_in_crowded_buckets(spark):
+    """Made-up edits of two texts, most of them a little less alike than a link asks for, so that many small groups share buckets."""
+    rnd = random.Random(11)
+    rows = []
+    for start in (0, 100):
+        base = words(rnd, 150).split()
+        for i in range(start, start + 70):
+            edited = list(base)
+            for at in rnd.sample(range(150), rnd.randint(3, 16)):
+                edited[at] = words(rnd, 1)
+            rows.append((i, " ".join(edited)))
+    sets = {i: shingle_set(text, 2) for i, text in rows}
+    links = [(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    component = {i: i for i in sets}
+    for _ in sets:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert len(set(component.values())) > 20
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == component
+
+
 def test_estimated_similarity_follows_the_true_one(spark):
     a, b = (np.unique(near_dedup.mix(np.arange(x, x + 1000, dtype=np.uint64))) for x in (0, 111))
     planes = [near_dedup.bit_planes(near_dedup.minima(x)).tolist() for x in (a, b)]

@@ -208,7 +208,7 @@ def fit_licenses(docs: DataFrame, sample: int = SAMPLE) -> LicenseModel:
     ids = docs.filter("text IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     lines = F.split("text", "\n")
     drawn = (docs.join(F.broadcast(ids), "doc_id", "left_semi")
-             .select("doc_id", F.substring(lines[F.pmod(F.xxhash64("doc_id"), F.size(lines))], 1, 2000).alias("line"))
+             .select("doc_id", lines[F.pmod(F.xxhash64("doc_id"), F.size(lines))].alias("line"))
              .filter(~F.col("line").rlike("(?i)licen[sc]e|copyright|public domain")))
     return fit_notices([r["line"] for r in sorted(drawn.collect(), key=lambda r: (str(r["doc_id"]), r["line"]))])
 

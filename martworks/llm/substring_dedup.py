@@ -92,29 +92,45 @@ def spans(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return begins[whole], ends[whole]
 
 
+def span_hashes(words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the words of each span.
+
+    Words are weighted by powers of an odd number: the difference of two sums, weighed back, tells a span's words.
+    """
+    weights, backs = (np.cumprod(np.full(len(words) + 1, x, U64)) for x in (_STEP, _BACK))
+    sums = np.append(U64(0), np.cumsum(words * weights[:-1]))
+    return mix((sums[ends] - sums[begins]) * backs[begins] + (ends - begins).astype(U64)).view(np.int64)
+
+
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         ids, places, hashes = [], [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             words, edges = sentences(text)
             begins, ends = spans(words, edges)
-            # words weighted by powers of an odd number: the difference of two sums, weighed back, tells a span's words
-            weights, backs = (np.cumprod(np.full(len(words) + 1, x, U64)) for x in (_STEP, _BACK))
-            sums = np.append(U64(0), np.cumsum(words * weights[:-1]))
             ids.append(np.full(len(begins), doc_id, np.int64))
             places.append(np.arange(len(begins), dtype=np.int32))
-            hashes.append(mix((sums[ends] - sums[begins]) * backs[begins] + (ends - begins).astype(U64)).view(np.int64))
+            hashes.append(span_hashes(words, begins, ends))
         if ids:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, places, hashes)],
                                              ["doc_id", "place", "span"])
 
 
-def cut_passages(text: str, places: list[int]) -> tuple[str, int]:
-    """``text`` without the words that its spans number ``places`` cover, and how many sentences lost words."""
+def cut_passages(text: str, repeats: list[int]) -> tuple[str, int]:
+    """``text`` without the words that ``repeats`` cover, and how many sentences lost words.
+
+    A repeat is the number of a span in its text, followed by the low 32 bits of the span's
+    hash; those of other texts with the same id don't fit and are passed over.
+    """
     words, edges = sentences(text)
+    begins, ends = spans(words, edges)
+    marks = np.arange(len(begins)) << 32 | span_hashes(words, begins, ends) & 0xFFFFFFFF
+    repeated = np.isin(marks, repeats)
+    if not repeated.any():
+        return text, 0
+    begins, ends = begins[repeated], ends[repeated]
     raw = text.encode()
     at = [m.start() for m in _TOKENS.finditer(raw) if m[0] not in (b"\n", _LINE_END)] + [len(raw)]
-    begins, ends = (x[places] for x in spans(words, edges))
     depth = np.zeros(len(words) + 1, np.int64)
     np.add.at(depth, begins, 1)
     np.add.at(depth, ends, -1)
@@ -126,8 +142,8 @@ def cut_passages(text: str, places: list[int]) -> tuple[str, int]:
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        found = [cut_passages(t, p) if p else (t, 0)
-                 for t, p in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist())]
+        found = [cut_passages(t, r) if r and t is not None else (t, 0)
+                 for t, r in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist())]
         texts, removed = zip(*found)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64()),
                                           batch.column("copied_from")], ["doc_id", "text", "n_removed", "copied_from"])
@@ -140,20 +156,23 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_removed`` (sentences removed, whole or in part) and ``copied_from`` (ids of the documents
     that hold the first occurrences; empty for an untouched text).
 
-    Null texts stay null.  Rows that repeat an id are one document and not copies of
-    each other.  Rows without an id are returned as they are and compared with nothing.
+    Null texts stay null.  Rows that repeat an id are one document: repeated rows stay as
+    they are, and where their texts differ, what one of them has at an earlier place
+    goes from the others.  Rows without an id are returned as they are and compared with nothing.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spans = stored(texts.filter("doc_id IS NOT NULL").mapInArrow(_spans, "doc_id long, place int, span long"), "spans")
     repeated = stored(spans.groupBy("span").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first")).filter("n > 1")
         .select("span", "first"), "repeated")
+    repeat = F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)))
     later = (salted_join(spans, repeated, ["span"])
              .filter((F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") != F.col("first.place")))
-             .groupBy("doc_id").agg(F.collect_set("place").alias("places"), F.collect_set("first.doc_id").alias("copied_from")))
+             .groupBy("doc_id").agg(F.collect_set(repeat).alias("repeats"), F.collect_set("first.doc_id").alias("copied_from")))
     none = F.array().cast("array<long>")
-    return (texts.join(later, "doc_id", "left").select("doc_id", "text", "places", F.coalesce("copied_from", none).alias("copied_from"))
-            .mapInArrow(_without_repeats, "doc_id long, text string, n_removed long, copied_from array<long>"))
+    return (texts.join(later, "doc_id", "left").select("doc_id", "text", "repeats", F.coalesce("copied_from", none).alias("copied_from"))
+            .mapInArrow(_without_repeats, "doc_id long, text string, n_removed long, copied_from array<long>")
+            .withColumn("copied_from", F.when(F.col("n_removed") > 0, F.col("copied_from")).otherwise(none)))
 
 
 def deduplicated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,6 +47,19 @@ def address(url: Column) -> Column:
     return F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", ""), query)
 
 
+def link_target(link: Column, host: Column, path: Column) -> Column:
+    """The URL that ``link`` names on the page at ``host`` and ``path``: absolute, or relative to the host or the page's folder."""
+    link = F.regexp_replace(link, "(?i)&(amp|#38|#x26);", "&")
+    own, rest = _group(link, r"(?s)^([^?#]*)"), _group(link, r"(?s)^[^?#]*(.*)$")
+    folder = F.regexp_replace(path, "[^/]*$", "")
+    whole = F.when(own == "", path).when(own.startswith("/"), own).otherwise(F.concat(folder, own))
+    steps = F.aggregate(F.split(F.regexp_replace(whole, "^/", ""), "/"), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(
+        F.concat(done, F.array(step))))
+    return F.when(link == "", link).when(link.startswith("//"), F.concat(F.lit("http:"), link)).when(
+        link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link).otherwise(F.concat(F.lit("http://"), host, F.lit("/"), F.array_join(steps, "/"), rest))
+
+
 def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
     """``(rule, verdict)`` of the longest rule that fits; null if none does."""
     tests = []
@@ -67,10 +80,9 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects:
     judged = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), address(url).alias("address"),
                           F.array(*[_group(F.col("html"), p) for p in ALIAS_LINKS]).alias("links"))
     rows = stored(judged.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules)), "judged-pages")
-    link = F.col("link")
-    target = F.when(link.startswith("//"), F.concat(F.lit("http:"), link)).when(
-        link.startswith("/"), F.concat(F.lit("http://"), F.col("host"), link)).otherwise(link)
-    edges = rows.select("host", "address", F.explode("links").alias("link")).select("address", address(target).alias("other"))
+    target = link_target(F.col("link"), F.col("host"), F.col("path"))
+    edges = (rows.filter("host != ''").select("host", "path", "address", F.explode("links").alias("link"))
+             .select("address", address(target).alias("other")))
     if redirects is not None:
         edges = edges.unionByName(redirects.select(address(F.col("source")).alias("address"),
                                                    address(F.col("target")).alias("other")))

@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -146,6 +148,15 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert [got[i].text for i in (4, 5, 6, None)] == [None, rows[4][1], rows[5][1], passage]
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    rnd = random.Random(10)
+    passage, own, short = words(rnd, 60) + ".", words(rnd, 400) + ".", words(rnd, 12) + "."
+    rows = [(1, passage), (2, own + "\n" + passage), (2, short), (2, short), (2, None)]
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "").strip(), r.copied_from) for r in got) == sorted(
+        [(1, passage, []), (2, own, [1]), (2, short, []), (2, short, []), (2, "", [])])
+
+
 def test_long_sentences_are_cut_alike_wherever_they_start(spark):
     rnd = random.Random(3)
     for size in [50] * 30 + [400]:
@@ -185,6 +196,12 @@ def test_licence_lines_are_named(spark, docs):
     assert all(r.family == "unknown" for r in found if r.doc_id >= 8)
 
 
+def test_licence_training_reads_whole_lines(spark, monkeypatch):
+    monkeypatch.setattr(license_scan, "fit_notices", lambda lines: lines)
+    line = words(random.Random(3), 2000)
+    assert license_scan.fit_licenses(spark.createDataFrame([(1, line)], "doc_id long, text string")) == [line]
+
+
 def test_licence_notices_are_found_inside_long_paragraphs(spark, docs):
     # made-up running text around well-known notices
     rnd = random.Random(6)
@@ -327,6 +344,29 @@ def test_url_verdicts_reach_aliases(spark):
                    10: ("notexample.com", "/en/", "com/", "allow")}
 
 
+def test_links_are_resolved_on_their_page(spark):
+    links = ["../fr/1", "1", "./a/./b", "/fr/1", "//y.org/1", "https://y.org/a?b", "?id=2", "../../../up", "a/../b?x=/../y", "#top"]
+    bases = ["http://x.net/es/7", "http://x.net/es/", "http://x.net/a/b/c"]
+    rows = [(base, link) for base in bases for link in links]
+    url, link = F.col("url"), F.col("link")
+    target = url_filter.link_target(link, url_filter.url_host(url), url_filter.url_path(url))
+    got = spark.createDataFrame(rows, "url string, link string").select(
+        url, link, url_filter.address(target).alias("got")).collect()
+    joined = spark.createDataFrame([(*r, urljoin(*r)) for r in rows], "url string, link string, joined string").select(
+        url_filter.address(F.col("joined")).alias("want")).collect()
+    assert [(r.url, r.link, r.got) for r in got] == [(*r, w.want) for r, w in zip(rows, joined)]
+
+
+def test_url_verdicts_follow_relative_links(spark):
+    # made-up pages that name a blocked address in relative form, and with an escaped ampersand
+    page = '<link rel="canonical" href="{}">'.format
+    rows = [(1, "http://x.net/de/1", page("../fr/1")), (2, "http://x.org/1", page("http://x.net/fr/1?a=1&amp;b=2")),
+            (3, "http://x.net/fr/1", None), (4, "http://x.net/fr/1?a=1&b=2", None), (5, "http://x.net/de/2", page("3"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, url_filter.RULES).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+
+
 def test_url_verdicts_tell_queries_apart(spark):
     # made-up pages: only the first query's page names a blocked page as its own address
     canonical = '<link rel="canonical" href="http://x.net/fr/1?a=1">'

@@ -13,6 +13,9 @@ active                 no               ``deleted``, at the run time
 closed versions only   either           nothing (a returning key stays closed)
 =====================  ===============  ======================================
 
+A repair (``martworks.plans.repair``) also adds ``returned``: a key with closed
+versions only is active again.
+
 A version lasts until the key's next change.  So closing a version rewrites
 nothing, and a run on an unchanged snapshot writes no rows.
 """

@@ -128,13 +128,17 @@ class RunTables:
         last = self.last_run()
         return self._all_rows(table).filter(F.col("run") <= run_name(last) if last else F.lit(False)).drop("run")
 
-    def write(self, table: str, rows: DataFrame, run_ts: dt.datetime, prev: dt.datetime | None) -> None:
-        """Write what run ``run_ts`` changes of ``table``: all its rows, new rows, or new rows of some keys."""
+    def write(self, table: str, rows: DataFrame, run_ts: dt.datetime, prev: dt.datetime | None, replace: bool = False) -> None:
+        """Write what run ``run_ts`` changes of ``table``: all its rows, new rows, or new rows of some keys.
+
+        With ``replace`` the rows are the whole table, whatever its kind: others leave it.
+        """
         schema, kind, keys = self.tables[table]
         rows, run = rows.select(*schema.fieldNames()), run_name(run_ts)
         earlier = self._extent(table, prev)
-        in_full = kind == WHOLE or self._in_full or not earlier
-        if kind != WHOLE and in_full and earlier:
+        replace = replace or kind == WHOLE
+        in_full = replace or self._in_full or not earlier
+        if in_full and earlier and not replace:
             rows = self.changes(table, prev).unionByName(rows.withColumn("run", F.lit(run)))
             rows = newest_rows(rows, keys) if kind == UPSERTED else rows.drop("run")
         write_table(rows, self.path(table, run_ts))
@@ -160,13 +164,12 @@ class RunTables:
         schema, kind, keys = self.tables[table]
         runs = self.logged_runs()
         full = [i for i, r in enumerate(runs) if self._since.get(table, {}).get(r) == run_name(r)]
-        ends = [(run_name(r), i, i + 1 if kind == WHOLE else min((f for f in full if f > i), default=len(runs)))
-                for i, r in enumerate(runs)]
+        ends = [(run_name(r), i, min((f for f in full if f > i), default=len(runs))) for i, r in enumerate(runs)]
         # one row per run
         rows = self._all_rows(table).join(F.broadcast(self.spark.createDataFrame(ends, "run string, from_run int, to_run int")), "run")
         if kind == UPSERTED:
             following = F.lead("from_run").over(Window.partitionBy(*keys).orderBy("from_run"))
-            rows = rows.withColumn("to_run", F.coalesce(following, F.lit(len(runs))))
+            rows = rows.withColumn("to_run", F.least(following, "to_run"))
         return rows.drop("run")
 
     def current_sql(self, table: str) -> str:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from martworks import schemas
-from martworks.plans import load_history, supplier_marts, warehouse
+from martworks.plans import load_history, repair, supplier_marts, warehouse
 from tests.conftest import data_dir
 
 RUNS = [dt.datetime(2025, m, 1, 2) for m in (2, 4, 6, 8)]
@@ -102,3 +102,36 @@ def test_feed_and_audit_of_a_loaded_warehouse(spark):
         mart = supplier_marts.supplier_products(wh.read("dds_products", run_ts), wh.read("dds_suppliers", run_ts)).collect()
         assert Counter(map(str, copy.values())) == Counter(str(tuple(r)) for r in mart)
         assert sizes[run_ts, "data_mart.supplier_products"] == len(mart)
+
+
+def test_repair(spark, source):
+    # made-up products that incremental loads miss: 13 leaves the source, 15 has no known supplier, 21 arrives with an old change time
+    missed = [(13, 7, "old", 1.0, 1, T0, RUNS[0]), (15, 99, "lost", None, None, T0, RUNS[3]), (21, 7, "late", 5.0, 5, T0, RUNS[3])]
+    spark.createDataFrame(missed, schemas.PRODUCT_SNAPSHOTS).write.mode("append").parquet(f"{source}/product_snapshots.parquet")
+    root = f"{source}/wh"
+    found = {r.id: (r.supplier_id, r.name, r.repair) for r in repair.warehouse_repair(spark, source, root).collect()}
+    assert found == {1: (3, "gear", "added"), 2: (1, "plug", "kept"), 3: (2, "NUT", "replaced"), 6: (1, "late", "added")}
+    wh = warehouse.Warehouse(spark, root)
+    assert {r.product_nk: r.product_sk for r in wh.current("product_key_map").collect()} == {3: 1, 5: 2, 9: 3, 13: 4, 15: 5, 21: 6}
+    versions = [(r.name, r.date_effective_from, r.is_active) for r in wh.current("dds_suppliers").filter("id = 2").collect()]
+    assert sorted(versions) == [("b", LOW, False), ("b", RUNS[3], True)]
+    aside = repair.set_aside(wh)
+    assert [r.id for r in aside.current(repair.UNKNOWN_SUPPLIER).collect()] == [15]
+    assert [r.id for r in aside.current(repair.REMOVED).collect()] == [4]
+
+    # the repair is one more run of the audit and the feed, and nothing is left to repair
+    differences = load_history.product_reconciliation(spark, source, root).collect()
+    assert [(r.product_id, r.status) for r in differences] == [(15, "missing")]
+    last = wh.last_run()
+    sizes = {r.table_name: r.n_rows for r in load_history.warehouse_load_audit(spark, source, root).collect() if r.run_at == last}
+    assert (sizes["dds.products"], sizes["integration.products"], sizes["ods.suppliers"], sizes["data_mart.suppliers_list"]) == (4, 3, 3, 3)
+    feed = load_history.supplier_products_feed(spark, source, root).collect()
+    assert sorted((r.id, r.change) for r in feed if r.run_at == last) == [(1, "added"), (3, "added"), (4, "removed"), (6, "added")]
+    assert {r.repair for r in repair.warehouse_repair(spark, source, root).collect()} == {"kept"}
+    assert warehouse.Warehouse(spark, root).current("product_key_map").count() == 6
+
+
+def test_repair_of_an_empty_warehouse(spark, scratch):
+    spark.createDataFrame([], schemas.SUPPLIER_SNAPSHOTS).write.parquet(f"{scratch}/supplier_snapshots.parquet")
+    spark.createDataFrame([], schemas.PRODUCT_SNAPSHOTS).write.parquet(f"{scratch}/product_snapshots.parquet")
+    assert repair.warehouse_repair(spark, scratch, f"{scratch}/wh").count() == 0

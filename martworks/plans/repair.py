@@ -32,7 +32,7 @@ def set_aside(wh: Warehouse) -> RunTables:
     return RunTables(wh.spark, f"{wh.root}/repairs", {UNKNOWN_SUPPLIER: Stored(schemas.PRODUCTS), REMOVED: Stored(schemas.PRODUCTS)})
 
 
-def newest_snapshot(spark: SparkSession, source_dir: str, table: str) -> tuple[DataFrame, dt.datetime | None]:
+def _newest_snapshot(spark: SparkSession, source_dir: str, table: str) -> tuple[DataFrame, dt.datetime | None]:
     """The newest snapshot's rows, exact repeats once, and its time."""
     rows = read_input(spark, source_dir, table)
     taken = rows.select(F.max("snapshot_at")).first()[0]
@@ -62,7 +62,7 @@ def repair(wh: Warehouse, source_dir: str) -> DataFrame:
         return wh.read("dds_products", None).withColumn("repair", F.lit("kept"))
     run_ts = prev + dt.timedelta(microseconds=1)
     wh.start_run(prev)
-    products, _ = newest_snapshot(wh.spark, source_dir, "product_snapshots")
+    products, _ = _newest_snapshot(wh.spark, source_dir, "product_snapshots")
     wh.write("product_key_map", new_key_pairs(wh.read("product_key_map", prev), products, "product_sk", "product_nk"), run_ts, prev)
 
     keyed = products.join(wh.read("product_key_map", run_ts).withColumnRenamed("product_nk", "id"), "id")
@@ -79,7 +79,7 @@ def repair(wh: Warehouse, source_dir: str) -> DataFrame:
     aside.finish_run(run_ts, [UNKNOWN_SUPPLIER, REMOVED])
 
     written = ["product_key_map", "dds_products"]
-    snapshot, taken = newest_snapshot(wh.spark, source_dir, "supplier_snapshots")
+    snapshot, taken = _newest_snapshot(wh.spark, source_dir, "supplier_snapshots")
     if taken:
         wh.write(DIMENSION_CHANGES, reopened_suppliers(wh, snapshot, taken, run_ts), run_ts, prev)
         written.append(DIMENSION_CHANGES)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martworks import schemas
 from martworks.operators.joins import upsert_by_key
+from martworks.sources.run_tables import COMPACT_EVERY
 from martworks.sources.tables import table_path, write_table
 
 
@@ -64,6 +66,32 @@ def upsert_version(batch: DataFrame, batch_id: int, root: str, keys: list[str],
     write_table(upsert_by_key(prev, batch.select(*schema.fieldNames()), keys), f"{root}/batch={batch_id}")
 
 
+def read_changes(spark: SparkSession, root: str, keys: list[str], schema: T.StructType, before: int | None = None,
+                 compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """The newest row of each key that ``write_changes`` stored, optionally by batches older than ``before``."""
+    versions = [v for v in version_folders(spark, root) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    since = max((v for v in versions if v % compact_every == 0), default=versions[0])
+    folders = [f"{root}/batch={v}" for v in versions if v >= since]
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).option("basePath", root).parquet(*folders)
+    others = F.struct(*[c for c in schema.fieldNames() if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(others, "batch").alias("r")).select(*keys, "r.*").select(*schema.fieldNames())
+
+
+def write_changes(batch: DataFrame, batch_id: int, root: str, keys: list[str], schema: T.StructType,
+                  compact_every: int = COMPACT_EVERY) -> None:
+    """Write the rows of ``batch``, which replace those stored before with the same ``keys``.
+
+    Only every ``compact_every``-th batch writes the whole table, so that readers
+    never look further back.  A replayed batch overwrites its own folder.
+    """
+    rows = batch.select(*schema.fieldNames())
+    if batch_id % compact_every == 0:
+        rows = upsert_by_key(read_changes(batch.sparkSession, root, keys, schema, batch_id, compact_every), rows, keys)
+    write_table(rows, f"{root}/batch={batch_id}")
+
+
 def run_available(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()

@@ -19,7 +19,7 @@ from martworks.plans.rankings import TOP_K, conversion_table, rank_clients
 from martworks.plans.rates import DEFAULT_CODES, HISTORY_COLUMNS, dedupe_rates, latest_of, rate_rows, reject_reasons
 from martworks.session import fresh_folder
 from martworks.sources.tables import read_input, write_table
-from martworks.streaming.common import read_version, run_available, stream_input, upsert_version
+from martworks.streaming.common import read_changes, read_version, run_available, stream_input, upsert_version, write_changes
 
 STORED_RATES = schemas.struct(*[(f.name, f.dataType) for f in schemas.RATE_HISTORY.fields],
                               ("landed_at", schemas.TS), ("doc_id", schemas.BIGINT))
@@ -27,6 +27,7 @@ DAILY_FLOWS = schemas.struct(("day", schemas.DATE), ("transaction_type", schemas
                              ("n_rows", schemas.BIGINT), ("total_amount", schemas.T.DecimalType(25, 2)))
 TOTALS = schemas.struct(("client_id", schemas.BIGINT), ("transaction_type", schemas.STR),
                         ("currency", schemas.STR), ("s", schemas.T.DecimalType(38, 2)))
+TOTAL_KEYS = ["client_id", "transaction_type", "currency"]
 
 
 def _root(spark: SparkSession, root: str | None, name: str) -> str:
@@ -93,7 +94,7 @@ def streaming_daily_flows(spark: SparkSession, source_dir: str, root: str | None
 
 def _publish(spark: SparkSession, root: str, clients: DataFrame, total_col: str, out_col: str, view: str,
              batch_id: int | None) -> DataFrame:
-    totals = read_version(spark, f"{root}/totals", TOTALS)
+    totals = read_changes(spark, f"{root}/totals", TOTAL_KEYS, TOTALS)
     history = stored_rate_history(spark, f"{root}/rates").select(*HISTORY_COLUMNS)
     conv = conversion_table(latest_of(history))
     valued = (totals.join(F.broadcast(conv), "currency")
@@ -115,11 +116,11 @@ def _streaming_ranking(spark: SparkSession, source_dir: str, fact: str, value, t
     clients = clean_clients(read_input(spark, source_dir, "client_records"))
     rate_query = start_rate_stream(spark, source_dir, f"{root}/rates", max_files=max_files)
     facts = stream_input(spark, source_dir, fact, max_files).filter(F.col("currency").isin(*DEFAULT_CODES))
-    totals = facts.groupBy("client_id", "transaction_type", "currency").agg(
+    totals = facts.groupBy(*TOTAL_KEYS).agg(
         F.sum(value).cast("decimal(38,2)").alias("s"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch, batch_id, f"{root}/totals", ["client_id", "transaction_type", "currency"], TOTALS)
+        write_changes(batch, batch_id, f"{root}/totals", TOTAL_KEYS, TOTALS)
         _publish(spark, root, clients, total_col, out_col, view, batch_id)
 
     fact_query = None
@@ -140,7 +141,7 @@ def streaming_top_clients_bank(spark: SparkSession, source_dir: str, root: str |
     """Bank top-10 kept current as movements and rates arrive.
 
     Running totals per (client, type, currency) are streaming aggregation
-    state; after each batch the ranking is republished from the totals, the
+    state, and a batch writes only those that it changed; after each batch the ranking is republished from the totals, the
     newest stored USD rate and the cleaned clients.
     """
     return _streaming_ranking(spark, source_dir, "bank_movements", F.col("amount"), "total_amount",

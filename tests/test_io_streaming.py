@@ -11,6 +11,7 @@ from martworks import schemas
 from martworks.plans import bank, rates
 from martworks.sources.csv import read_csv, write_csv
 from martworks.streaming import ingest, marts
+from martworks.streaming.common import read_changes, write_changes
 from tests.conftest import data_dir
 
 
@@ -117,6 +118,24 @@ def test_streaming_ranking_survives_restart_and_arrival_order(spark, scratch):
     _land(feed, folder, "rate_feed", 3, 3)
     final = marts.streaming_top_clients_bank(spark, folder, root=root, max_files=1)
     assert final.collect() == rankings.top_clients_bank(spark, src).collect()
+    # the last batch wrote only the totals that its file changed
+    last = moves.slice(2 * -(-moves.num_rows // 3)).to_pylist()
+    changed = {(r["client_id"], r["transaction_type"]) for r in last if r["currency"] == "USD"}
+    assert spark.read.parquet(f"{root}/totals/batch=2").count() == len(changed)
+
+
+def test_stored_changes_give_the_newest_row_of_each_key(spark, scratch):
+    schema = schemas.struct(("k", schemas.BIGINT), ("v", schemas.STR))
+    root, want = f"{scratch}/changes", {}
+    read = lambda **kw: {r.k: r.v for r in read_changes(spark, root, ["k"], schema, compact_every=3, **kw).collect()}
+    assert read() == {}
+    for batch_id, rows in enumerate([{1: "a", 2: "b"}, {2: None}, {3: "c"}, {1: "d"}, {}, {2: "e"}]):
+        for _ in range(2 if batch_id in (3, 5) else 1):      # a replayed batch changes nothing
+            write_changes(spark.createDataFrame(list(rows.items()), schema), batch_id, root, ["k"], schema, compact_every=3)
+        want |= rows
+        assert read() == want
+    assert read(before=4) == {1: "d", 2: None, 3: "c"}
+    assert [spark.read.parquet(f"{root}/batch={i}").count() for i in range(6)] == [2, 1, 1, 3, 0, 1]
 
 
 def test_etl_appends_and_a_failed_run_leaves_the_table_unchanged(spark, scratch):

@@ -33,10 +33,11 @@ def running_total(df: DataFrame, order_cols: list[str], weight: Column | str, ou
 
     ``order_cols`` must identify rows uniquely, so the running sum is defined.
     Range bounds are sampled, so the ranged rows are written once and read twice.
+    Without ``num_partitions`` Spark joins small neighbouring ranges, so that few rows make few files.
     """
     weight = F.col(weight) if isinstance(weight, str) else weight
     ranged = stored(df.withColumn("_range_weight", weight)
-                    .repartitionByRange(_num_parts(df, num_partitions), *order_cols)
+                    .repartitionByRange(*([num_partitions] if num_partitions else []), *order_cols)
                     .withColumn(_PART, F.spark_partition_id()), "ranged")
     per_part = ranged.groupBy(_PART).agg(F.sum("_range_weight").alias("_part_total"))
     offsets = per_part.select(_PART, F.coalesce(F.sum("_part_total").over(_before(_PART)), F.lit(0)).alias(_OFFSET))

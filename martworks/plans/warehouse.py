@@ -31,9 +31,10 @@ import os
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks import schemas
@@ -109,13 +110,16 @@ def check_source_keys(spark: SparkSession, source_dir: str, after: dt.datetime |
     One aggregation per source table covers every run still to load; rows are
     told apart by a hash of their values and of which are null.
     """
-    for name in ("supplier_snapshots", "product_snapshots"):
+    def clashes(name: str) -> list[Row]:
         src = read_input(spark, source_dir, name)
         if after is not None:
             src = src.filter(F.col("snapshot_at") > ntz_literal(after))
         row = F.xxhash64(*src.columns, *[F.col(c).isNull() for c in src.columns])
-        clash = (src.groupBy("snapshot_at", "id").agg(F.min(row).alias("a"), F.max(row).alias("b")).filter("a != b")
-                 .select("snapshot_at", "id").limit(1).collect())
+        return (src.groupBy("snapshot_at", "id").agg(F.min(row).alias("a"), F.max(row).alias("b")).filter("a != b")
+                .select("snapshot_at", "id").limit(1).collect())
+
+    names = ("supplier_snapshots", "product_snapshots")
+    for name, clash in zip(names, together(*[partial(clashes, n) for n in names])):
         if clash:
             raise SourceKeyError(f"{name}: id {clash[0][1]} has different rows in the snapshot of {clash[0][0]}")
 

@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from martworks import schemas
+from martworks.operators import ordering
 from martworks.operators.components import connected_components
 from martworks.operators.joins import upsert_by_key
 from martworks.operators.ordering import assign_dense_ids, number_within, running_total
@@ -25,6 +26,15 @@ def test_dense_ids_are_consecutive_in_key_order(spark):
     assert sorted((r.nk, r.sk) for r in got) == list(zip(sorted(keys), range(11, 511)))
 
 
+def test_few_keys_are_numbered_in_few_files(spark, monkeypatch):
+    written = []
+    real = ordering.stored
+    monkeypatch.setattr(ordering, "stored", lambda df, name: written.append(real(df, name)) or written[-1])
+    got = assign_dense_ids(spark.range(0, 3000, 3, 5), ["id"], "sk", 1).collect()
+    assert sorted((r.id, r.sk) for r in got) == [(3 * i, i + 1) for i in range(1000)]
+    assert len(written[0].inputFiles()) < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_running_total_across_range_partitions(spark):
     rows = [(g, v, (g * 7 + v) % 5) for g in range(3) for v in range(40)]
     df = spark.createDataFrame(rows, "g int, v int, w long")

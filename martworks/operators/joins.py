@@ -1,4 +1,4 @@
-"""Keyed upserts."""
+"""Keyed upserts and joins of two large tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data.
+
+    Spark broadcasts a table whose files are small, through the driver, though its
+    rows may be many times larger.  Here both sides are always shuffled.
+    """
+    return left.join(right.hint("merge"), keys, how)
+
+
 def upsert_by_key(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``target`` whose key is not in ``delta``, plus every ``delta`` row.
 

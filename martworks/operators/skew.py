@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.operators.joins import shuffled_join
+
 # Parts of a heavy key that fill one average shuffle partition.
 PARTS_PER_TASK = 4
 
@@ -37,13 +39,14 @@ def heavy_keys(df: DataFrame, keys: list[str], counts: DataFrame | None = None)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                heavy: DataFrame | None = None, spread: list[Column | str] | None = None) -> DataFrame:
+                heavy: DataFrame | None = None, spread: list[Column | str] | None = None, both_grow: bool = False) -> DataFrame:
     """Join ``big`` with ``small`` on ``keys`` (inner, left, left_semi or left_anti), splitting heavy keys of ``big``.
 
     ``heavy`` may supply the result of ``heavy_keys`` (on some of ``keys``, for
     example the client of a (client, instant) key), so that several joins of
     one table share one count.  ``spread`` names the columns whose hash deals
-    a heavy key's rows over its parts; all columns by default.
+    a heavy key's rows over its parts; all columns by default.  With ``both_grow``
+    neither table is broadcast, only the list of heavy keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError("salted_join supports inner, left, left_semi and left_anti joins")
@@ -59,7 +62,7 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
     s = (small.join(hot, hot_cols, "left")
          .withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts"), F.lit(1)) - 1)))
          .drop("_parts"))
-    return b.join(s, keys + ["_part"], how).drop("_part")
+    return (shuffled_join(b, s, keys + ["_part"], how) if both_grow else b.join(s, keys + ["_part"], how)).drop("_part")
 
 
 def counted_join(big: DataFrame, small: DataFrame, keys: list[str], counts: DataFrame, how: str = "inner",

@@ -27,7 +27,7 @@ def define_marts(wh: Warehouse, suppliers: str | None = "suppliers_list", produc
         define_view(wh.spark, suppliers, active)
     if products:
         define_view(wh.spark, products, f"""
-            SELECT p.id, p.supplier_id, s.name AS supplier_name, p.name AS product_name, p.price, p.quantity, p.last_update
+            SELECT /*+ MERGE(s) */ p.id, p.supplier_id, s.name AS supplier_name, p.name AS product_name, p.price, p.quantity, p.last_update
             FROM ({wh.current_sql("dds_products")}) p JOIN ({active}) s ON p.supplier_id = s.id""")
 
 
@@ -45,7 +45,7 @@ def active_suppliers_mart(spark: SparkSession, source_dir: str, root: str | None
 
 def supplier_products(products: DataFrame, dim: DataFrame) -> DataFrame:
     current = dim.filter(F.col("is_active")).select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
-    return (salted_join(products, current, ["supplier_id"])
+    return (salted_join(products, current, ["supplier_id"], both_grow=True)
             .select("id", "supplier_id", "supplier_name", F.col("name").alias("product_name"),
                     "price", "quantity", "last_update"))
 

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from martworks import schemas
 from martworks.functions.timeparse import ntz_literal
+from martworks.operators.joins import shuffled_join
 from martworks.operators.ordering import assign_dense_ids
 from martworks.operators.scd2 import OPEN_FROM, snapshot_changes, versions
 from martworks.operators.skew import heavy_keys, salted_join
@@ -132,7 +133,8 @@ def mark_of(df: DataFrame, column: str = "last_update") -> dt.datetime:
 
 def new_key_pairs(key_map: DataFrame, ids: DataFrame, sk: str, nk: str) -> DataFrame:
     """Pairs for natural ids without one: the next dense surrogate ids, in natural-id order."""
-    unseen = ids.select(F.col("id").alias(nk)).filter(F.col(nk).isNotNull()).distinct().join(key_map.select(nk), nk, "left_anti")
+    named = ids.select(F.col("id").alias(nk)).filter(F.col(nk).isNotNull()).distinct()
+    unseen = shuffled_join(named, key_map.select(nk), nk, "left_anti")
     start = key_map.select(F.coalesce(F.max(sk), F.lit(0)) + 1).scalar()
     return assign_dense_ids(unseen, [nk], sk, start).select(sk, nk)
 
@@ -174,7 +176,7 @@ def _supplier_chain(wh: Warehouse, sup_src: DataFrame, run_ts: dt.datetime, prev
         raise
     key_map_ready.done()
     ods_suppliers, sup_map = wh.read("ods_suppliers", run_ts), wh.read("supplier_key_map", run_ts)
-    integ_sup = (ods_suppliers.join(sup_map, ods_suppliers["id"] == sup_map["supplier_nk"])
+    integ_sup = (shuffled_join(ods_suppliers, sup_map.withColumnRenamed("supplier_nk", "id"), "id")
                  .select(F.col("supplier_sk").alias("id"), *[c for c in schemas.SUPPLIERS.fieldNames() if c != "id"]))
     wh.write("integration_suppliers", integ_sup, run_ts, prev)
     wh.write(DIMENSION_CHANGES, snapshot_changes(wh.read(DIMENSION_CHANGES, prev), wh.read("integration_suppliers", run_ts), run_ts,
@@ -184,12 +186,11 @@ def _supplier_chain(wh: Warehouse, sup_src: DataFrame, run_ts: dt.datetime, prev
 def changed_after(changes: DataFrame, mark: dt.datetime) -> DataFrame:
     """The newest rows of an upserted table, from its stored ``changes``, whose ``last_update`` is after ``mark``.
 
-    Only ids that have such a row are looked up in the rest of the table; they
-    are written first, so that Spark knows how few they are.
+    Only ids that have such a row are looked up in the rest of the table.
     """
     late = F.col("last_update") > ntz_literal(mark)
-    ids = stored(changes.filter(late).select("id").distinct(), "changed-ids")
-    return newest_rows(changes.join(ids, "id", "left_semi")).filter(late)
+    ids = changes.filter(late).select("id").distinct()
+    return newest_rows(shuffled_join(changes, ids, "id", "left_semi")).filter(late)
 
 
 def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev: dt.datetime | None,
@@ -211,9 +212,9 @@ def _product_chain(wh: Warehouse, prod_src: DataFrame, run_ts: dt.datetime, prev
         wh.write("product_key_map", pairs, run_ts, prev)
 
     batch, _, _ = together(changed_ods_rows, new_products, key_map_ready.wait)
-    translated = salted_join(batch.join(wh.read("product_key_map", run_ts).withColumnRenamed("product_nk", "id"), "id"),
+    translated = salted_join(shuffled_join(batch, wh.read("product_key_map", run_ts).withColumnRenamed("product_nk", "id"), "id"),
                              wh.read("supplier_key_map", run_ts).withColumnRenamed("supplier_nk", "supplier_id"), ["supplier_id"],
-                             "left", heavy=heavy_keys(batch, ["supplier_id"]), spread=["id"])
+                             "left", heavy=heavy_keys(batch, ["supplier_id"]), spread=["id"], both_grow=True)
     translated = stored(translated, "translated")
     accepted = translated.filter("supplier_sk IS NOT NULL").select(
         F.col("product_sk").alias("id"), F.col("supplier_sk").alias("supplier_id"), "name", "price", "quantity", "last_update")

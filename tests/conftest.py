@@ -7,6 +7,7 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -18,6 +19,12 @@ def data_dir(name: str) -> str:
     return os.path.join(root, name)
 
 
+def broadcast_keys(df):
+    """Columns by which the plan of ``df`` meets a broadcast table."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"BroadcastHashJoin \[([^\]]*)\]", plan)}
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[4]").appName("martworks-tests")

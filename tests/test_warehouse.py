@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from martworks import schemas
+from martworks.operators import ordering
 from martworks.plans import product_edits, source_checks, supplier_marts, warehouse
 from martworks.plans.warehouse import SourceKeyError, load_warehouse
 from martworks.sources import run_tables
-from tests.conftest import data_dir
+from tests.conftest import broadcast_keys, data_dir
 from tests.warehouse_model import apply_edits, run_warehouse
 
 
@@ -250,6 +251,18 @@ def test_keys_are_compared_with_the_stored_dimension(spark, small_source):
     assert keys["changed_suppliers"] == [(RUNS[2], 1)]
 
 
+def test_load_and_mart_broadcast_no_table_that_grows(spark, small_source, monkeypatch):
+    seen = set()
+    for module, name in [(run_tables, "write_table"), (warehouse, "stored"), (ordering, "stored")]:
+        real = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda df, *args, real=real, **named: seen.update(broadcast_keys(df)) or real(df, *args, **named))
+    root = f"{small_source}/wh"
+    mart = supplier_marts.supplier_products_mart(spark, small_source, root=root)
+    seen |= broadcast_keys(mart) | broadcast_keys(spark.table("supplier_products"))
+    assert sorted((r.id, r.supplier_name) for r in mart.collect()) == [(2, "x")]
+    assert seen == {"_range_part", "supplier_id"}      # one row per partition, and the few heavy suppliers
+
+
 def test_log_and_watermarks(spark, small_source):
     root = f"{small_source}/wh"
     logged = {r.table_name for r in warehouse.load_log(spark, small_source, root=root).collect()}

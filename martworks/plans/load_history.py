@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martworks import schemas
 from martworks.functions.timeparse import ntz_literal
+from martworks.operators.joins import shuffled_join
 from martworks.operators.skew import salted_join
 from martworks.plans.warehouse import DIMENSION_CHANGES, LOW_MARK, Warehouse, snapshot_at, warehouse_for
 from martworks.sources.run_tables import RunTables, Stored
@@ -42,7 +43,8 @@ def mart_spans(wh: Warehouse) -> DataFrame:
     """Rows of the supplier products mart with the numbers of the runs after which they are in it."""
     suppliers = active_supplier_spans(wh).select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"),
                                                  F.col("from_run").alias("_from"), F.col("to_run").alias("_to"))
-    both = salted_join(wh.spans("dds_products").withColumnRenamed("name", "product_name"), suppliers, ["supplier_id"], spread=["id"])
+    both = salted_join(wh.spans("dds_products").withColumnRenamed("name", "product_name"), suppliers, ["supplier_id"], spread=["id"],
+                       both_grow=True)
     return both.select("id", *MART_COLUMNS, F.greatest("from_run", "_from").alias("from_run"),
                        F.least("to_run", "_to").alias("to_run")).filter("from_run < to_run")
 
@@ -114,8 +116,8 @@ def reconcile(source: DataFrame, loaded: DataFrame) -> DataFrame:
 def loaded_products(wh: Warehouse) -> DataFrame:
     """The dds products with the source's own product and supplier ids."""
     products = wh.current("dds_products").withColumnRenamed("id", "product_sk").withColumnRenamed("supplier_id", "supplier_sk")
-    named = products.join(wh.current("product_key_map"), "product_sk")
-    return salted_join(named, wh.current("supplier_key_map"), ["supplier_sk"], spread=["product_sk"]).select(
+    named = shuffled_join(products, wh.current("product_key_map"), "product_sk")
+    return salted_join(named, wh.current("supplier_key_map"), ["supplier_sk"], spread=["product_sk"], both_grow=True).select(
         F.col("product_nk").alias("id"), F.col("supplier_nk").alias("supplier_id"), *schemas.PRODUCT_COLUMNS[2:])
 
 

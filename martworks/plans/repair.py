@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martworks import schemas
 from martworks.functions.fingerprint import row_hash
 from martworks.functions.timeparse import ntz_literal
+from martworks.operators.joins import shuffled_join
 from martworks.operators.skew import salted_join
 from martworks.plans.warehouse import (DIMENSION_CHANGES, SUPPLIER_HASHED, SUPPLIER_TRACKED, Warehouse, load_warehouse, new_key_pairs,
                                        snapshot_at)
@@ -42,7 +43,7 @@ def _newest_snapshot(spark: SparkSession, source_dir: str, table: str) -> tuple[
 def reopened_suppliers(wh: Warehouse, suppliers: DataFrame, taken: dt.datetime, run_ts: dt.datetime) -> DataFrame:
     """A new dimension version, from the snapshot's time on, for each supplier in it that has no active one."""
     keys = wh.current("supplier_key_map").withColumnRenamed("supplier_nk", "id")
-    keyed = suppliers.join(keys, "id").withColumn("id", F.col("supplier_sk")).drop("supplier_sk")
+    keyed = shuffled_join(suppliers, keys, "id").withColumn("id", F.col("supplier_sk")).drop("supplier_sk")
     active = wh.current(DIMENSION_CHANGES).groupBy("id").agg(F.max_by("change", "run_at").alias("last")).filter("last != 'deleted'")
     return keyed.withColumn("hash", row_hash(keyed, SUPPLIER_HASHED)).join(active, "id", "left_anti").select(
         *SUPPLIER_TRACKED, ntz_literal(run_ts).alias("run_at"), F.lit("returned").alias("change"), ntz_literal(taken).alias("starts_at"), "hash")
@@ -65,9 +66,9 @@ def repair(wh: Warehouse, source_dir: str) -> DataFrame:
     products, _ = _newest_snapshot(wh.spark, source_dir, "product_snapshots")
     wh.write("product_key_map", new_key_pairs(wh.read("product_key_map", prev), products, "product_sk", "product_nk"), run_ts, prev)
 
-    keyed = products.join(wh.read("product_key_map", run_ts).withColumnRenamed("product_nk", "id"), "id")
+    keyed = shuffled_join(products, wh.read("product_key_map", run_ts).withColumnRenamed("product_nk", "id"), "id")
     suppliers = wh.read("supplier_key_map", prev).withColumnRenamed("supplier_nk", "supplier_id")
-    keyed = stored(salted_join(keyed, suppliers, ["supplier_id"], "left", spread=["id"]), "keyed")
+    keyed = stored(salted_join(keyed, suppliers, ["supplier_id"], "left", spread=["id"], both_grow=True), "keyed")
     known = keyed.filter("supplier_sk IS NOT NULL").withColumns({"id": F.col("product_sk"), "supplier_id": F.col("supplier_sk")})
     before = wh.read("dds_products", prev)
     wh.write("dds_products", known, run_ts, prev, replace=True)

@@ -9,7 +9,7 @@ import pytest
 
 from martworks import schemas
 from martworks.plans import load_history, repair, supplier_marts, warehouse
-from tests.conftest import data_dir
+from tests.conftest import broadcast_keys, data_dir
 
 RUNS = [dt.datetime(2025, m, 1, 2) for m in (2, 4, 6, 8)]
 LOW = dt.datetime(1900, 1, 1)
@@ -60,7 +60,9 @@ def test_small_warehouse(spark, source, compact_every):
         (0, 2, "added", "a"), (0, 3, "added", "b"), (1, 2, "changed", "a"), (1, 3, "removed", None), (2, 2, "changed", "x")]
     assert load_history.supplier_products_feed(spark, source, root).count() == len(feed)
 
-    found = load_history.product_reconciliation(spark, source, root).collect()
+    reconciled = load_history.product_reconciliation(spark, source, root)
+    assert broadcast_keys(reconciled) == {"supplier_sk"}       # the few heavy suppliers
+    found = reconciled.collect()
     assert sorted((r.product_id, r.status, r.differing) for r in found) == [(3, "missing", None), (9, "different", ["name"])]
     changes = warehouse.supplier_load_changes(spark, source, root).collect()
     assert sorted((RUNS.index(r.run_at), r.natural_id, r.id, r.change) for r in changes) == [

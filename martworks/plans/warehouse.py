@@ -337,7 +337,7 @@ def supplier_load_changes(spark: SparkSession, source_dir: str, root: str | None
     The dimension is stored as these changes, so they are read and not worked out again.
     """
     wh = warehouse_for(spark, source_dir, root)
-    return wh.current(DIMENSION_CHANGES).join(wh.current("supplier_key_map").withColumnRenamed("supplier_sk", "id"), "id").select(
+    return shuffled_join(wh.current(DIMENSION_CHANGES), wh.current("supplier_key_map").withColumnRenamed("supplier_sk", "id"), "id").select(
         "run_at", F.col("supplier_nk").alias("natural_id"), "id", "change")
 
 
@@ -365,7 +365,7 @@ def supplier_change_frequency(spark: SparkSession, source_dir: str, root: str |
     wh = warehouse_for(spark, source_dir, root)
     opened = wh.current(DIMENSION).filter(F.col("date_effective_from") != ntz_literal(OPEN_FROM))
     counted = opened.groupBy("id", F.trunc("date_effective_from", "quarter").alias("quarter")).agg(F.count(F.lit(1)).alias("versions"))
-    return counted.join(wh.current("supplier_key_map").withColumnRenamed("supplier_sk", "id"), "id").select(
+    return shuffled_join(counted, wh.current("supplier_key_map").withColumnRenamed("supplier_sk", "id"), "id").select(
         F.col("supplier_nk").alias("natural_id"), "id", "quarter", "versions")
 
 

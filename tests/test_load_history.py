@@ -64,10 +64,12 @@ def test_small_warehouse(spark, source, compact_every):
     assert broadcast_keys(reconciled) == {"supplier_sk"}       # the few heavy suppliers
     found = reconciled.collect()
     assert sorted((r.product_id, r.status, r.differing) for r in found) == [(3, "missing", None), (9, "different", ["name"])]
-    changes = warehouse.supplier_load_changes(spark, source, root).collect()
+    found_changes, frequency = (job(spark, source, root) for job in (warehouse.supplier_load_changes, warehouse.supplier_change_frequency))
+    assert broadcast_keys(found_changes) == broadcast_keys(frequency) == set()
+    changes = found_changes.collect()
     assert sorted((RUNS.index(r.run_at), r.natural_id, r.id, r.change) for r in changes) == [
         (0, 7, 1, "new"), (0, 17, 2, "new"), (1, 17, 2, "deleted"), (2, 7, 1, "changed"), (2, 27, 3, "new")]
-    opened = warehouse.supplier_change_frequency(spark, source, root).collect()
+    opened = frequency.collect()
     assert [tuple(r) for r in opened] == [(7, 1, dt.date(2025, 4, 1), 1)]
     # a run writes only what it changes, except where it writes a table in full
     written = [spark.read.parquet(wh.path("dds_products", r)).count() for r in RUNS]
